@@ -20,7 +20,7 @@ def strict_date(col: Column | str) -> Column:
     text) becomes NULL instead of failing the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
