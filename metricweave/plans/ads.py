@@ -12,10 +12,11 @@ questions:
 * **unified** - every row kept, names looked up through the row's *own*
   campaign id and ad set id with left joins.
 
-Scale notes.  The campaign list has a fixed, small size and is broadcast
-explicitly.  The ad set list grows with the business, so its join is left
-to Spark, which broadcasts it only while its measured size stays under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles.  All
+Scale notes.  The campaign and ad set lists grow with the business, so
+their joins carry no broadcast hint: adaptive execution measures each list
+at run time and broadcasts it only while it stays under
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides
+on the id.  All
 reports are sums, so partial aggregation runs before every shuffle and a
 hot campaign costs no more than a cold one.  KPIs are computed on the
 aggregated rows.
@@ -61,8 +62,7 @@ def unify_ads_matched(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFra
     """Row-level fact from both platforms; a Facebook row is kept only when its
     ad set is known and that ad set's campaign is known."""
     sets = adsets.select("adset_id", "adset_name", F.col("campaign_id").alias("set_campaign_id"))
-    names = F.broadcast(campaigns.select(F.col("campaign_id").alias("set_campaign_id"),
-                                         "campaign_name"))
+    names = campaigns.select(F.col("campaign_id").alias("set_campaign_id"), "campaign_name")
     fb = (facebook_measures(fb_daily).drop("campaign_id")
           .join(sets, "adset_id", "inner")
           .join(names, "set_campaign_id", "inner"))
@@ -78,7 +78,7 @@ def unify_ads_all(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
                   google_daily: DataFrame) -> DataFrame:
     """Row-level fact with every Facebook row kept, names from the row's own
     campaign and ad set ids, and the month added."""
-    names = F.broadcast(campaigns.select("campaign_id", "campaign_name"))
+    names = campaigns.select("campaign_id", "campaign_name")
     sets = adsets.select("adset_id", "adset_name")
     fb = (facebook_measures(fb_daily)
           .join(names, "campaign_id", "left")
@@ -209,9 +209,9 @@ def rank_campaigns(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
 def ads_orphan_audit(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Facebook rows whose ad set or campaign is unknown or disagrees."""
     known_campaigns = campaigns.select("campaign_id").distinct()
-    set_ok = F.broadcast(known_campaigns.select(F.col("campaign_id").alias("set_campaign_id"),
-                                                F.lit(True).alias("set_campaign_known")))
-    row_ok = F.broadcast(known_campaigns.select("campaign_id", F.lit(True).alias("row_campaign_known")))
+    set_ok = known_campaigns.select(F.col("campaign_id").alias("set_campaign_id"),
+                                    F.lit(True).alias("set_campaign_known"))
+    row_ok = known_campaigns.select("campaign_id", F.lit(True).alias("row_campaign_known"))
     sets = adsets.select("adset_id", F.col("campaign_id").alias("set_campaign_id"),
                          F.lit(True).alias("adset_known"))
     rows = (fb_daily.select("adset_id", "campaign_id", F.coalesce(F.col("spend"), F.lit(0)).alias("spend"))

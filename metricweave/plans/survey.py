@@ -60,11 +60,11 @@ def complete_responses(responses: DataFrame) -> DataFrame:
 def work_experience_central_tendency(responses: DataFrame, value: str = "WorkExp") -> DataFrame:
     """Every mode of ``value`` with its count, and the mean and median."""
     modes = all_modes(responses, value)
-    center = exact_quantiles(responses, value, [0.5]).select(F.col("q0").alias("median_work_exp"))
-    mean = responses.agg(F.avg(value).alias("mean_work_exp"))
-    return modes.crossJoin(F.broadcast(mean)).crossJoin(F.broadcast(center)).select(
-        F.col(value).cast("double").alias("mode_work_exp"), "mode_count", "mean_work_exp",
-        "median_work_exp")
+    median = exact_quantiles(responses, value, [0.5]).select("q0").scalar()
+    mean = responses.select(F.avg(value)).scalar()
+    return modes.select(
+        F.col(value).cast("double").alias("mode_work_exp"), "mode_count",
+        mean.alias("mean_work_exp"), median.alias("median_work_exp"))
 
 
 def stats_by_experience(responses: DataFrame, key: str = "WorkExp",
@@ -84,11 +84,11 @@ def remote_work_cardinality(responses: DataFrame, column: str = "RemoteWork") ->
 
 def remote_work_counts(responses: DataFrame, column: str = "RemoteWork") -> DataFrame:
     """Responses per answer and their share of all responses."""
-    total = responses.agg(F.count(F.lit(1)).alias("__all"))
+    total = responses.select(F.count(F.lit(1))).scalar()
     counts = responses.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("respondents"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        column, "respondents", (F.col("respondents") * 100.0 / F.col("__all")).alias("share_pct"))
+    return counts.select(column, "respondents",
+                         (F.col("respondents") * 100.0 / total).alias("share_pct"))
 
 
 def python_share(responses: DataFrame, column: str = "LanguageHaveWorkedWith",
@@ -165,9 +165,9 @@ def survey_overview(responses: DataFrame) -> DataFrame:
         .alias("__python"),
         F.count_if(F.coalesce(mentions("LearnCodeOnline", ONLINE_PATTERN), F.lit(False)))
         .alias("online_learners"))
-    median = exact_quantiles(responses, "WorkExp", [0.5]).select(F.col("q0").alias("median_work_exp"))
-    return main.join(F.broadcast(median), how="left").select(
-        "respondents", "complete_responses", "mean_work_exp", "median_work_exp",
+    median = exact_quantiles(responses, "WorkExp", [0.5]).select("q0").scalar()
+    return main.select(
+        "respondents", "complete_responses", "mean_work_exp", median.alias("median_work_exp"),
         "remote_work_answers",
         F.when(F.col("respondents") > 0, F.col("__python") * 100.0 / F.col("respondents"))
         .alias("python_share_pct"),
