@@ -57,22 +57,44 @@ def poisson1(u: Column) -> Column:
     return expr.otherwise(F.lit(len(cdf)))
 
 
+def _replicated(counted: DataFrame, replicates: int) -> DataFrame:
+    return counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("r"))
+
+
 def replicate_weights(counted: DataFrame, key_cols: Sequence[str], count_col: str,
                       replicates: int, seed: int) -> DataFrame:
     """Adds ``r`` (0-based replicate) and ``w``, a Poisson(``count_col``) weight
-    per row and replicate.  ``key_cols`` must identify the row."""
+    per row and replicate.  ``key_cols`` must identify the row.
+
+    A row counted ``c`` times gets the sum of ``c`` Poisson(1) draws, draw
+    ``j`` from the uniform hash of ``(seed, keys, r, j)``; above
+    ``EXACT_SUM_LIMIT`` it gets the normal approximation from one hash with
+    ``j = -1``.  Single rows, the usual case, take a branch of plain
+    generated code; only repeated rows need a per-row array of draws.
+
+    Rows are only multiplied by the replicates, never shuffled: callers sum
+    the weighted rows per replicate, and that sum is partially aggregated
+    in the same stage, so one row per (group, replicate) leaves each task."""
     keys = [F.col(k) for k in key_cols]
-    reps = counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("r"))
-    c = F.col(count_col)
-    small = reps.where(c <= EXACT_SUM_LIMIT).select(
-        "*", F.explode(F.sequence(F.lit(1), c.cast("int"))).alias("__j"))
-    small = small.withColumn("__w", poisson1(uniform_hash(seed, *keys, F.col("r"), F.col("__j"))))
-    small = small.groupBy(*counted.columns, "r").agg(F.sum("__w").alias("w"))
-    z = normal_quantile(uniform_hash(seed, *keys, F.col("r"), F.lit(-1)))
-    large = reps.where(c > EXACT_SUM_LIMIT).select(
-        *counted.columns, "r",
-        F.greatest(F.round(c + F.sqrt(c.cast("double")) * z), F.lit(0.0)).cast("long").alias("w"))
-    return small.select(*counted.columns, "r", F.col("w").cast("long").alias("w")).unionByName(large)
+    c, r = F.col(count_col), F.col("r")
+    cols = [*counted.columns, "r"]
+
+    def hashed(j: Column) -> Column:
+        return uniform_hash(seed, *keys, r, j)
+
+    # The uniform is its own column: the inverse CDF compares it many times.
+    single = (_replicated(counted.where(c == 1), replicates)
+              .select("*", hashed(F.lit(1)).alias("__u"))
+              .select(*cols, poisson1(F.col("__u")).cast("long").alias("w")))
+    uniforms = F.transform(F.sequence(F.lit(1), c.cast("int")), hashed)
+    few = (_replicated(counted.where((c > 1) & (c <= EXACT_SUM_LIMIT)), replicates)
+           .select(*cols, F.aggregate(uniforms, F.lit(0).cast("long"),
+                                      lambda acc, u: acc + poisson1(u).cast("long")).alias("w")))
+    z = normal_quantile(hashed(F.lit(-1)))
+    many = (_replicated(counted.where(c > EXACT_SUM_LIMIT), replicates)
+            .select(*cols, F.greatest(F.round(c + F.sqrt(c.cast("double")) * z), F.lit(0.0))
+                    .cast("long").alias("w")))
+    return single.unionByName(few).unionByName(many)
 
 
 def bootstrap_mean(df: DataFrame, value: str, by: Sequence[str] = (), replicates: int = 1000,
