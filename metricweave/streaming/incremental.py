@@ -53,20 +53,25 @@ def google_fact_rows(google: DataFrame) -> DataFrame:
 def merge_into_fact(batch: DataFrame, fact_path: str) -> int:
     """Appends the batch's rows that the fact table does not hold yet.
 
-    Returns the number of load days the batch touched."""
+    Returns the number of load days the batch touched.  Rows are clustered
+    by load day before the write (a rebalance, which adaptive execution
+    splits when one day is much larger than the rest), so each day gets a
+    few well-sized files instead of one small file per task."""
     spark = batch.sparkSession
-    rows = batch.select(*FACT_COLUMNS).distinct() \
-        .withColumn(PARTITION_COLUMN, F.to_date("loaded_at"))
-    # The load days of one batch: a short list (one per day of exports).
-    days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+    load_date = F.to_date("loaded_at").alias(PARTITION_COLUMN)
+    # The load days of one batch: a short list (one per day of exports),
+    # from a partial aggregate that ships one row per day and task.
+    days = [r[0] for r in batch.select(load_date).distinct().collect()]
     if not days:
         return 0
+    rows = batch.select(*FACT_COLUMNS).distinct().withColumn(PARTITION_COLUMN, F.to_date("loaded_at"))
     new = rows
     if _path_exists(spark, fact_path):
         existing = spark.read.parquet(fact_path).where(F.col(PARTITION_COLUMN).isin(days))
         cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS + [PARTITION_COLUMN]]
         new = rows.join(existing, cond, "left_anti")
-    new.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(fact_path)
+    (new.hint("rebalance", PARTITION_COLUMN)
+     .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(fact_path))
     return len(days)
 
 
