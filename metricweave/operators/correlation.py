@@ -22,28 +22,32 @@ def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair ``(col_x, col_y)`` with the pairwise-complete
-    row count ``n`` and Pearson ``r``.  The diagonal is 1 wherever defined."""
+    row count ``n`` and Pearson ``r``.  The diagonal is 1 wherever defined.
+
+    Each row is expanded in place to one row per unordered pair, and the
+    co-moments are aggregated per pair: four aggregates over a short key,
+    so the generated code stays small however many columns there are, and
+    partial aggregation leaves at most one row per pair and task."""
     cols = list(columns)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     num = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for i, j in pairs:
-        y, x = num[cols[i]], num[cols[j]]
-        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    moments = df.agg(*aggs)
-    cells = []
-    for a in range(len(cols)):
-        for b in range(len(cols)):
-            i, j = min(a, b), max(a, b)
-            n = F.col(f"n_{i}_{j}")
-            r = _pearson(F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), n)
-            if a == b:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(cols[a]).alias("col_x"), F.lit(cols[b]).alias("col_y"),
-                                  n.alias("n"), r.alias("r")))
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select(
-        "c.col_x", "c.col_y", "c.n", "c.r")
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 num[cols[i]].alias("y"), num[cols[j]].alias("x"))
+        for i, j in pairs])).alias("p")).select("p.*")
+    moments = expanded.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    # Every ordered pair, from the columns' list: len(columns) squared rows.
+    spark = df.sparkSession
+    ordered = spark.createDataFrame(
+        [(cols[a], cols[b], min(a, b), max(a, b)) for a in range(len(cols)) for b in range(len(cols))],
+        "col_x string, col_y string, i int, j int")
+    joined = F.broadcast(ordered).join(moments, ["i", "j"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
+    r = _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), n)
+    r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    return joined.select("col_x", "col_y", n.alias("n"), r.alias("r"))
 
 
 def correlation_extremes(matrix: DataFrame, target: str) -> DataFrame:
