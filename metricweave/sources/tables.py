@@ -50,15 +50,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         return cleaned.select([
             F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
         ])
-    return cleaned.select([_infer(cleaned, c) for c in cleaned.columns])
+    numeric = _numeric_columns(cleaned)
+    return cleaned.select([
+        F.col(c).try_cast("double").alias(c) if numeric[c] else F.col(c) for c in cleaned.columns
+    ])
+
 
+def _numeric_columns(df: DataFrame) -> dict[str, bool]:
+    """Which text columns hold only numbers (or nothing), as pandas infers.
 
-def _infer(df: DataFrame, name: str) -> Column:
-    # A column is numeric when every non-null text parses as a double; the
-    # decision is one aggregate over the column, evaluated by Spark.
-    c = F.col(name)
-    parses = df.select(F.bool_and(c.isNull() | c.try_cast("double").isNotNull())).scalar()
-    return F.when(F.coalesce(parses, F.lit(False)), c.try_cast("double")).otherwise(c).alias(name)
+    A column's type must be fixed before the plan runs, so this is one
+    aggregate pass over the data, the same pass Spark's own ``inferSchema``
+    makes; it returns one flag per column to the driver."""
+    flags = df.agg(*[
+        F.coalesce(F.bool_and(F.col(c).isNull() | F.col(c).try_cast("double").isNotNull()),
+                   F.lit(False)).alias(c)
+        for c in df.columns
+    ]).first()
+    return {c: bool(flags[c]) for c in df.columns}
 
 
 def preview(df: DataFrame, order_by: list[str] | str, n: int = 5) -> DataFrame:
