@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricweave.operators.joins import bounded_broadcast
 from metricweave.operators.quantiles import exact_quantiles
 
 _ALL = "__all"
@@ -75,7 +76,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     span = vals.groupBy(*keys).agg(F.min("__v").alias("__mn"), F.max("__v").alias("__mx"))
     lo = F.when(F.col("__mn") == F.col("__mx"), F.col("__mn") - 0.5).otherwise(F.col("__mn"))
     hi = F.when(F.col("__mn") == F.col("__mx"), F.col("__mx") + 0.5).otherwise(F.col("__mx"))
-    edges = span.select(*keys, lo.alias("__lo"), hi.alias("__hi"))
+    edges = bounded_broadcast(span.select(*keys, lo.alias("__lo"), hi.alias("__hi")))
     width = (F.col("__hi") - F.col("__lo")) / bins
 
     def edge(i: Column) -> Column:
@@ -106,7 +107,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5
     by = list(by)
     q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by).select(
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    fences = q.select("*", (F.col("q3") - F.col("q1")).alias("__iqr"))
+    fences = bounded_broadcast(q.select("*", (F.col("q3") - F.col("q1")).alias("__iqr")))
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     tagged = _keys_join(vals, fences, by)
     lo_fence = F.col("q1") - whisker * F.col("__iqr")

@@ -22,9 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricweave.operators.joins import bounded_broadcast
+
 DEFAULT_ACCURACY = 10_000
 _MARGIN = 3.0
 _SMALL_GROUP_RANKS = 10.0
@@ -45,11 +48,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     base = df if by else df.withColumn(_ALL, F.lit(0))
     vals = base.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
 
+    # One row per group, used three times below: computed once.
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", [max(0.0, p - eps) for p in probs], accuracy).alias("__lo"),
         F.percentile_approx("__v", [min(1.0, p + eps) for p in probs], accuracy).alias("__hi"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     zipped = F.arrays_zip(
         F.array(*[F.lit(i) for i in range(len(probs))]).alias("i"),
         F.array(*[F.lit(p) for p in probs]).alias("p"),
@@ -67,8 +71,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         (pos - F.floor(pos)).alias("frac"))
 
     cond = [vals[k].eqNullSafe(bounds[f"__k{j}"]) for j, k in enumerate(keys)]
-    joined = vals.join(bounds.select(*[f"__k{j}" for j in range(len(keys))], "i", "lo", "hi"),
-                       cond, "inner")
+    brackets = bounded_broadcast(bounds.select(*[f"__k{j}" for j in range(len(keys))], "i", "lo", "hi"))
+    joined = vals.join(brackets, cond, "inner")
     # Below the bracket: one shared slot (NULL); inside: the value itself.
     slot = F.when(F.col("__v") < F.col("lo"), F.lit(None).cast("double")).otherwise(F.col("__v"))
     kcols = [f"__k{j}" for j in range(len(keys))]
