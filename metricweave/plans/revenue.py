@@ -596,8 +596,11 @@ def revenue_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes every table behind the revenue dashboard and returns an
     index of what was written: one row per table with its row count.
 
-    The payment roll-up to (user, month) is written once and shared, so
-    the raw payments are scanned twice in total (ledger and roll-up)."""
+    Each table is its own job writing a fresh folder, so a failed refresh
+    leaves the previous tables untouched and can simply be run again.  Every
+    job starts from a pruned scan of the payments (three columns) and its
+    partial aggregate, so re-reading the raw table per job costs one
+    column-pruned scan, not a shuffle of raw rows."""
     payments = _payments(spark, data_dir)
     users = _users(spark, data_dir)
     written = {"revenue_ledger": write_table(revenue_ledger(payments, users), "revenue_ledger")}
