@@ -598,9 +598,9 @@ def revenue_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each table is its own job writing a fresh folder, so a failed refresh
     leaves the previous tables untouched and can simply be run again.  Every
-    job starts from a pruned scan of the payments (three columns) and its
-    partial aggregate, so re-reading the raw table per job costs one
-    column-pruned scan, not a shuffle of raw rows."""
+    job starts from a column-pruned scan of the payments and a partial
+    aggregate, so re-reading the raw table per job costs a scan, not a
+    shuffle of raw rows."""
     payments = _payments(spark, data_dir)
     users = _users(spark, data_dir)
     written = {"revenue_ledger": write_table(revenue_ledger(payments, users), "revenue_ledger")}
