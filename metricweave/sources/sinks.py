@@ -12,6 +12,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricweave.session import shared_dir
 
@@ -30,17 +31,17 @@ def write_table(df: DataFrame, name: str, order_by: list[str] | None = None,
                 partition_by: list[str] | None = None, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return it read back.
 
-    ``order_by`` sorts the output files (a range-partitioned sort), for
-    reports that readers page through in key order.
+    ``order_by`` sorts the output files (a range-partitioned sort, NULLs
+    last as SQL reports list them), for reports that readers page through
+    in key order.  The returned frame is
+    not re-sorted: a scan packs files by size, so a reader that needs rows
+    in order sorts them itself.
     """
     spark = df.sparkSession
     target = path or fresh_table_path(spark, name)
-    out = df.orderBy(*order_by) if order_by else df
+    out = df.orderBy(*[F.asc_nulls_last(c) for c in order_by]) if order_by else df
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    back = spark.read.parquet(target).select(*df.columns)
-    if order_by:
-        back = back.orderBy(*order_by)
-    return back
+    return spark.read.parquet(target).select(*df.columns)

@@ -101,3 +101,15 @@ def test_dashboard_refresh_writes_every_table(spark):
     assert set(out) == {"revenue_ledger", "monthly_revenue_summary", "monthly_churn", "mrr_bridge",
                         "user_lifetime", "cohort_retention", "segment_metrics"}
     assert all(n > 0 for n in out.values())
+
+
+def test_ledger_files_are_written_in_key_order(spark):
+    import pyarrow.parquet as pq
+    ledger = revenue.revenue_ledger_job(spark, data_dir("sf0.01"))
+    files = sorted(f.removeprefix("file://") for f in ledger.inputFiles())
+    keys = []
+    for f in files:
+        t = pq.read_table(f, columns=["year_month", "user_id", "game_name"])
+        keys += [(m, u, g is None, g or "") for m, u, g in zip(*(c.to_pylist() for c in t.columns))]
+    assert len(keys) == ledger.count()
+    assert keys == sorted(keys)
