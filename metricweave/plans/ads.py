@@ -206,6 +206,52 @@ def rank_campaigns(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
                       "platform", "campaign_name", "total_spend", "total_value", "romi")
 
 
+# Measures a campaign ranking can order by, with the column that holds each.
+RANK_METRICS = {"spend": "total_spend", "romi": "romi", "ctr": "ctr"}
+
+
+def campaign_totals(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
+                    google_daily: DataFrame) -> DataFrame:
+    """Whole-period totals, CTR and ROMI per platform and named campaign
+    (matched Facebook rows and all Google rows)."""
+    ads = (unify_ads_matched(fb_daily, adsets, campaigns, google_daily)
+           .where(F.col("campaign_name").isNotNull()))
+    return kpi_totals(ads, ["platform", "campaign_name"]).select(
+        "platform", "campaign_name", "total_spend", "total_impressions", "total_clicks",
+        "total_value", "ctr", "romi")
+
+
+def rank_campaigns_by(totals: DataFrame, metric: str = "romi", k: int = 10,
+                      worst: bool = False) -> DataFrame:
+    """The ``k`` best (or worst) campaigns of ``campaign_totals`` by spend,
+    ROMI or CTR; campaigns whose measure is undefined are left out.  Ties go
+    to the larger spend, then platform and name.  A top-k, so each task
+    keeps only k rows."""
+    col = F.col(RANK_METRICS[metric])
+    order = [col.asc() if worst else col.desc(), F.desc("total_spend"), F.asc("platform"),
+             F.asc("campaign_name")]
+    top = totals.where(col.isNotNull()).orderBy(*order).limit(k)
+    return top.select(F.lit(metric).alias("metric"),
+                      F.lit("worst" if worst else "best").alias("direction"),
+                      F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      *totals.columns)
+
+
+def campaign_rankings(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
+                      google_daily: DataFrame, k: int = 10) -> DataFrame:
+    """Best and worst ``k`` campaigns by spend, ROMI and CTR in one table.
+
+    The campaign totals are one aggregate; the six rankings are top-k reads
+    of that same aggregate, whose shuffle Spark reuses across them."""
+    totals = campaign_totals(fb_daily, adsets, campaigns, google_daily)
+    parts = [rank_campaigns_by(totals, metric, k, worst)
+             for metric in RANK_METRICS for worst in (False, True)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def ads_orphan_audit(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Facebook rows whose ad set or campaign is unknown or disagrees."""
     known_campaigns = campaigns.select("campaign_id").distinct()
@@ -288,6 +334,10 @@ def rank_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_campaigns(*_tables(spark, data_dir))
 
 
+def campaign_rankings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_rankings(*_tables(spark, data_dir))
+
+
 def ads_orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fb, adsets, campaigns, _ = _tables(spark, data_dir)
     return ads_orphan_audit(fb, adsets, campaigns)

@@ -155,6 +155,27 @@ o AS (SELECT CAST(row_number() OVER (ORDER BY romi DESC, total_spend DESC, platf
 SELECT * FROM o WHERE rank <= 10
 """
 
+CAMPAIGN_RANKINGS_SQL = f"""
+WITH {MATCHED_CTE},
+g AS (SELECT platform, campaign_name, CAST(SUM(spend) AS BIGINT) AS total_spend,
+             CAST(SUM(impressions) AS BIGINT) AS total_impressions,
+             CAST(SUM(clicks) AS BIGINT) AS total_clicks, CAST(SUM(value) AS BIGINT) AS total_value
+      FROM m WHERE campaign_name IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, {_ratio('total_clicks', 'total_impressions', 100)} AS ctr,
+             {_ratio('total_value - total_spend', 'total_spend', 100)} AS romi FROM g),
+v AS (SELECT 'spend' AS metric, CAST(total_spend AS DOUBLE) AS x, * FROM t
+      UNION ALL SELECT 'romi', CAST(romi AS DOUBLE), * FROM t
+      UNION ALL SELECT 'ctr', CAST(ctr AS DOUBLE), * FROM t),
+d AS (SELECT 'best' AS direction, 1 AS sgn UNION ALL SELECT 'worst', -1),
+o AS (SELECT metric, direction,
+             CAST(row_number() OVER (PARTITION BY metric, direction
+                                     ORDER BY sgn * x DESC, total_spend DESC, platform, campaign_name)
+                  AS INTEGER) AS rank,
+             platform, campaign_name, total_spend, total_impressions, total_clicks, total_value, ctr, romi
+      FROM v, d WHERE x IS NOT NULL)
+SELECT * FROM o WHERE rank <= 10
+"""
+
 ADS_ORPHAN_AUDIT_SQL = """
 WITH t AS (
   SELECT f.spend, s.adset_id IS NULL AS unknown_adset,

@@ -16,6 +16,7 @@ CASES = [
     ("platform_comparison", ads.platform_comparison_job, q.PLATFORM_COMPARISON_SQL),
     ("rank_campaigns", ads.rank_campaigns_job, q.RANK_CAMPAIGNS_SQL),
     ("ads_orphan_audit", ads.ads_orphan_audit_job, q.ADS_ORPHAN_AUDIT_SQL),
+    ("campaign_rankings", ads.campaign_rankings_job, q.CAMPAIGN_RANKINGS_SQL),
 ]
 
 
