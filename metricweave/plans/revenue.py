@@ -206,7 +206,11 @@ def _monthly_totals(nb: DataFrame) -> DataFrame:
 def monthly_revenue_summary(payments: DataFrame) -> DataFrame:
     """Calendar-month MRR, paying users, ARPPU, new payers and their MRR,
     with months without payments included."""
-    nb = with_neighbours(user_months(payments))
+    return monthly_revenue_summary_from_neighbours(with_neighbours(user_months(payments)))
+
+
+def monthly_revenue_summary_from_neighbours(nb: DataFrame) -> DataFrame:
+    """``monthly_revenue_summary`` from ``with_neighbours`` rows (one per user and paying month)."""
     totals = _monthly_totals(nb)
     spine = month_spine(totals)
     mrr = F.coalesce(F.col("mrr"), zero_money())
@@ -224,7 +228,11 @@ def monthly_revenue_summary(payments: DataFrame) -> DataFrame:
 def monthly_churn(payments: DataFrame) -> DataFrame:
     """Users who paid last month and not this month, their lost revenue,
     and both as rates over last month's totals."""
-    nb = with_neighbours(user_months(payments))
+    return monthly_churn_from_neighbours(with_neighbours(user_months(payments)))
+
+
+def monthly_churn_from_neighbours(nb: DataFrame) -> DataFrame:
+    """``monthly_churn`` from ``with_neighbours`` rows (one per user and paying month)."""
     totals = nb.groupBy("month").agg(F.count(F.lit(1)).alias("paid_users"),
                                      F.sum("revenue").alias("mrr"))
     lost = churn_events(nb).groupBy("month").agg(
@@ -253,7 +261,11 @@ def mrr_bridge(payments: DataFrame) -> DataFrame:
 
     mrr - prev_mrr = new + reactivated + expansion - contraction - churned.
     """
-    nb = with_neighbours(user_months(payments))
+    return mrr_bridge_from_neighbours(with_neighbours(user_months(payments)))
+
+
+def mrr_bridge_from_neighbours(nb: DataFrame) -> DataFrame:
+    """``mrr_bridge`` from ``with_neighbours`` rows (one per user and paying month)."""
     new = F.col("prev_month").isNull()
     retained = F.col("prev_month") == F.add_months("month", -1)
     reactivated = ~new & ~retained
@@ -315,7 +327,11 @@ def _attach_segments(df: DataFrame, seg_values: DataFrame) -> DataFrame:
 def segment_metrics(payments: DataFrame, users: DataFrame) -> DataFrame:
     """Calendar-month MRR, payers, ARPPU, new payers and churn by payer
     language and by payer age."""
-    nb = with_neighbours(user_months(payments))
+    return segment_metrics_from_neighbours(with_neighbours(user_months(payments)), users)
+
+
+def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame) -> DataFrame:
+    """``segment_metrics`` from ``with_neighbours`` rows (one per user and paying month)."""
     seg_users = _segment_values(users)
     rows = _attach_segments(nb, seg_users)
     keys = ["segment", "segment_value", "month"]
@@ -364,7 +380,12 @@ def segment_metrics(payments: DataFrame, users: DataFrame) -> DataFrame:
 def user_lifetime(payments: DataFrame) -> DataFrame:
     """Per payer: first and last paying month, lifetime in calendar months
     (both ends included), paying months and lifetime revenue."""
-    return (user_months(payments).groupBy("user_id").agg(
+    return user_lifetime_from_months(user_months(payments))
+
+
+def user_lifetime_from_months(um: DataFrame) -> DataFrame:
+    """``user_lifetime`` from (user_id, month, revenue) rows, one per paying month."""
+    return (um.groupBy("user_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count(F.lit(1)).cast("int").alias("paying_months"),
@@ -390,7 +411,11 @@ def lifetime_summary(payments: DataFrame) -> DataFrame:
 def cohort_retention(payments: DataFrame) -> DataFrame:
     """Users and revenue by first paying month (cohort) and months since,
     with the retained share; empty cells up to the last month included."""
-    nb = with_neighbours(user_months(payments))
+    return cohort_retention_from_neighbours(with_neighbours(user_months(payments)))
+
+
+def cohort_retention_from_neighbours(nb: DataFrame) -> DataFrame:
+    """``cohort_retention`` from ``with_neighbours`` rows (one per user and paying month)."""
     cells = nb.select(
         F.col("first_month").alias("cohort"),
         F.months_between("month", "first_month").cast("int").alias("months_since"),
@@ -596,24 +621,27 @@ def revenue_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes every table behind the revenue dashboard and returns an
     index of what was written: one row per table with its row count.
 
-    Each table is its own job writing a fresh folder, so a failed refresh
-    leaves the previous tables untouched and can simply be run again.  Every
-    job starts from a column-pruned scan of the payments and a partial
-    aggregate, so re-reading the raw table per job costs a scan, not a
-    shuffle of raw rows."""
+    The raw payments are scanned twice: once for the ledger, once for the
+    roll-up to one row per user and paying month (with each user's
+    neighbouring months).  That roll-up is written first and every calendar
+    table is built from the written copy, which is far smaller than the
+    payments and cuts the lineage.  Each table goes to a fresh folder, so a
+    failed refresh leaves earlier tables untouched and can be run again."""
     payments = _payments(spark, data_dir)
     users = _users(spark, data_dir)
     written = {"revenue_ledger": write_table(revenue_ledger(payments, users), "revenue_ledger")}
+    nb = write_table(with_neighbours(user_months(payments)), "revenue_user_months")
     builders = {
-        "monthly_revenue_summary": monthly_revenue_summary,
-        "monthly_churn": monthly_churn,
-        "mrr_bridge": mrr_bridge,
-        "user_lifetime": user_lifetime,
-        "cohort_retention": cohort_retention,
+        "monthly_revenue_summary": monthly_revenue_summary_from_neighbours,
+        "monthly_churn": monthly_churn_from_neighbours,
+        "mrr_bridge": mrr_bridge_from_neighbours,
+        "user_lifetime": lambda rows: user_lifetime_from_months(rows.select("user_id", "month", "revenue")),
+        "cohort_retention": cohort_retention_from_neighbours,
     }
     for name, build in builders.items():
-        written[name] = write_table(build(payments), name)
-    written["segment_metrics"] = write_table(segment_metrics(payments, users), "segment_metrics")
+        written[name] = write_table(build(nb), name)
+    written["segment_metrics"] = write_table(segment_metrics_from_neighbours(nb, users),
+                                             "segment_metrics")
     parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
              for name, df in written.items()]
     out = parts[0]

@@ -101,6 +101,14 @@ def test_dashboard_refresh_writes_every_table(spark):
     assert set(out) == {"revenue_ledger", "monthly_revenue_summary", "monthly_churn", "mrr_bridge",
                         "user_lifetime", "cohort_retention", "segment_metrics"}
     assert all(n > 0 for n in out.values())
+    d = data_dir("sf0.001")
+    jobs = {"revenue_ledger": revenue.revenue_ledger_job,
+            "monthly_revenue_summary": revenue.monthly_revenue_summary_job,
+            "monthly_churn": revenue.monthly_churn_job, "mrr_bridge": revenue.mrr_bridge_job,
+            "user_lifetime": revenue.user_lifetime_job,
+            "cohort_retention": revenue.cohort_retention_job,
+            "segment_metrics": revenue.segment_metrics_job}
+    assert out == {name: job(spark, d).count() for name, job in jobs.items()}
 
 
 def test_ledger_files_are_written_in_key_order(spark):
