@@ -21,6 +21,8 @@ cross join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -324,15 +326,34 @@ def _attach_segments(df: DataFrame, seg_values: DataFrame) -> DataFrame:
             .select("*", "s.segment", "s.segment_value").drop("s"))
 
 
-def segment_metrics(payments: DataFrame, users: DataFrame) -> DataFrame:
+def segment_metrics(payments: DataFrame, users: DataFrame, months: Sequence | None = None,
+                    languages: Sequence[str] | None = None,
+                    ages: Sequence[int] | None = None) -> DataFrame:
     """Calendar-month MRR, payers, ARPPU, new payers and churn by payer
-    language and by payer age."""
-    return segment_metrics_from_neighbours(with_neighbours(user_months(payments)), users)
+    language and by payer age.
+
+    The dashboard's filters: ``languages`` and ``ages`` keep only payers
+    with those values (compared trimmed and lower-cased, and as whole
+    numbers); ``months`` keeps only those output months.  The month filter
+    applies after the month-over-month comparison, so churn in the first
+    kept month still sees the month before it."""
+    return segment_metrics_from_neighbours(with_neighbours(user_months(payments)), users,
+                                           months, languages, ages)
 
 
-def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame) -> DataFrame:
+def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame,
+                                    months: Sequence | None = None,
+                                    languages: Sequence[str] | None = None,
+                                    ages: Sequence[int] | None = None) -> DataFrame:
     """``segment_metrics`` from ``with_neighbours`` rows (one per user and paying month)."""
     seg_users = _segment_values(users)
+    if languages is not None or ages is not None:
+        kept = seg_users
+        if languages is not None:
+            kept = kept.where(F.col("language_value").isin([v.strip().lower() for v in languages]))
+        if ages is not None:
+            kept = kept.where(F.col("age_value").isin([str(int(a)) for a in ages]))
+        nb = nb.join(kept.select("user_id"), "user_id", "left_semi")
     rows = _attach_segments(nb, seg_users)
     keys = ["segment", "segment_value", "month"]
     is_new = F.col("month") == F.col("first_month")
@@ -366,7 +387,7 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame) -> DataFram
     users_now = F.coalesce(F.col("paid_users"), F.lit(0).cast("bigint"))
     churned = F.coalesce(F.col("churned_users"), F.lit(0).cast("bigint"))
     prev_users = F.coalesce(F.col("prev_paid_users"), F.lit(0).cast("bigint"))
-    return joined.select(
+    out = joined.select(
         "segment", "segment_value", "month",
         mrr.alias("mrr"),
         users_now.alias("paid_users"),
@@ -375,6 +396,7 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame) -> DataFram
         churned.alias("churned_users"),
         _rate(churned, prev_users).alias("churn_rate"),
     )
+    return out if months is None else out.where(F.col("month").isin(list(months)))
 
 
 def user_lifetime(payments: DataFrame) -> DataFrame:

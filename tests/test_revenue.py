@@ -8,6 +8,7 @@ from helpers import assert_same, data_dir, duck
 
 from metricweave.plans import revenue
 from metricweave.plans import revenue_sql as q
+from metricweave.sources.tables import read_table
 
 CASES = [
     ("revenue_ledger", revenue.revenue_ledger_job, q.REVENUE_LEDGER_SQL),
@@ -121,3 +122,27 @@ def test_ledger_files_are_written_in_key_order(spark):
         keys += [(m, u, g is None, g or "") for m, u, g in zip(*(c.to_pylist() for c in t.columns))]
     assert len(keys) == ledger.count()
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segment_filters_equal_sql_over_filtered_payers(spark, folder):
+    d = data_dir(folder)
+    con = duck(d)
+    language, age = con.execute("""
+        SELECT lower(trim(language)), age FROM game_paid_users
+        WHERE language IS NOT NULL AND age IS NOT NULL
+        GROUP BY 1, 2 ORDER BY COUNT(*) DESC, 1, 2 LIMIT 1""").fetchone()
+    months = [r[0] for r in con.execute("""
+        SELECT DISTINCT CAST(date_trunc('month', payment_date) AS DATE) AS m FROM game_payments
+        ORDER BY m LIMIT 3 OFFSET 1""").fetchall()]
+    payers = (f"SELECT user_id FROM game_paid_users WHERE lower(trim(language)) = '{language}' "
+              f"AND age = {age}")
+    con.execute(f"CREATE VIEW kept AS SELECT * FROM game_payments WHERE user_id IN ({payers})")
+    month_list = ", ".join(f"DATE '{m}'" for m in months)
+    sql = (q.SEGMENT_METRICS_SQL.replace("FROM game_payments", "FROM kept")
+           + f" WHERE g.month IN ({month_list})")
+    got = revenue.segment_metrics(read_table(spark, d, "game_payments"),
+                                  read_table(spark, d, "game_paid_users"),
+                                  months=months, languages=[f"  {language.upper()} "], ages=[age])
+    assert got.count() > 0
+    assert_same(got, con, sql, rel=1e-12, abs_=1e-12)
