@@ -15,6 +15,8 @@ support with ``spark.range``, spread over tasks.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,8 @@ from metricweave.sources.tables import read_table
 
 ARMS = ("a", "b")
 FISHER_TIE_SLACK = 1e-7
+# Total probability left out of the enumerated support of Fisher's test.
+FISHER_TAIL_MASS = 1e-300
 
 
 def exposures(ab: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:
@@ -181,9 +185,15 @@ def fisher_exact_test(ab: DataFrame) -> DataFrame:
     """Fisher's exact test (two-sided) and the sample odds ratio b over a.
 
     With margins fixed, the table is determined by its a1 cell; the support
-    of a1 is enumerated with ``spark.range`` over the table's bounds, each
-    candidate's hypergeometric log-probability comes from log-gamma, and the
-    p-value sums the candidates no more likely than the observed table."""
+    of a1 is enumerated with ``spark.range``, each candidate's
+    hypergeometric log-probability comes from log-gamma, and the p-value
+    sums the candidates no more likely than the observed table.
+
+    Only candidates within ``sqrt(m * ln(2 / FISHER_TAIL_MASS) / 2)`` of the
+    mean are enumerated (``m`` the smallest margin), plus the observed cell:
+    by Hoeffding's bound for sampling without replacement the candidates
+    outside carry less than ``FISHER_TAIL_MASS`` in total, so the work grows
+    with the square root of the sample, not with the sample."""
     spark = ab.sparkSession
     cells = _cells(ab)
     first = cells.first()
@@ -194,6 +204,11 @@ def fisher_exact_test(ab: DataFrame) -> DataFrame:
     row_a, col_1, n = a0 + a1, a1 + b1, a0 + a1 + b0 + b1
     degenerate = min(row_a, n - row_a, col_1, n - col_1) == 0
     lo, hi = max(0, row_a + col_1 - n), min(row_a, col_1)
+    m = min(row_a, col_1, n - row_a, n - col_1)
+    reach = math.ceil(math.sqrt(m * math.log(2 / FISHER_TAIL_MASS) / 2))
+    centre = row_a * col_1 / n if n else 0.0
+    lo = max(lo, min(a1, math.floor(centre - reach)))
+    hi = min(hi, max(a1, math.ceil(centre + reach)))
     header = cells.select(*[F.col(c).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")],
                           F.lit(odds).cast("double").alias("odds_ratio"))
     if degenerate:

@@ -158,3 +158,33 @@ def test_density_matches_direct_sum(spark):
             want = sum(c * math.exp(-((x - v) / h) ** 2 / 2) for v, c in counts.items()) \
                 / (n * h * math.sqrt(2 * math.pi))
             assert math.isclose(dens, want, rel_tol=1e-9)
+
+
+def test_fisher_window_matches_full_support(spark):
+    from pyspark.sql import functions as F
+    # Made-up exposures: a 2x2 table with a wide support, most of it far from the mean.
+    cells = {("a", 0): 60000, ("a", 1): 240, ("b", 0): 59000, ("b", 1): 410}
+    parts = []
+    start = 0
+    for (arm, conv), n in cells.items():
+        parts.append(spark.range(start, start + n).select(
+            F.col("id").alias("user_id"), F.lit("2024-01-01 00:00:00").cast("timestamp").alias("exposure_ts"),
+            F.lit(arm).alias("test_group"), F.lit(conv).cast("int").alias("conversion")))
+        start += n
+    ab = parts[0]
+    for p in parts[1:]:
+        ab = ab.unionByName(p)
+    got = experiments.fisher_exact_test(ab).collect()[0]
+    a0, a1, b0, b1 = cells[("a", 0)], cells[("a", 1)], cells[("b", 0)], cells[("b", 1)]
+    row_a, col_1, n = a0 + a1, a1 + b1, a0 + a1 + b0 + b1
+
+    def lchoose(x, k):
+        return math.lgamma(x + 1) - math.lgamma(k + 1) - math.lgamma(x - k + 1)
+
+    def lp(k):
+        return lchoose(row_a, k) + lchoose(n - row_a, col_1 - k) - lchoose(n, col_1)
+    obs = lp(a1)
+    p = sum(math.exp(lp(k)) for k in range(max(0, row_a + col_1 - n), min(row_a, col_1) + 1)
+            if lp(k) <= obs + math.log1p(1e-7))
+    assert got["p_value"] == pytest.approx(p, rel=1e-9)
+    assert got["odds_ratio"] == pytest.approx((a0 * b1) / (a1 * b0), rel=1e-12)
