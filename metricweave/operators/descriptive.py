@@ -14,26 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricweave.operators.joins import bounded_broadcast
+from metricweave.operators.joins import bounded_broadcast, keys_join
 from metricweave.operators.quantiles import exact_quantiles
 
 _ALL = "__all"
 
 
-def _keys_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Null-safe equi-join on ``keys``, keeping one copy of each key."""
-    if not keys:
-        raise ValueError("keys required")
-    # Both sides often derive from one input; aliasing keeps the references
-    # unambiguous in such self-joins.
-    lt, rt = left.alias("__l"), right.alias("__r")
-    cond = [F.col(f"__l.`{k}`").eqNullSafe(F.col(f"__r.`{k}`")) for k in keys]
-    rest = [c for c in right.columns if c not in keys]
-    return lt.join(rt, cond, how).select(*[F.col(f"__l.`{k}`").alias(k) for k in keys],
-                                         *[F.col(f"__l.`{c}`").alias(c) for c in left.columns if c not in keys],
-                                         *[F.col(f"__r.`{c}`").alias(c) for c in rest])
-
-
 def all_modes(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Every most frequent non-null value, one row per mode, with its count.
 
@@ -46,7 +32,7 @@ def all_modes(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         top = counts.select(F.max("mode_count")).scalar()
         return counts.where(F.col("mode_count") == top)
     best = counts.groupBy(*by).agg(F.max("mode_count").alias("__best"))
-    joined = _keys_join(counts, best, by)
+    joined = keys_join(counts, best, by)
     return joined.where(F.col("mode_count") == F.col("__best")).drop("__best")
 
 
@@ -60,7 +46,7 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         F.min(value).alias("min"),
         F.max(value).alias("max"))
     med = exact_quantiles(df, value, [0.5], by).select(*by, F.col("q0").alias("median"))
-    return _keys_join(simple, med, by, "left")
+    return keys_join(simple, med, by, "left")
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +68,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     def edge(i: Column) -> Column:
         return F.col("__lo") + (i - 1) * width
 
-    tagged = _keys_join(vals, edges, keys)
+    tagged = keys_join(vals, edges, keys)
     raw = F.floor((F.col("__v") - F.col("__lo")) / width).cast("int") + 1
     guess = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
     # Floating-point division can land one bin off at an edge; compare with
@@ -93,7 +79,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     counts = (tagged.withColumn("__b", guess).withColumn("__b", fixed)
               .groupBy(*keys, F.col("__b").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = edges.select(*keys, "__lo", "__hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = _keys_join(grid, counts, keys + ["bin"], "left")
+    out = keys_join(grid, counts, keys + ["bin"], "left")
     out = out.select(*keys, "bin", edge(F.col("bin")).alias("lower"),
                      F.when(F.col("bin") == bins, F.col("__hi")).otherwise(edge(F.col("bin") + 1))
                      .alias("upper"),
@@ -109,14 +95,14 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = bounded_broadcast(q.select("*", (F.col("q3") - F.col("q1")).alias("__iqr")))
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    tagged = _keys_join(vals, fences, by)
+    tagged = keys_join(vals, fences, by)
     lo_fence = F.col("q1") - whisker * F.col("__iqr")
     hi_fence = F.col("q3") + whisker * F.col("__iqr")
     whiskers = tagged.groupBy(*by).agg(
         F.min(F.when(F.col("__v") >= lo_fence, F.col("__v"))).alias("whisker_low"),
         F.max(F.when(F.col("__v") <= hi_fence, F.col("__v"))).alias("whisker_high"),
         F.count_if((F.col("__v") < lo_fence) | (F.col("__v") > hi_fence)).alias("outliers"))
-    out = _keys_join(q, whiskers, by)
+    out = keys_join(q, whiskers, by)
     return out.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
@@ -140,13 +126,13 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], grid: int = 200
     points = points.select("*", (F.col("__mn") + F.col("k") * step).alias("x"))
     distinct = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
     usable = stats.where((F.col("__n") >= 2) & (F.col("__h") > 0)).select(*by, "__h", "__mn", "__mx")
-    spread = _keys_join(distinct, usable, by).select(
+    spread = keys_join(distinct, usable, by).select(
         *by, "__v", "__c", "__h", "__mn", "__mx",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
     z = ((F.col("__mn") + F.col("k") * step) - F.col("__v")) / F.col("__h")
     sums = spread.groupBy(*by, "k").agg(
         F.sum(F.col("__c") * F.exp(-z * z / 2)).alias("__s"))
-    out = _keys_join(points, sums, by + ["k"], "left")
+    out = keys_join(points, sums, by + ["k"], "left")
     dens = F.col("__s") / (F.col("__n") * F.col("__h") * math.sqrt(2 * math.pi))
     ok = (F.col("__n") >= 2) & (F.col("__h") > 0)
     return out.select(*by, F.col("k").cast("int").alias("k"),

@@ -11,6 +11,8 @@ known, bounded size may be broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +40,17 @@ def bounded_broadcast(per_group: DataFrame, max_rows: int | None = None) -> Data
     kept = per_group.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.limit(limit + 1).count()
     return F.broadcast(kept) if rows <= limit else kept
+
+
+def keys_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Null-safe equi-join on ``keys``, keeping one copy of each key."""
+    if not keys:
+        raise ValueError("keys required")
+    # Both sides often derive from one input; aliasing keeps the references
+    # unambiguous in such self-joins.
+    lt, rt = left.alias("__l"), right.alias("__r")
+    cond = [F.col(f"__l.`{k}`").eqNullSafe(F.col(f"__r.`{k}`")) for k in keys]
+    rest = [c for c in right.columns if c not in keys]
+    return lt.join(rt, cond, how).select(*[F.col(f"__l.`{k}`").alias(k) for k in keys],
+                                         *[F.col(f"__l.`{c}`").alias(c) for c in left.columns if c not in keys],
+                                         *[F.col(f"__r.`{c}`").alias(c) for c in rest])

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from metricweave.functions.dates import elapsed_days
 from metricweave.functions.stats import chi2_upper_tail, log_gamma, student_t_two_sided
 from metricweave.operators.descriptive import histogram, kernel_density
+from metricweave.operators.joins import keys_join
 from metricweave.operators.quantiles import exact_quantiles
 from metricweave.operators.resampling import bootstrap_mean
 from metricweave.sources.sinks import write_table
@@ -36,10 +37,15 @@ FISHER_TIE_SLACK = 1e-7
 FISHER_TAIL_MASS = 1e-300
 
 
-def exposures(ab: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:
-    """Distinct exposure rows with the normalised arm in ``test_group``."""
-    return (ab.select("user_id", "exposure_ts", "test_group", "conversion").distinct()
-            .select("user_id", "exposure_ts",
+def exposures(ab: DataFrame, arms: Sequence[str] = ARMS, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct exposure rows with the normalised arm in ``test_group``.
+
+    ``by`` names columns that split the exposures into independent
+    experiments or audience segments; every operator below evaluates each
+    such group on its own."""
+    by = list(by)
+    return (ab.select(*by, "user_id", "exposure_ts", "test_group", "conversion").distinct()
+            .select(*by, "user_id", "exposure_ts",
                     F.lower(F.trim("test_group")).alias("test_group"), "conversion")
             .where(F.col("test_group").isin(list(arms))))
 
@@ -48,78 +54,99 @@ def _arms_frame(spark: SparkSession, arms: Sequence[str] = ARMS) -> DataFrame:
     return spark.createDataFrame([(a,) for a in arms], "test_group string")
 
 
-def arm_stats(ab: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:
+def _arm_grid(rows: DataFrame, by: Sequence[str], arms: Sequence[str] = ARMS) -> DataFrame:
+    """Every arm of every group: a literal list without ``by``, else each
+    distinct group repeated once per arm (a fixed fan-out, no cross join)."""
+    if not by:
+        return F.broadcast(_arms_frame(rows.sparkSession, arms))
+    return rows.select(*by).distinct().select(
+        *by, F.explode(F.array(*[F.lit(a) for a in arms])).alias("test_group"))
+
+
+def _on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    return left.join(right, list(keys), how) if len(keys) == 1 else keys_join(left, right, keys, how)
+
+
+def arm_stats(ab: DataFrame, arms: Sequence[str] = ARMS, by: Sequence[str] = ()) -> DataFrame:
     """Per arm (every arm present, even if empty): distinct users, number of
     non-null conversion values, their sum and sum of squares.
 
     Distinct users are counted from (arm, user) groups, a partial aggregate,
     so a hot arm is spread over many reducers."""
-    rows = exposures(ab, arms)
-    users = (rows.select("test_group", "user_id").distinct()
-             .groupBy("test_group").agg(F.count("user_id").alias("users")))
+    by = list(by)
+    keys = [*by, "test_group"]
+    rows = exposures(ab, arms, by)
+    users = (rows.select(*keys, "user_id").distinct()
+             .groupBy(*keys).agg(F.count("user_id").alias("users")))
     c = F.col("conversion").cast("double")
-    sums = rows.groupBy("test_group").agg(
+    sums = rows.groupBy(*keys).agg(
         F.count("conversion").alias("n"),
         F.coalesce(F.sum("conversion"), F.lit(0)).cast("bigint").alias("conversions"),
         F.sum(c).alias("s1"), F.sum(c * c).alias("s2"))
-    base = F.broadcast(_arms_frame(ab.sparkSession, arms))
-    return (base.join(users, "test_group", "left").join(sums, "test_group", "left")
-            .select("test_group",
+    base = _arm_grid(rows, by, arms)
+    return (_on_keys(_on_keys(base, users, keys), sums, keys)
+            .select(*keys,
                     F.coalesce("users", F.lit(0).cast("bigint")).alias("users"),
                     F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
                     F.coalesce("conversions", F.lit(0).cast("bigint")).alias("conversions"),
                     "s1", "s2"))
 
 
-def arm_users(ab: DataFrame) -> DataFrame:
-    return arm_stats(ab).select("test_group", "users")
+def arm_users(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_stats(ab, by=by).select(*by, "test_group", "users")
 
 
-def arm_conversions(ab: DataFrame) -> DataFrame:
-    return arm_stats(ab).select("test_group", "conversions")
+def arm_conversions(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_stats(ab, by=by).select(*by, "test_group", "conversions")
 
 
-def conversion_rate(ab: DataFrame) -> DataFrame:
+def conversion_rate(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Conversions (over distinct rows) divided by distinct users."""
-    s = arm_stats(ab)
-    return s.select("test_group", "users", "conversions",
+    s = arm_stats(ab, by=by)
+    return s.select(*by, "test_group", "users", "conversions",
                     F.when(F.col("users") > 0, F.col("conversions") / F.col("users"))
                     .alias("conversion_rate"))
 
 
-def conversion_uplift(ab: DataFrame) -> DataFrame:
+def _per_group(df: DataFrame, by: Sequence[str], *aggs: Column) -> DataFrame:
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def conversion_uplift(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rate of arm b minus rate of arm a, absolute and relative to a."""
-    r = conversion_rate(ab)
-    wide = r.agg(*[F.max(F.when(F.col("test_group") == a, F.col("conversion_rate"))).alias(f"rate_{a}")
-                   for a in ARMS])
+    r = conversion_rate(ab, by)
+    wide = _per_group(r, by, *[
+        F.max(F.when(F.col("test_group") == a, F.col("conversion_rate"))).alias(f"rate_{a}")
+        for a in ARMS])
     diff = F.col("rate_b") - F.col("rate_a")
-    return wide.select("rate_a", "rate_b", diff.alias("abs_uplift"),
+    return wide.select(*by, "rate_a", "rate_b", diff.alias("abs_uplift"),
                        F.when(F.col("rate_a") != 0, diff / F.col("rate_a")).alias("rel_uplift"))
 
 
-def experiment_period(ab: DataFrame) -> DataFrame:
+def experiment_period(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First and last exposure and the duration in days: whole 24-hour periods
     between them, plus one."""
-    span = ab.agg(F.min("exposure_ts").alias("start_ts"), F.max("exposure_ts").alias("end_ts"))
-    return span.select("start_ts", "end_ts",
+    span = _per_group(ab, by, F.min("exposure_ts").alias("start_ts"),
+                      F.max("exposure_ts").alias("end_ts"))
+    return span.select(*by, "start_ts", "end_ts",
                        (elapsed_days("start_ts", "end_ts") + 1).cast("int").alias("duration_days"))
 
 
-def _wide_moments(ab: DataFrame) -> DataFrame:
-    s = arm_stats(ab)
+def _wide_moments(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    s = arm_stats(ab, by=by)
     cols = []
     for a in ARMS:
         pick = F.col("test_group") == a
         cols += [F.max(F.when(pick, F.col("n"))).alias(f"n_{a}"),
                  F.max(F.when(pick, F.col("s1"))).alias(f"s1_{a}"),
                  F.max(F.when(pick, F.col("s2"))).alias(f"s2_{a}")]
-    return s.agg(*cols)
+    return _per_group(s, by, *cols)
 
 
-def student_t_test(ab: DataFrame) -> DataFrame:
+def student_t_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pooled-variance two-sided t test of arm a against arm b over distinct
     exposure rows with a conversion value."""
-    m = _wide_moments(ab)
+    m = _wide_moments(ab, by)
     na, nb = F.col("n_a"), F.col("n_b")
     ma = F.when(na > 0, F.col("s1_a") / na)
     mb = F.when(nb > 0, F.col("s1_b") / nb)
@@ -129,33 +156,41 @@ def student_t_test(ab: DataFrame) -> DataFrame:
     s2 = ((na - 1) * va + (nb - 1) * vb) / dof
     ok = (na >= 2) & (nb >= 2) & (s2 > 0)
     t = F.when(ok, (ma - mb) / F.sqrt(s2 * (F.lit(1.0) / na + F.lit(1.0) / nb)))
-    out = m.select(na.alias("n_a"), nb.alias("n_b"), ma.alias("mean_a"), mb.alias("mean_b"),
+    out = m.select(*by, na.alias("n_a"), nb.alias("n_b"), ma.alias("mean_a"), mb.alias("mean_b"),
                    t.alias("t"), dof.cast("bigint").alias("df"))
     return out.select("*", F.when(F.col("t").isNotNull(),
                                   student_t_two_sided(F.col("t"), F.col("df"))).alias("p_value"))
 
 
-def contingency_table(ab: DataFrame) -> DataFrame:
+def contingency_table(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct exposure rows by arm and conversion (0, 1), zero cells kept."""
-    rows = exposures(ab).where(F.col("conversion").isin(0, 1))
-    counts = rows.groupBy("test_group", "conversion").agg(F.count(F.lit(1)).alias("rows"))
-    cells = ab.sparkSession.createDataFrame(
-        [(a, c) for a in ARMS for c in (0, 1)], "test_group string, conversion int")
-    return F.broadcast(cells).join(counts, ["test_group", "conversion"], "left").select(
-        "test_group", "conversion", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
-
-
-def _cells(ab: DataFrame) -> DataFrame:
-    t = contingency_table(ab)
-    return t.agg(*[F.sum(F.when((F.col("test_group") == a) & (F.col("conversion") == c),
-                                F.col("rows"))).cast("bigint").alias(f"{a}{c}")
-                   for a in ARMS for c in (0, 1)])
-
-
-def chi_square_test(ab: DataFrame) -> DataFrame:
+    by = list(by)
+    keys = [*by, "test_group", "conversion"]
+    rows = exposures(ab, by=by).where(F.col("conversion").isin(0, 1))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    if by:
+        cells = _arm_grid(rows, by).select(
+            *by, "test_group", F.explode(F.array(F.lit(0), F.lit(1))).alias("conversion"))
+        joined = keys_join(cells, counts, keys, "left")
+    else:
+        cells = F.broadcast(ab.sparkSession.createDataFrame(
+            [(a, c) for a in ARMS for c in (0, 1)], "test_group string, conversion int"))
+        joined = cells.join(counts, ["test_group", "conversion"], "left")
+    return joined.select(*keys, F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+
+
+def _cells(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    t = contingency_table(ab, by)
+    return _per_group(t, by, *[
+        F.sum(F.when((F.col("test_group") == a) & (F.col("conversion") == c), F.col("rows")))
+        .cast("bigint").alias(f"{a}{c}")
+        for a in ARMS for c in (0, 1)])
+
+
+def chi_square_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Chi-square test of independence on the 2x2 table with Yates'
     continuity correction (one degree of freedom)."""
-    t = _cells(ab)
+    t = _cells(ab, by)
     a0, a1, b0, b1 = (F.col(c).cast("double") for c in ("a0", "a1", "b0", "b1"))
     n = a0 + a1 + b0 + b1
     rows_tot = {"a": a0 + a1, "b": b0 + b1}
@@ -170,9 +205,9 @@ def chi_square_test(ab: DataFrame) -> DataFrame:
             term = d * d / e
             stat = term if stat is None else stat + term
     ok = (rows_tot["a"] > 0) & (rows_tot["b"] > 0) & (cols_tot[0] > 0) & (cols_tot[1] > 0)
-    out = t.select(F.when(ok, stat).alias("statistic"), F.lit(1).alias("dof"),
+    out = t.select(*by, F.when(ok, stat).alias("statistic"), F.lit(1).alias("dof"),
                    n.cast("bigint").alias("n"))
-    return out.select("statistic", "dof",
+    return out.select(*by, "statistic", "dof",
                       F.when(F.col("statistic").isNotNull(),
                              chi2_upper_tail(F.col("statistic"), F.col("dof"))).alias("p_value"), "n")
 
@@ -181,19 +216,25 @@ def _log_choose(n: Column, k: Column) -> Column:
     return log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
 
 
-def fisher_exact_test(ab: DataFrame) -> DataFrame:
+def _support_reach(m: float) -> float:
+    """Half-width of the enumerated support around the mean (see below)."""
+    return math.sqrt(m * math.log(2 / FISHER_TAIL_MASS) / 2)
+
+
+def fisher_exact_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fisher's exact test (two-sided) and the sample odds ratio b over a.
 
-    With margins fixed, the table is determined by its a1 cell; the support
-    of a1 is enumerated with ``spark.range``, each candidate's
-    hypergeometric log-probability comes from log-gamma, and the p-value
-    sums the candidates no more likely than the observed table.
+    With margins fixed, the table is determined by its a1 cell; each
+    candidate a1's hypergeometric log-probability comes from log-gamma, and
+    the p-value sums the candidates no more likely than the observed table.
 
     Only candidates within ``sqrt(m * ln(2 / FISHER_TAIL_MASS) / 2)`` of the
     mean are enumerated (``m`` the smallest margin), plus the observed cell:
     by Hoeffding's bound for sampling without replacement the candidates
     outside carry less than ``FISHER_TAIL_MASS`` in total, so the work grows
     with the square root of the sample, not with the sample."""
+    if by:
+        return _fisher_by_group(ab, list(by))
     spark = ab.sparkSession
     cells = _cells(ab)
     first = cells.first()
@@ -204,8 +245,7 @@ def fisher_exact_test(ab: DataFrame) -> DataFrame:
     row_a, col_1, n = a0 + a1, a1 + b1, a0 + a1 + b0 + b1
     degenerate = min(row_a, n - row_a, col_1, n - col_1) == 0
     lo, hi = max(0, row_a + col_1 - n), min(row_a, col_1)
-    m = min(row_a, col_1, n - row_a, n - col_1)
-    reach = math.ceil(math.sqrt(m * math.log(2 / FISHER_TAIL_MASS) / 2))
+    reach = math.ceil(_support_reach(min(row_a, col_1, n - row_a, n - col_1)))
     centre = row_a * col_1 / n if n else 0.0
     lo = max(lo, min(a1, math.floor(centre - reach)))
     hi = min(hi, max(a1, math.ceil(centre + reach)))
@@ -223,48 +263,102 @@ def fisher_exact_test(ab: DataFrame) -> DataFrame:
     return header.select("*", p.alias("p_value"))
 
 
-def significance_report(ab: DataFrame, alpha: float = 0.05) -> DataFrame:
+# Candidates of one group's support handled by one task.
+FISHER_CHUNK = 100_000
+
+
+def _fisher_by_group(ab: DataFrame, by: list[str]) -> DataFrame:
+    """Fisher's test per group, with no driver-side step: each group's
+    windowed support is cut into chunks, the chunks are spread over tasks,
+    and the candidates are summed per group."""
+    cells = _cells(ab, by).select(
+        *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")])
+    a0, a1, b0, b1 = (F.col(c) for c in ("a0", "a1", "b0", "b1"))
+    row_a, col_1 = a0 + a1, a1 + b1
+    n = row_a + b0 + b1
+    margins = F.least(row_a, col_1, n - row_a, n - col_1)
+    reach = F.ceil(F.sqrt(margins.cast("double") * (math.log(2 / FISHER_TAIL_MASS) / 2)))
+    centre = F.when(n > 0, row_a * col_1 / n).otherwise(F.lit(0.0))
+    lo = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n,
+                    F.least(a1, F.floor(centre - reach).cast("bigint")))
+    hi = F.least(row_a, col_1, F.greatest(a1, F.ceil(centre + reach).cast("bigint")))
+    denom = a1 * b0
+    odds = (F.when(margins == 0, F.lit(None).cast("double"))
+            .when(denom == 0, F.when(a0 * b1 > 0, F.lit(float("inf"))))
+            .otherwise((a0 * b1).cast("double") / denom))
+
+    def logp(k: Column) -> Column:
+        ra, c1, nn = row_a.cast("double"), col_1.cast("double"), n.cast("double")
+        return _log_choose(ra, k) + _log_choose(nn - ra, c1 - k) - _log_choose(nn, c1)
+
+    header = cells.select("*", odds.alias("odds_ratio"), (margins == 0).alias("__degenerate"),
+                          lo.alias("__lo"), hi.alias("__hi"),
+                          logp(a1.cast("double")).alias("__obs"))
+    live = header.where(~F.col("__degenerate"))
+    chunks = live.select(
+        *by, "a0", "a1", "b0", "b1", "__hi", "__obs",
+        F.explode(F.sequence(F.col("__lo"), F.col("__hi"), F.lit(FISHER_CHUNK).cast("bigint")))
+        .alias("__start")).repartition(*by, "__start")
+    cands = chunks.select(
+        *by, "a0", "a1", "b0", "b1", "__obs",
+        F.explode(F.sequence(F.col("__start"),
+                             F.least(F.col("__hi"), F.col("__start") + FISHER_CHUNK - 1)))
+        .alias("__k"))
+    sums = (cands.select(*by, "__obs", logp(F.col("__k").cast("double")).alias("__lp"))
+            .where(F.col("__lp") <= F.col("__obs") + F.log1p(F.lit(FISHER_TIE_SLACK)))
+            .groupBy(*by).agg(F.least(F.sum(F.exp("__lp")), F.lit(1.0)).alias("__p")))
+    out = keys_join(header, sums, by, "left")
+    return out.select(*by, "a0", "a1", "b0", "b1", "odds_ratio",
+                      F.when(F.col("__degenerate"), F.lit(1.0)).otherwise(F.col("__p")).alias("p_value"))
+
+
+def significance_report(ab: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
     """Student t, chi-square and Fisher tests in one table with the verdict
     ``p_value < alpha`` (strict)."""
-    t = student_t_test(ab).select(F.lit("student_t").alias("test"), F.col("t").alias("statistic"),
-                                  "p_value")
-    c = chi_square_test(ab).select(F.lit("chi_square").alias("test"), "statistic", "p_value")
-    f = fisher_exact_test(ab).select(F.lit("fisher_exact").alias("test"),
-                                     F.col("odds_ratio").alias("statistic"), "p_value")
+    by = list(by)
+    t = student_t_test(ab, by).select(*by, F.lit("student_t").alias("test"),
+                                      F.col("t").alias("statistic"), "p_value")
+    c = chi_square_test(ab, by).select(*by, F.lit("chi_square").alias("test"), "statistic", "p_value")
+    f = fisher_exact_test(ab, by).select(*by, F.lit("fisher_exact").alias("test"),
+                                         F.col("odds_ratio").alias("statistic"), "p_value")
     out = t.unionByName(c).unionByName(f)
-    return out.select("test", "statistic", "p_value",
+    return out.select(*by, "test", "statistic", "p_value",
                       F.when(F.col("p_value").isNotNull(), F.col("p_value") < alpha).alias("significant"))
 
 
-def arm_percentile_range(ab: DataFrame) -> DataFrame:
+def arm_percentile_range(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """2.5th and 97.5th percentiles of the raw conversion values per arm (a
     range of raw values, not an interval for the mean)."""
-    rows = exposures(ab)
-    q = exact_quantiles(rows, "conversion", [0.025, 0.975], ["test_group"])
-    base = F.broadcast(_arms_frame(ab.sparkSession))
-    return base.join(q, "test_group", "left").select(
-        "test_group", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
+    by = list(by)
+    keys = [*by, "test_group"]
+    rows = exposures(ab, by=by)
+    q = exact_quantiles(rows, "conversion", [0.025, 0.975], keys)
+    return _on_keys(_arm_grid(rows, by), q, keys).select(
+        *keys, F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
         F.col("q0").alias("p2_5"), F.col("q1").alias("p97_5"))
 
 
-def bootstrap_mean_ci(ab: DataFrame, replicates: int = 1000, seed: int = 0) -> DataFrame:
+def bootstrap_mean_ci(ab: DataFrame, replicates: int = 1000, seed: int = 0,
+                      by: Sequence[str] = ()) -> DataFrame:
     """Mean conversion per arm with a 95% percentile bootstrap interval."""
-    rows = exposures(ab)
-    ci = bootstrap_mean(rows, "conversion", ["test_group"], replicates=replicates, seed=seed)
-    base = F.broadcast(_arms_frame(ab.sparkSession))
-    return base.join(ci, "test_group", "left").select(
-        "test_group", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "mean", "ci_low", "ci_high")
+    by = list(by)
+    keys = [*by, "test_group"]
+    rows = exposures(ab, by=by)
+    ci = bootstrap_mean(rows, "conversion", keys, replicates=replicates, seed=seed)
+    return _on_keys(_arm_grid(rows, by), ci, keys).select(
+        *keys, F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "mean", "ci_low", "ci_high")
 
 
-def arm_histogram(ab: DataFrame, bins: int = 10) -> DataFrame:
+def arm_histogram(ab: DataFrame, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Histogram of conversion values per arm."""
-    return histogram(exposures(ab), "conversion", bins, ["test_group"]).select(
-        "test_group", F.col("bin").cast("int").alias("bin"), "lower", "upper", "count")
+    keys = [*by, "test_group"]
+    return histogram(exposures(ab, by=by), "conversion", bins, keys).select(
+        *keys, F.col("bin").cast("int").alias("bin"), "lower", "upper", "count")
 
 
-def arm_density(ab: DataFrame, grid: int = 200) -> DataFrame:
+def arm_density(ab: DataFrame, grid: int = 200, by: Sequence[str] = ()) -> DataFrame:
     """Gaussian kernel density of conversion values per arm on ``grid`` points."""
-    return kernel_density(exposures(ab), "conversion", ["test_group"], grid)
+    return kernel_density(exposures(ab, by=by), "conversion", [*by, "test_group"], grid)
 
 
 # --------------------------------------------------------------------------

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from metricweave.functions.text import mentions, missing_to_null
-from metricweave.operators.descriptive import _keys_join, all_modes, group_stats, top_k
+from metricweave.operators.descriptive import all_modes, group_stats, top_k
+from metricweave.operators.joins import keys_join
 from metricweave.operators.quantiles import exact_quantiles
 from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import preview, profile_columns, read_table
@@ -122,7 +123,7 @@ def compensation_by_country(responses: DataFrame, pay: str = "ConvertedCompYearl
                                      F.count(pay).alias("with_pay"),
                                      F.avg(pay).alias("mean_pay"))
     med = exact_quantiles(rows, pay, [0.5], keys).select(*keys, F.col("q0").alias("median_pay"))
-    return _keys_join(groups, med, keys, "left").select(*keys, "respondents", "with_pay",
+    return keys_join(groups, med, keys, "left").select(*keys, "respondents", "with_pay",
                                                          "mean_pay", "median_pay")
 
 

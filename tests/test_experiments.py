@@ -188,3 +188,52 @@ def test_fisher_window_matches_full_support(spark):
             if lp(k) <= obs + math.log1p(1e-7))
     assert got["p_value"] == pytest.approx(p, rel=1e-9)
     assert got["odds_ratio"] == pytest.approx((a0 * b1) / (a1 * b0), rel=1e-12)
+
+
+GROUPED = [
+    ("arm_stats", lambda ab, by: experiments.arm_stats(ab, by=by)),
+    ("conversion_rate", experiments.conversion_rate),
+    ("conversion_uplift", experiments.conversion_uplift),
+    ("experiment_period", experiments.experiment_period),
+    ("student_t_test", experiments.student_t_test),
+    ("contingency_table", experiments.contingency_table),
+    ("chi_square_test", experiments.chi_square_test),
+    ("fisher_exact_test", experiments.fisher_exact_test),
+    ("significance_report", lambda ab, by: experiments.significance_report(ab, by=by)),
+    ("arm_percentile_range", experiments.arm_percentile_range),
+    ("bootstrap_mean_ci", lambda ab, by: experiments.bootstrap_mean_ci(ab, replicates=50, by=by)),
+    ("arm_histogram", lambda ab, by: experiments.arm_histogram(ab, by=by)),
+    ("arm_density", lambda ab, by: experiments.arm_density(ab, grid=20, by=by)),
+]
+
+
+@pytest.mark.parametrize("name,fn", GROUPED, ids=[g[0] for g in GROUPED])
+def test_grouped_equals_each_group_alone(spark, name, fn):
+    from pyspark.sql import functions as F
+    from metricweave.sources.tables import read_table
+    ab = read_table(spark, data_dir("odd"), "ab_test_users")
+    mid = ab.select(F.percentile_approx("exposure_ts", 0.5)).first()[0]
+    ab = ab.withColumn("segment", F.when(F.col("exposure_ts") < mid, "early")
+                       .when(F.col("exposure_ts") >= mid, "late"))
+    grouped = fn(ab, ["segment"]).collect()
+    seen = {r.segment for r in grouped}
+    assert {"early", "late", None} <= seen
+    for seg in seen:
+        alone = fn(ab.where(F.col("segment").eqNullSafe(F.lit(seg))).drop("segment"), []).collect()
+        mine = [r.asDict() for r in grouped if r.segment == seg]
+        for m in mine:
+            m.pop("segment")
+        key = lambda d: tuple(str(v) for v in d.values())
+        got, want = sorted(mine, key=key), sorted((r.asDict() for r in alone), key=key)
+        assert len(got) == len(want), (seg, len(got), len(want))
+        for g, w in zip(got, want):
+            assert list(g) == list(w)
+            if name == "bootstrap_mean_ci":
+                # Replicate draws hash the group key, so only the exact parts match.
+                assert g["ci_low"] is None or g["ci_low"] <= g["mean"] <= g["ci_high"]
+                g = {c: g[c] for c in ("test_group", "n", "mean")}
+            for c in g:
+                if isinstance(w[c], float) and not (math.isinf(w[c]) or math.isnan(w[c])):
+                    assert g[c] == pytest.approx(w[c], rel=1e-9, abs=1e-12), (seg, c)
+                else:
+                    assert g[c] == w[c], (seg, c)
