@@ -537,22 +537,61 @@ def payments_orphan_audit(payments: DataFrame, users: DataFrame) -> DataFrame:
         (F.col("c.rows") / F.col("all_rows")).alias("share"))
 
 
+# Users with more later-step events than this (or than their share of the
+# broadcast bound) have their events spread over FUNNEL_SALTS tasks.
+FUNNEL_HOT_EVENTS = 1_000_000
+FUNNEL_SALTS = 64
+_HOT_USER_ROWS = 100_000
+
+
+def _salt(events: DataFrame, hot: DataFrame) -> DataFrame:
+    """Adds ``__salt``: a hash of the timestamp for hot users' events, else 0."""
+    flagged = events.join(F.broadcast(hot), "user_id", "left")
+    return flagged.select(
+        *events.columns,
+        F.when(F.col("__hot"), F.pmod(F.xxhash64("ts"), F.lit(FUNNEL_SALTS)))
+        .otherwise(F.lit(0).cast("bigint")).alias("__salt"))
+
+
+def _replicate(per_user: DataFrame, hot: DataFrame) -> DataFrame:
+    """One row per salt value for hot users, one (salt 0) for the rest."""
+    flagged = per_user.join(F.broadcast(hot), "user_id", "left")
+    salts = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(FUNNEL_SALTS - 1).cast("bigint"))) \
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    return flagged.select(*per_user.columns, F.explode(salts).alias("__salt"))
+
+
 def conversion_funnel(events: DataFrame, window_hours: int = 72) -> DataFrame:
     """Ordered view, click, purchase funnel within ``window_hours`` of each
     user's first view.
 
     Built from grouped aggregates and joins on user, never a window over
-    raw events, so a user with a huge share of events does not end up in
-    one task; AQE splits a skewed join partition if one appears."""
+    raw events.  A user with a very large share of the events would put all
+    of them in one join task (the per-user aggregate after the join keeps
+    the join's partitioning, so adaptive execution cannot split it); such
+    hot users are found in the same aggregate that finds each user's first
+    view, and their events are spread over ``FUNNEL_SALTS`` tasks by a hash
+    of the timestamp, with their first-view row repeated once per salt.  The
+    hot list is bounded by construction (a user is hot only above
+    ``total / _HOT_USER_ROWS`` events), so broadcasting it is safe."""
     ev = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type")
-    starts = (ev.where(F.col("event_type") == "view").groupBy("user_id")
-              .agg(F.min("ts").alias("start")))
+    later = F.col("event_type").isin("click", "purchase")
+    per_user = ev.groupBy("user_id").agg(
+        F.min(F.when(F.col("event_type") == "view", F.col("ts"))).alias("start"),
+        F.count_if(later).alias("__later"))
+    total = per_user.select(F.sum("__later")).scalar()
+    bar = F.greatest(F.lit(FUNNEL_HOT_EVENTS).cast("double"), total / _HOT_USER_ROWS)
+    hot = per_user.where(F.col("__later") > bar).select("user_id", F.lit(True).alias("__hot"))
+    starts = per_user.where(F.col("start").isNotNull()).select("user_id", "start")
     limit = F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
-    clicks = (ev.where(F.col("event_type") == "click").join(starts, "user_id")
+
+    clicks = (_salt(ev.where(F.col("event_type") == "click"), hot)
+              .join(_replicate(starts, hot), ["user_id", "__salt"])
               .where((F.col("ts") >= F.col("start")) & (F.col("ts") <= limit))
               .groupBy("user_id").agg(F.min("ts").alias("first_click"), F.first("start").alias("start")))
-    buyers = (ev.where(F.col("event_type") == "purchase").join(clicks, "user_id")
+    buyers = (_salt(ev.where(F.col("event_type") == "purchase"), hot)
+              .join(_replicate(clicks, hot), ["user_id", "__salt"])
               .where((F.col("ts") >= F.col("first_click")) & (F.col("ts") <= limit))
               .select("user_id").distinct())
     counts = (starts.select(F.lit(1).alias("step_no"))

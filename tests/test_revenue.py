@@ -146,3 +146,17 @@ def test_segment_filters_equal_sql_over_filtered_payers(spark, folder):
                                   months=months, languages=[f"  {language.upper()} "], ages=[age])
     assert got.count() > 0
     assert_same(got, con, sql, rel=1e-12, abs_=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_funnel_with_every_user_hot_matches_sql(spark, folder, monkeypatch):
+    # A zero bar makes every user with a click or purchase hot, so the whole
+    # funnel runs through the salted joins.
+    monkeypatch.setattr(revenue, "FUNNEL_HOT_EVENTS", 0)
+    monkeypatch.setattr(revenue, "_HOT_USER_ROWS", 10 ** 12)
+    d = data_dir(folder)
+    events = read_table(spark, d, "events")
+    hot = (events.groupBy("user_id").count().where("user_id IS NOT NULL").count())
+    assert hot > 0
+    assert_same(revenue.conversion_funnel(events), duck(d), q.CONVERSION_FUNNEL_SQL,
+                rel=1e-12, abs_=1e-12)
