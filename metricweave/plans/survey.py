@@ -155,7 +155,9 @@ def approx_compensation_quantiles(responses: DataFrame, pay: str = "ConvertedCom
 
 
 def survey_overview(responses: DataFrame) -> DataFrame:
-    """The notebook's questions answered in one row."""
+    """The survey's headline figures in one row: respondents, complete
+    responses, work-experience mean and median, remote-work answers, Python
+    share and online learners."""
     complete = _complete(responses)
     main = responses.agg(
         F.count(F.lit(1)).alias("respondents"),

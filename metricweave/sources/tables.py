@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header the way an analyst's pandas session would.
+    """Read a CSV file with a header, with pandas' default reading rules.
 
     Every field is read as text, pandas' missing-value tokens become NULL,
     then columns are cast to ``schema`` when given, or to inferred types.
