@@ -375,6 +375,18 @@ def ab_significance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        order_by=["test"])
 
 
+def significance_by_week(ab: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The three tests per calendar week of exposure (weeks start on Monday;
+    exposures without a timestamp form a NULL week), to see whether the
+    effect holds through the test or fades after its first days."""
+    weekly = ab.withColumn("exposure_week", F.date_trunc("week", "exposure_ts").cast("date"))
+    return significance_report(weekly, alpha, by=["exposure_week"])
+
+
+def ab_significance_by_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance_by_week(_ab(spark, data_dir))
+
+
 def arm_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_users(_ab(spark, data_dir))
 

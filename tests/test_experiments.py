@@ -237,3 +237,22 @@ def test_grouped_equals_each_group_alone(spark, name, fn):
                     assert g[c] == pytest.approx(w[c], rel=1e-9, abs=1e-12), (seg, c)
                 else:
                     assert g[c] == w[c], (seg, c)
+
+
+def test_significance_by_week_covers_each_week(spark):
+    from pyspark.sql import functions as F
+    d = data_dir("odd")
+    got = experiments.ab_significance_by_week_job(spark, d).collect()
+    weeks = {r[0] for r in duck(d).execute(
+        "SELECT DISTINCT CAST(date_trunc('week', exposure_ts) AS DATE) FROM ab_test_users "
+        "WHERE lower(trim(test_group)) IN ('a', 'b')").fetchall()}
+    assert {r.exposure_week for r in got} == weeks
+    assert all(sorted(r.test for r in got if r.exposure_week == w) ==
+               ["chi_square", "fisher_exact", "student_t"] for w in weeks)
+    week = sorted(w for w in weeks if w is not None)[0]
+    ab = experiments._ab(spark, d)
+    alone = experiments.significance_report(
+        ab.where(F.date_trunc("week", "exposure_ts").cast("date") == F.lit(week))).collect()
+    mine = {r.test: r for r in got if r.exposure_week == week}
+    for r in alone:
+        assert mine[r.test].p_value == pytest.approx(r.p_value, rel=1e-9, abs=1e-15)
