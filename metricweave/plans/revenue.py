@@ -461,6 +461,25 @@ def cohort_retention_from_neighbours(nb: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(payments: DataFrame) -> DataFrame:
+    """Net revenue retention per cohort: each month's revenue from a first
+    paying month's users over what they paid in that first month.
+
+    Built on the cohort table (one row per cohort and month since), so the
+    window per cohort runs over a few dozen aggregated rows."""
+    return cohort_revenue_retention_from_cohorts(cohort_retention(payments))
+
+
+def cohort_revenue_retention_from_cohorts(cohorts: DataFrame) -> DataFrame:
+    """``cohort_revenue_retention`` from ``cohort_retention`` rows."""
+    first = F.max(F.when(F.col("months_since") == 0, F.col("revenue"))).over(Window.partitionBy("cohort"))
+    rows = cohorts.select("cohort", "months_since", "cohort_size", "revenue",
+                          first.cast(MONEY).alias("cohort_revenue"))
+    return rows.select("*", F.when(F.col("cohort_revenue") > 0,
+                                   F.col("revenue").cast("double") / F.col("cohort_revenue").cast("double"))
+                       .alias("revenue_retention"))
+
+
 def game_monthly_revenue(payments: DataFrame) -> DataFrame:
     """Revenue, distinct payers, payment count and ARPPU per month and game.
 
@@ -666,6 +685,10 @@ def conversion_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_funnel(read_table(spark, data_dir, "events"))
 
 
+def cohort_revenue_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_revenue_retention(_payments(spark, data_dir))
+
+
 def game_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_monthly_revenue(_payments(spark, data_dir))
 

@@ -198,6 +198,16 @@ SELECT g.cohort, g.months_since, g.cohort_size, COALESCE(a.active_users, 0) AS a
 FROM grid g LEFT JOIN act a USING (cohort, months_since)
 """
 
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL}),
+r AS (SELECT cohort, months_since, cohort_size, revenue,
+             MAX(CASE WHEN months_since = 0 THEN revenue END) OVER (PARTITION BY cohort) AS cohort_revenue
+      FROM c)
+SELECT *, CASE WHEN cohort_revenue > 0
+               THEN CAST(revenue AS DOUBLE) / CAST(cohort_revenue AS DOUBLE) END AS revenue_retention
+FROM r
+"""
+
 GAME_MONTHLY_REVENUE_SQL = f"""
 WITH {USER_MONTHS_CTE},
 g AS (SELECT month, game_name, SUM(amount) AS revenue, COUNT(DISTINCT user_id) AS paid_users,

@@ -22,6 +22,7 @@ CASES = [
     ("user_lifetime", revenue.user_lifetime_job, q.USER_LIFETIME_SQL),
     ("lifetime_summary", revenue.lifetime_summary_job, q.LIFETIME_SUMMARY_SQL),
     ("cohort_retention", revenue.cohort_retention_job, q.COHORT_RETENTION_SQL),
+    ("cohort_revenue_retention", revenue.cohort_revenue_retention_job, q.COHORT_REVENUE_RETENTION_SQL),
     ("game_monthly_revenue", revenue.game_monthly_revenue_job, q.GAME_MONTHLY_REVENUE_SQL),
     ("payments_orphan_audit", revenue.payments_orphan_audit_job, q.PAYMENTS_ORPHAN_AUDIT_SQL),
     ("conversion_funnel", revenue.conversion_funnel_job, q.CONVERSION_FUNNEL_SQL),
