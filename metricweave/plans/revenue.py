@@ -724,6 +724,8 @@ def revenue_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, build in builders.items():
         written[name] = write_table(build(nb), name)
+    written["cohort_revenue_retention"] = write_table(
+        cohort_revenue_retention_from_cohorts(written["cohort_retention"]), "cohort_revenue_retention")
     written["segment_metrics"] = write_table(segment_metrics_from_neighbours(nb, users),
                                              "segment_metrics")
     parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))

@@ -101,7 +101,8 @@ def test_dashboard_refresh_writes_every_table(spark):
     out = {r.table_name: r.rows
            for r in revenue.revenue_dashboard_refresh(spark, data_dir("sf0.001")).collect()}
     assert set(out) == {"revenue_ledger", "monthly_revenue_summary", "monthly_churn", "mrr_bridge",
-                        "user_lifetime", "cohort_retention", "segment_metrics"}
+                        "user_lifetime", "cohort_retention", "cohort_revenue_retention",
+                        "segment_metrics"}
     assert all(n > 0 for n in out.values())
     d = data_dir("sf0.001")
     jobs = {"revenue_ledger": revenue.revenue_ledger_job,
@@ -109,6 +110,7 @@ def test_dashboard_refresh_writes_every_table(spark):
             "monthly_churn": revenue.monthly_churn_job, "mrr_bridge": revenue.mrr_bridge_job,
             "user_lifetime": revenue.user_lifetime_job,
             "cohort_retention": revenue.cohort_retention_job,
+            "cohort_revenue_retention": revenue.cohort_revenue_retention_job,
             "segment_metrics": revenue.segment_metrics_job}
     assert out == {name: job(spark, d).count() for name, job in jobs.items()}
 
