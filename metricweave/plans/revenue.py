@@ -575,8 +575,8 @@ def _salt(events: DataFrame, hot: DataFrame) -> DataFrame:
 def _replicate(per_user: DataFrame, hot: DataFrame) -> DataFrame:
     """One row per salt value for hot users, one (salt 0) for the rest."""
     flagged = per_user.join(F.broadcast(hot), "user_id", "left")
-    salts = F.when(F.col("__hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(FUNNEL_SALTS - 1).cast("bigint"))) \
-        .otherwise(F.array(F.lit(0).cast("bigint")))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(FUNNEL_SALTS - 1).cast("bigint"))
+    salts = F.when(F.col("__hot"), every_salt).otherwise(F.array(F.lit(0).cast("bigint")))
     return flagged.select(*per_user.columns, F.explode(salts).alias("__salt"))
 
 
