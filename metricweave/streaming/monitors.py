@@ -21,7 +21,8 @@ state exactly-once; a micro-batch that is re-run after a failure writes
 rows equal to its first attempt, so reading the log as "the row from the
 highest batch per key" gives the same totals whether a batch was written
 once or twice, and a restart from the checkpoint neither loses nor double
-counts rows.
+counts rows.  ``compact_updates`` snapshots the current totals so that
+reads skip the log's history.
 """
 
 from __future__ import annotations
@@ -114,18 +115,72 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _snapshots_path(updates: str) -> str:
+    return f"{updates.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, updates: str) -> tuple[str, int] | None:
+    """The newest snapshot folder and the last batch id it covers."""
+    root = _snapshots_path(updates)
+    if not _path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [st.getPath().getName() for st in fs.listStatus(hpath)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("upto=")]
+    if not ids:
+        return None
+    last = max(ids)
+    return f"{root}/upto={last}", last
+
+
 def latest_rows(spark: SparkSession, updates: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Current value of every group: its row from the highest batch id.
 
-    ``schema`` is the aggregate's schema, used when nothing was written."""
+    Reads the newest snapshot (see ``compact_updates``) and only the log
+    batches after it, so the cost follows the groups and the recent
+    batches, not the whole history.  ``schema`` is the aggregate's schema,
+    used when nothing was written."""
     if not _path_exists(spark, updates):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(updates)
+    snap = _latest_snapshot(spark, updates)
+    if snap is not None:
+        path, last = snap
+        log = (spark.read.parquet(path).select(*log.columns)
+               .unionByName(log.where(F.col(BATCH_COLUMN) > last)))
     values = [c for c in log.columns if c not in list(keys) + [BATCH_COLUMN]]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+def compact_updates(spark: SparkSession, paths: StreamPaths, keys: Sequence[str]) -> int | None:
+    """Writes the current value of every group, with its batch id, as a new
+    snapshot covering the log up to its last batch; returns that batch id.
+
+    The snapshot goes to a new folder (``upto=<batch>``) and nothing is
+    deleted, so a compaction that fails half-way leaves no trace a reader
+    would use: only folders with a completed write count."""
+    if not _path_exists(spark, paths.updates):
+        return None
+    log = spark.read.parquet(paths.updates)
+    last = log.select(F.max(BATCH_COLUMN)).first()[0]
+    snap = _latest_snapshot(spark, paths.updates)
+    if last is None or (snap is not None and snap[1] >= last):
+        return None if last is None else snap[1]
+    values = [c for c in log.columns if c not in list(keys) + [BATCH_COLUMN]]
+    base = log.where(F.col(BATCH_COLUMN) <= last)
+    if snap is not None:
+        base = (spark.read.parquet(snap[0]).select(*log.columns)
+                .unionByName(base.where(F.col(BATCH_COLUMN) > snap[1])))
+    current = base.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH_COLUMN), BATCH_COLUMN).alias("__v"))
+    (current.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values + [BATCH_COLUMN]])
+     .write.mode("errorifexists").parquet(f"{_snapshots_path(paths.updates)}/upto={last}"))
+    return int(last)
+
+
 # --------------------------------------------------------------------------
 # ad spend per platform and day
 

@@ -137,3 +137,26 @@ def test_incremental_load_reruns_and_resends_add_nothing(spark):
     out = incremental.incremental_load(spark, fb_in, g_in, fact, f"{root}/checkpoint2")
     assert first <= out.count()
     assert_same(out, duck(d), FACT_SQL, rel=0, abs_=0)
+
+
+def test_compaction_keeps_totals(spark):
+    d = data_dir("odd")
+    con = duck(d)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pay_in = f"{root}/pay"
+    paths = monitors.StreamPaths.under(f"{root}/totals/mrr")
+    assert monitors.compact_updates(spark, paths, monitors.REVENUE_KEYS) is None
+    step = _split_write(read_table(spark, d, "game_payments"), "payment_date", pay_in)
+    next(step)
+    monitors.mrr_monitor(spark, pay_in, paths)
+    first = monitors.compact_updates(spark, paths, monitors.REVENUE_KEYS)
+    assert first is not None
+    next(step)
+    out = monitors.mrr_monitor(spark, pay_in, paths)
+    assert_same(out, con, MRR_SQL)
+    second = monitors.compact_updates(spark, paths, monitors.REVENUE_KEYS)
+    assert second > first
+    assert monitors.compact_updates(spark, paths, monitors.REVENUE_KEYS) == second
+    agg_schema = monitors.revenue_aggregate(read_table(spark, d, "game_payments")).schema
+    current = monitors.latest_rows(spark, paths.updates, monitors.REVENUE_KEYS, agg_schema)
+    assert_same(monitors.monthly_revenue_from_users(current), con, MRR_SQL)
