@@ -580,49 +580,55 @@ def _replicate(per_user: DataFrame, hot: DataFrame) -> DataFrame:
     return flagged.select(*per_user.columns, F.explode(salts).alias("__salt"))
 
 
-def conversion_funnel(events: DataFrame, window_hours: int = 72) -> DataFrame:
-    """Ordered view, click, purchase funnel within ``window_hours`` of each
-    user's first view.
-
-    Built from grouped aggregates and joins on user, never a window over
-    raw events.  A user with a very large share of the events would put all
-    of them in one join task (the per-user aggregate after the join keeps
-    the join's partitioning, so adaptive execution cannot split it); such
-    hot users are found in the same aggregate that finds each user's first
-    view, and their events are spread over ``FUNNEL_SALTS`` tasks by a hash
-    of the timestamp, with their first-view row repeated once per salt.  The
-    hot list is bounded by construction (a user is hot only above
-    ``total / _HOT_USER_ROWS`` events), so broadcasting it is safe."""
+FUNNEL_STEPS = ("view", "click", "purchase")
+
+
+def conversion_funnel(events: DataFrame, window_hours: int = 72,
+                      steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Ordered funnel: users reaching each of ``steps`` in order within
+    ``window_hours`` of their first event of the first step.
+
+    A user reaches step ``i`` at the first such event at or after the time
+    they reached step ``i - 1``.  Built from grouped aggregates and joins on
+    user, never a window over raw events.  A user with a very large share
+    of the events would put all of them in one join task (the per-user
+    aggregate after the join keeps the join's partitioning, so adaptive
+    execution cannot split it); such hot users are found in the same
+    aggregate that finds each user's first step, and their events are
+    spread over ``FUNNEL_SALTS`` tasks by a hash of the timestamp, with
+    their per-user row repeated once per salt.  The hot list is bounded by
+    construction (a user is hot only above ``total / _HOT_USER_ROWS``
+    events), so broadcasting it is safe."""
+    steps = list(steps)
     ev = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type")
-    later = F.col("event_type").isin("click", "purchase")
+    later = F.col("event_type").isin(steps[1:]) if len(steps) > 1 else F.lit(False)
     per_user = ev.groupBy("user_id").agg(
-        F.min(F.when(F.col("event_type") == "view", F.col("ts"))).alias("start"),
+        F.min(F.when(F.col("event_type") == steps[0], F.col("ts"))).alias("start"),
         F.count_if(later).alias("__later"))
     total = per_user.select(F.sum("__later")).scalar()
     bar = F.greatest(F.lit(FUNNEL_HOT_EVENTS).cast("double"), total / _HOT_USER_ROWS)
     hot = per_user.where(F.col("__later") > bar).select("user_id", F.lit(True).alias("__hot"))
-    starts = per_user.where(F.col("start").isNotNull()).select("user_id", "start")
     limit = F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
 
-    clicks = (_salt(ev.where(F.col("event_type") == "click"), hot)
-              .join(_replicate(starts, hot), ["user_id", "__salt"])
-              .where((F.col("ts") >= F.col("start")) & (F.col("ts") <= limit))
-              .groupBy("user_id").agg(F.min("ts").alias("first_click"), F.first("start").alias("start")))
-    buyers = (_salt(ev.where(F.col("event_type") == "purchase"), hot)
-              .join(_replicate(clicks, hot), ["user_id", "__salt"])
-              .where((F.col("ts") >= F.col("first_click")) & (F.col("ts") <= limit))
-              .select("user_id").distinct())
-    counts = (starts.select(F.lit(1).alias("step_no"))
-              .unionByName(clicks.select(F.lit(2).alias("step_no")))
-              .unionByName(buyers.select(F.lit(3).alias("step_no")))
-              .groupBy("step_no").agg(F.count(F.lit(1)).alias("users")))
+    reached = per_user.where(F.col("start").isNotNull()).select(
+        "user_id", "start", F.col("start").alias("__at"))
+    parts = [reached.select(F.lit(1).alias("step_no"))]
+    for step_no, step in enumerate(steps[1:], start=2):
+        reached = (_salt(ev.where(F.col("event_type") == step), hot)
+                   .join(_replicate(reached, hot), ["user_id", "__salt"])
+                   .where((F.col("ts") >= F.col("__at")) & (F.col("ts") <= limit))
+                   .groupBy("user_id").agg(F.first("start").alias("start"), F.min("ts").alias("__at")))
+        parts.append(reached.select(F.lit(step_no).alias("step_no")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    counts = stacked.groupBy("step_no").agg(F.count(F.lit(1)).alias("users"))
     spark = events.sparkSession
-    steps = spark.createDataFrame([(1, "view"), (2, "click"), (3, "purchase")],
-                                  "step_no int, step string")
+    names = spark.createDataFrame(list(enumerate(steps, start=1)), "step_no int, step string")
     start_users = counts.where(F.col("step_no") == 1).select("users").scalar()
     users = F.coalesce(F.col("users"), F.lit(0).cast("bigint"))
-    return F.broadcast(steps).join(counts, "step_no", "left").select(
+    return F.broadcast(names).join(counts, "step_no", "left").select(
         "step_no", "step", users.alias("users"),
         F.when(F.coalesce(start_users, F.lit(0)) > 0, users / start_users).alias("share_of_start"))
 

@@ -163,3 +163,46 @@ def test_funnel_with_every_user_hot_matches_sql(spark, folder, monkeypatch):
     assert hot > 0
     assert_same(revenue.conversion_funnel(events), duck(d), q.CONVERSION_FUNNEL_SQL,
                 rel=1e-12, abs_=1e-12)
+
+
+def _brute_funnel(rows, steps, hours):
+    by_user = {}
+    for u, ts, kind in rows:
+        if u is not None and ts is not None:
+            by_user.setdefault(u, []).append((ts, kind))
+    reached = [0] * len(steps)
+    for evs in by_user.values():
+        firsts = [t for t, k in evs if k == steps[0]]
+        if not firsts:
+            continue
+        start = at = min(firsts)
+        end = start + dt.timedelta(hours=hours)
+        reached[0] += 1
+        for i, step in enumerate(steps[1:], start=1):
+            nxt = [t for t, k in evs if k == step and at <= t <= end]
+            if not nxt:
+                break
+            at = min(nxt)
+            reached[i] += 1
+    return reached
+
+
+@pytest.mark.parametrize("steps,hours", [(("view", "click"), 24),
+                                         (("view", "click", "cart", "purchase"), 48),
+                                         (("click",), 72)])
+def test_funnel_steps_match_brute_force(spark, steps, hours, monkeypatch):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1)
+    kinds = ["view", "click", "cart", "purchase", "other"]
+    # Made-up click stream: user 1 is hot, with far more events than the rest.
+    rows = [(1 if i % 3 == 0 else rnd.randint(2, 60), base + dt.timedelta(minutes=rnd.randint(0, 9000)),
+             rnd.choice(kinds)) for i in range(3000)]
+    rows += [(None, base, "view"), (5, None, "click")]
+    events = spark.createDataFrame(rows, "user_id bigint, ts timestamp, event_type string")
+    want = _brute_funnel(rows, list(steps), hours)
+    for hot_bar in (10 ** 9, 10):
+        monkeypatch.setattr(revenue, "FUNNEL_HOT_EVENTS", hot_bar)
+        got = revenue.conversion_funnel(events, hours, steps).orderBy("step_no").collect()
+        assert [r.step for r in got] == list(steps)
+        assert [r.users for r in got] == want, hot_bar
