@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,14 +122,60 @@ def bootstrap_mean(df: DataFrame, value: str, by: Sequence[str] = (), replicates
                       F.col("__ci")[1].alias("ci_high"))
 
 
+# Above this many (row, replicate) pairs, ``bootstrap_line_band`` draws the
+# replicates' co-moment sums from their normal limit instead of weighting
+# every row in every replicate.
+NORMAL_LIMIT_PAIRS = 20_000_000_000
+
+
+def _normal_limit_fits(pts: DataFrame, ax: Column, ay: Column, replicates: int,
+                       seed: int) -> DataFrame | None:
+    """Replicate co-moment sums drawn from their exact mean and covariance.
+
+    Under Poisson(1) weights the sums ``S = sum_i w_i f_i`` of the features
+    ``f = (1, dx, dy, dx^2, dx*dy)`` have mean ``sum_i f_i`` and covariance
+    ``sum_i f_i f_i^T`` exactly, and are normal in the limit of many rows;
+    one pass computes those 15 sums, and each replicate is one Gaussian draw
+    from hashed normal deviates.  ``None`` when there are no rows."""
+    dx, dy = F.col("__x") - ax, F.col("__y") - ay
+    feats = [F.lit(1.0), dx, dy, dx * dx, dx * dy]
+    aggs = [F.sum(feats[a] * feats[b]).alias(f"m{a}{b}") for a in range(5) for b in range(a, 5)]
+    row = pts.agg(*aggs).first()
+    if row is None or row["m00"] is None:
+        return None
+    cov = np.zeros((5, 5))
+    for a in range(5):
+        for b in range(a, 5):
+            cov[a, b] = cov[b, a] = row[f"m{a}{b}"]
+    mean = cov[0].copy()
+    vals, vecs = np.linalg.eigh(cov)
+    root = vecs * np.sqrt(np.clip(vals, 0.0, None))
+    spark = pts.sparkSession
+    r = F.col("id").cast("int")
+    z = [normal_quantile(uniform_hash(seed, F.lit(-2), r, F.lit(k))) for k in range(5)]
+    names = ["sw", "sx", "sy", "sxx", "sxy"]
+    sums = []
+    for a in range(5):
+        expr = F.lit(float(mean[a]))
+        for k in range(5):
+            expr = expr + F.lit(float(root[a, k])) * z[k]
+        sums.append(expr.alias(names[a]))
+    return spark.range(replicates).select(r.alias("r"), *sums)
+
+
 def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicates: int = 1000,
-                        seed: int = 0, level: float = 0.95) -> DataFrame:
+                        seed: int = 0, level: float = 0.95, method: str = "auto") -> DataFrame:
     """Least-squares line of ``y`` on ``x`` evaluated on ``grid`` evenly spaced
     points from min to max ``x``, with a percentile bootstrap band.
 
     Returns ``k``, ``x``, ``fitted`` (exact fit) and ``band_low`` /
     ``band_high``.  Each replicate refits the line from weighted co-moments
-    of centred values, so the fit is one grouped sum per replicate."""
+    of centred values.  ``method="exact"`` weights every row in every
+    replicate (one grouped sum per replicate, no shuffle of raw rows);
+    ``"normal"`` draws each replicate's co-moment sums from their normal
+    limit after one pass; ``"auto"`` takes ``"normal"`` only above
+    ``NORMAL_LIMIT_PAIRS`` (row, replicate) pairs, where the exact path's
+    cost grows with rows times replicates."""
     pts = df.select(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")) \
         .where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
     summary = pts.select(F.struct(
@@ -138,12 +185,16 @@ def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicat
         F.regr_sxx("__y", "__x").alias("sxx"), F.count(F.lit(1)).alias("n"))).scalar()
     mn, mx = summary.getField("mn"), summary.getField("mx")
     ax, ay = summary.getField("ax"), summary.getField("ay")
-    counted = pts.groupBy("__x", "__y").agg(F.count(F.lit(1)).alias("__c"))
-    weighted = replicate_weights(counted, ["__x", "__y"], "__c", replicates, seed)
-    dx, dy, w = F.col("__x") - ax, F.col("__y") - ay, F.col("w")
-    fits = weighted.groupBy("r").agg(
-        F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
-        F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
+    if method == "auto":
+        method = "normal" if pts.count() * replicates > NORMAL_LIMIT_PAIRS else "exact"
+    fits = _normal_limit_fits(pts, ax, ay, replicates, seed) if method == "normal" else None
+    if fits is None:
+        counted = pts.groupBy("__x", "__y").agg(F.count(F.lit(1)).alias("__c"))
+        weighted = replicate_weights(counted, ["__x", "__y"], "__c", replicates, seed)
+        dx, dy, w = F.col("__x") - ax, F.col("__y") - ay, F.col("w")
+        fits = weighted.groupBy("r").agg(
+            F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
+            F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
     den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
     fits = fits.where(den > 0).select(
