@@ -42,6 +42,12 @@ def bounded_broadcast(per_group: DataFrame, max_rows: int | None = None) -> Data
     return F.broadcast(kept) if rows <= limit else kept
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast when it has at most :func:`broadcast_limit`
+    rows, otherwise unchanged.  Counts the table, so pass one that was written."""
+    return F.broadcast(table) if table.count() <= broadcast_limit(table) else table
+
+
 def keys_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Null-safe equi-join on ``keys``, keeping one copy of each key."""
     if not keys:
