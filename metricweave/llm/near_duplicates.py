@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from metricweave.llm.components import connected_components
 from metricweave.llm.shingles import mixed, shingle_set
-from metricweave.operators.joins import broadcast_limit
+from metricweave.operators.joins import small_side
 from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
@@ -55,22 +55,22 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def signed_documents(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, content (a hash of the set; null if empty), signature."""
+    """doc_id, text_hash, n_shingles, content (a hash of the set; null if empty), signature."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, contents, signatures = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 contents.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None)
                 signatures.append(signature(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "n_shingles", "content", "signature"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()),
+                 pa.array(signatures, pa.binary())], names=["doc_id", "text_hash", "n_shingles", "content", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        signed, "doc_id long, n_shingles long, content long, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
+        signed, "doc_id long, text_hash long, n_shingles long, content long, signature binary")
 
 
 def _indexed(classes: DataFrame) -> DataFrame:
@@ -95,10 +95,8 @@ def _shingle_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
                 [pa.array([xxhash.xxh3_64_intdigest(x) - 2**63 for x in found], pa.int64()), pa.array(found, pa.binary())],
                 names=["content", "shingles"])
 
-    ids = classes.select(F.col("doc_id").alias("__id")).distinct()
-    if ids.count() <= broadcast_limit(ids):  # else both sides are shuffled
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, F.col("doc_id") == F.col("__id"), "left_semi").select("text")
+    ids = small_side(write_table(classes.select(F.col("doc_id").alias("__id")).distinct(), "involved_documents"))
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").select("text")
     return texts.mapInArrow(sets, "content long, shingles binary").groupBy("content").agg(F.any_value("shingles").alias("shingles"))
 
 
@@ -133,13 +131,14 @@ def _pair(x: Column, y: Column) -> list[Column]:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
+    """Per row of ``docs``: doc_id, text_hash (Spark's xxhash64), n_shingles, component_id
+    and kept.
 
     Documents are linked when the sets of their runs of ``words`` words have a
     similarity of ``percent`` or more; component_id is the smallest doc_id that links
-    reach, and ``kept`` marks it.  Texts without words link with nothing.  Rows with a
-    null doc_id take part, but lend no component their id.  Repeated rows get the
-    same result."""
+    reach, and ``kept`` marks its document.  Texts without words link with nothing.  Rows
+    with a null doc_id take part, but lend a component their id only if none has one.
+    Repeated rows get the same result."""
     signed = write_table(signed_documents(docs, words), "signed_documents")
     classes = write_table(signed.filter("content is not null").groupBy("content")
                           .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")), "shingle_classes")
@@ -167,15 +166,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         labels = connected_components(reduce(DataFrame.unionByName, [links, more]))
 
-    grouped = write_table(signed.drop("signature").join(labels.withColumnRenamed("node", "content"), "content", "left")
-                          .select("doc_id", "n_shingles", F.coalesce("component", "content").alias("component")), "grouped_documents")
+    grouped = write_table(
+        signed.drop("signature").join(labels.withColumnRenamed("node", "content"), "content", "left")
+        .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "content").alias("component")), "grouped_documents")
+    # Null ids come last, so a group takes its id from a document that has one.
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")
     first = write_table(grouped.filter("component is not null").groupBy("component")
-                        .agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "first_documents")
+                        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "first_documents")
     return grouped.join(first, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("smallest", "doc_id"), F.col("smallest").isNull()).alias("kept"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        (F.col("first").isNull() | F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+         & (F.col("first.text_hash") == F.col("text_hash"))).alias("kept"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on runs of four words."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+    found = near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
