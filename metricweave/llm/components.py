@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = write_table(ends.filter("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(),
                             "links")
     return labels
+
+
+def joining_links(nodes: list[int], pairs: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Of linked pairs (positions in ``nodes``) those that still join two groups.
+
+    They lead to the same components as all pairs."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = node = above.get(up, up)
+        return node
+
+    a, b = [], []
+    for i, j in pairs:
+        x, y = top(nodes[i]), top(nodes[j])
+        if x != y:
+            above[x] = y
+            a.append(nodes[i])
+            b.append(nodes[j])
+    return a, b

@@ -7,25 +7,23 @@
    difference.  A chunk's possible errors are enumerated: it is indexed six times,
    each time without one value.  So every pair under the threshold shares a bucket.
    Sets with a similarity of 0.8 miss it with a chance below 1 in 100,000.
-3. In each bucket a few classes lead; the others are compared with them on their full
-   sets, and confirmed links are joined to components.  Only where a bucket still
-   holds several components are the remaining pairs between them compared, so a
-   large group of copies is never expanded into all its pairs.
+3. Classes that buckets connect are a cluster of candidates.  A cluster is compared on
+   the full sets block by block: each task gets two blocks of bounded size and returns only
+   the links that still join groups, so no pair is lost and none is written out that
+   tells nothing new.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.llm.components import connected_components
+from metricweave.llm.components import connected_components, joining_links
 from metricweave.llm.shingles import mixed, shingle_set
 from metricweave.operators.joins import small_side
 from metricweave.sources.sinks import write_table
@@ -33,7 +31,9 @@ from metricweave.sources.tables import read_table
 
 CHUNKS, CHUNK_VALUES = 14, 6
 VALUES = CHUNKS * CHUNK_VALUES
-LEADERS = 4
+# Candidates are compared in blocks of about so many sets and shingles.
+BLOCK_SETS, BLOCK_SHINGLES = 100, 100_000
+SLAB = 8_192  # shingles counted at once
 _MULTIPLIERS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -100,34 +100,44 @@ def _shingle_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sets, "content long, shingles binary").groupBy("content").agg(F.any_value("shingles").alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) with 100 * common >= percent * union on full sets."""
-
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                out.append(False)
-                continue
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype="bool")
-
-    first = sets.select(F.col("content").alias("a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("content").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(first, "a").join(second, "b").filter(alike("set_a", "set_b")).select("a", "b")
-
-
-def _leaders(members: DataFrame) -> DataFrame:
-    """Per bucket the classes that come first in a few random orders, the same in all buckets."""
-    orders = [F.struct(F.xxhash64("content", F.lit(i)), "content") for i in range(LEADERS)]
-    return members.groupBy("key").agg(F.array(*[F.min(o)["content"] for o in orders]).alias("leaders"))
-
-
-def _pair(x: Column, y: Column) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each two sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    place = np.cumsum(shared) - 1
+    use = shared[column]
+    owner, column = owner[use], place[column[use]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(shared.sum()), SLAB):
+        begin, end = np.searchsorted(column, [first, first + SLAB])
+        held = np.zeros((len(sets), SLAB), dtype=np.float32)
+        held[owner[begin:end], column[begin:end] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def _confirmed_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of a cluster with 100 * common >= percent * union.
+
+    Of all links only those that join two groups are returned, task by task."""
+    sizes = write_table(clusters.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "cluster_sizes")
+    dealt = (clusters.select("component", "content").join(sizes, "component")
+             .withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")).join(sets, "content"))
+    facing = dealt.select("component", "content", "shingles", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+
+    def compared(group: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"]]
+        common, lengths = _common_shingles(found), np.array([len(x) for x in found])
+        alike = 100 * common >= percent * (lengths[:, None] + lengths - common)
+        a, b = joining_links(group["content"].to_pylist(), zip(*(x.tolist() for x in np.nonzero(np.triu(alike, 1)))))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (facing.select("component", "content", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .groupBy("component", "low", "high").applyInArrow(compared, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,31 +150,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with a null doc_id take part, but lend a component their id only if none has one.
     Repeated rows get the same result."""
     signed = write_table(signed_documents(docs, words), "signed_documents")
-    classes = write_table(signed.filter("content is not null").groupBy("content")
-                          .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")), "shingle_classes")
-    shared = write_table(_indexed(classes).groupBy("key").count().filter("count > 1").select("key"), "shared_buckets")
-    members = write_table(_indexed(classes).join(shared, "key"), "bucket_members")
-
-    involved = members.select("content").distinct().join(classes.select("content", "doc_id"), "content")
-    sets = write_table(_shingle_sets(docs, involved, words), "shingle_sets")
-
-    leaders = write_table(_leaders(members), "bucket_leaders")
-    led = members.join(leaders, "key").select("content", F.explode("leaders").alias("leader")).filter("content <> leader")
-    tested = write_table(led.select(*_pair(F.col("content"), F.col("leader"))).distinct(), "tested_pairs")
-    links = write_table(_confirmed(tested, sets, percent), "links")
-    labels = connected_components(links)
-
-    placed = members.join(labels.withColumnRenamed("node", "content"), "content", "left").select(
-        "key", "content", F.coalesce("component", "content").alias("component"))
-    open_keys = write_table(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                            .filter("low < high").select("key"), "open_buckets")
-    rest = write_table(placed.join(open_keys, "key"), "open_members")
-    other = rest.select("key", F.col("content").alias("other"), F.col("component").alias("other_component"))
-    between = (rest.join(other, "key").filter("component < other_component")
-               .select(*_pair(F.col("content"), F.col("other"))).distinct().join(tested, ["a", "b"], "left_anti"))
-    more = write_table(_confirmed(between, sets, percent), "links")
-    if not more.isEmpty():
-        labels = connected_components(reduce(DataFrame.unionByName, [links, more]))
+    classes = write_table(
+        signed.filter("content is not null").groupBy("content")
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature")),
+        "shingle_classes")
+    shared = write_table(_indexed(classes).groupBy("key").agg(F.min("content").alias("first"), F.count(F.lit(1)).alias("n"))
+                         .filter("n > 1").drop("n"), "shared_buckets")
+    candidates = connected_components(_indexed(classes).join(shared, "key").select(F.col("content").alias("a"), F.col("first").alias("b")))
+    clusters = write_table(classes.drop("signature").join(candidates.withColumnRenamed("node", "content"), "content"), "clusters")
+    sets = write_table(_shingle_sets(docs, clusters, words), "shingle_sets")
+    labels = connected_components(_confirmed_links(clusters, sets, percent))
 
     grouped = write_table(
         signed.drop("signature").join(labels.withColumnRenamed("node", "content"), "content", "left")

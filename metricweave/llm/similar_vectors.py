@@ -22,14 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.llm.components import connected_components
+from metricweave.llm.components import connected_components, joining_links
 from metricweave.llm.numbering import number_in_groups
 from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
 SIGNS = 62
 WINDOW = 64
-BLOCK = 1_000
+BLOCK = 200
 _ROWS = "pass int, sorted long, node long, unit binary"
 
 
@@ -95,25 +95,6 @@ def _near_pairs(passes: np.ndarray, units: list[bytes], window: int, cosine: flo
                 yield begin + at + a, begin + at + b
 
 
-def _joined(nodes: list[int], pairs: Iterator[tuple[int, int]]) -> tuple[list[int], list[int]]:
-    """Of linked pairs, those that still join two groups: as good as all for components."""
-    above: dict[int, int] = {}
-
-    def top(node: int) -> int:
-        while (up := above.get(node, node)) != node:
-            above[node] = node = above.get(up, up)
-        return node
-
-    a, b = [], []
-    for i, j in pairs:
-        x, y = top(nodes[i]), top(nodes[j])
-        if x != y:
-            above[x] = y
-            a.append(nodes[i])
-            b.append(nodes[j])
-    return a, b
-
-
 def _window_links(projected: DataFrame, window: int, cosine: float) -> DataFrame:
     """Links between neighbours in the sorted order: a, b."""
     kinds = "a long, b long, border int, place int, pass int, unit binary"
@@ -127,7 +108,7 @@ def _window_links(projected: DataFrame, window: int, cosine: float) -> DataFrame
                 continue
             rows = pa.Table.from_batches([batch] if tail is None else [*tail.to_batches(), batch]).combine_chunks()
             nodes = rows["node"].to_pylist()
-            a, b = _joined(nodes, _near_pairs(rows["pass"].to_numpy(), rows["unit"].to_pylist(), window, cosine))
+            a, b = joining_links(nodes, _near_pairs(rows["pass"].to_numpy(), rows["unit"].to_pylist(), window, cosine))
             yield _link_rows(a, b)
             if tail is None:
                 yield _border_rows(rows.slice(0, window), part - 1, window)
@@ -140,7 +121,7 @@ def _window_links(projected: DataFrame, window: int, cosine: float) -> DataFrame
 
     def across(group: pa.Table) -> pa.Table:
         rows = group.sort_by("place")
-        a, b = _joined(rows["a"].to_pylist(), _near_pairs(rows["pass"].to_numpy(), rows["unit"].to_pylist(), window, cosine))
+        a, b = joining_links(rows["a"].to_pylist(), _near_pairs(rows["pass"].to_numpy(), rows["unit"].to_pylist(), window, cosine))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     borders = found.filter("border is not null").groupBy("border").applyInArrow(across, "a long, b long")
