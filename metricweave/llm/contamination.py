@@ -34,7 +34,7 @@ STEP = 32  # words from one passage to the next
 PASSAGE = 2 * STEP
 RANK, OVERSAMPLED = 48, 16
 COMMON_SHARE = 0.1  # words in more than this share of the documents weigh nothing
-LEAST_COSINE = 0.35
+LEAST_COSINE = 0.5
 WHOLE, MOST = 0.8, 0.6  # shares of an item's words in order: enough alone, enough with the answer
 ITEMS_AT_ONCE = 512
 _FOLD = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
@@ -60,6 +60,8 @@ def common_length(item: list[bytes], text: list[bytes]) -> int:
 
 def _holds(item: list[bytes], answer: list[bytes], text: list[bytes]) -> float | None:
     """The share of the item's words that ``text`` has in order, if it counts."""
+    if sum(map(set(text).__contains__, item)) < MOST * len(item):
+        return None
     share = common_length(item, text) / len(item)
     told = share >= MOST and any(text[i:i + len(answer)] == answer for i in range(len(text) - len(answer) + 1))
     return share if share >= WHOLE or told else None
