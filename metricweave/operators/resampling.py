@@ -8,7 +8,7 @@ on partitioning, task retries or executor loss.
 
 Identical observations are first counted, and ``c`` identical rows get one
 Poisson(``c``) weight (a sum of ``c`` independent Poisson(1) weights):
-drawn exactly as a sum for small ``c`` and from the normal approximation
+drawn as a sum for small ``c`` and by inverting its distribution function
 for large ``c``.  A 0/1 metric over millions of rows therefore costs a few
 rows per replicate, not millions.
 
@@ -22,15 +22,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricweave.functions.stats import normal_quantile
+from metricweave.functions.stats import normal_quantile, regularized_gamma_q
 
-# Above this count, a Poisson(c) weight is drawn from its normal
-# approximation instead of as a sum of c Poisson(1) draws.
-EXACT_SUM_LIMIT = 32
+# Above this count, a Poisson(c) weight is drawn by inverting its distribution
+# function instead of as a sum of c Poisson(1) draws.  Both are exact.
+SUMMED_DRAWS = 32
 
 
 def _poisson1_cdf(k_max: int = 12) -> list[float]:
@@ -58,6 +57,17 @@ def poisson1(u: Column) -> Column:
     return expr.otherwise(F.lit(len(cdf)))
 
 
+def poisson_quantile(u: Column, mean: Column) -> Column:
+    """Inverse CDF of Poisson(``mean``) at ``u``, for means above about 30.
+
+    The Cornish-Fisher expansion is within one of the answer there; the
+    distribution function at the whole numbers around it decides."""
+    z = normal_quantile(u)
+    low = F.greatest(F.floor(mean + F.sqrt(mean) * z + (z * z - 1) / 6) - 3, F.lit(0))
+    below = [F.when(regularized_gamma_q(low + i + 1, mean) < u, 1).otherwise(0) for i in range(7)]
+    return low + sum(below[1:], below[0])
+
+
 def _replicated(counted: DataFrame, replicates: int) -> DataFrame:
     return counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("r"))
 
@@ -69,7 +79,7 @@ def replicate_weights(counted: DataFrame, key_cols: Sequence[str], count_col: st
 
     A row counted ``c`` times gets the sum of ``c`` Poisson(1) draws, draw
     ``j`` from the uniform hash of ``(seed, keys, r, j)``; above
-    ``EXACT_SUM_LIMIT`` it gets the normal approximation from one hash with
+    ``SUMMED_DRAWS`` it gets the Poisson(``c``) quantile of one hash with
     ``j = -1``.  Single rows, the usual case, take a branch of plain
     generated code; only repeated rows need a per-row array of draws.
 
@@ -88,13 +98,12 @@ def replicate_weights(counted: DataFrame, key_cols: Sequence[str], count_col: st
               .select("*", hashed(F.lit(1)).alias("__u"))
               .select(*cols, poisson1(F.col("__u")).cast("long").alias("w")))
     uniforms = F.transform(F.sequence(F.lit(1), c.cast("int")), hashed)
-    few = (_replicated(counted.where((c > 1) & (c <= EXACT_SUM_LIMIT)), replicates)
+    few = (_replicated(counted.where((c > 1) & (c <= SUMMED_DRAWS)), replicates)
            .select(*cols, F.aggregate(uniforms, F.lit(0).cast("long"),
                                       lambda acc, u: acc + poisson1(u).cast("long")).alias("w")))
-    z = normal_quantile(hashed(F.lit(-1)))
-    many = (_replicated(counted.where(c > EXACT_SUM_LIMIT), replicates)
-            .select(*cols, F.greatest(F.round(c + F.sqrt(c.cast("double")) * z), F.lit(0.0))
-                    .cast("long").alias("w")))
+    many = (_replicated(counted.where(c > SUMMED_DRAWS), replicates)
+            .select("*", hashed(F.lit(-1)).alias("__u"))
+            .select(*cols, poisson_quantile(F.col("__u"), c.cast("double")).cast("long").alias("w")))
     return single.unionByName(few).unionByName(many)
 
 
@@ -109,7 +118,7 @@ def bootstrap_mean(df: DataFrame, value: str, by: Sequence[str] = (), replicates
     counted = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
     weighted = replicate_weights(counted, by + ["__v"], "__c", replicates, seed)
     per_rep = weighted.groupBy(*by, "r").agg(
-        (F.sum(F.col("w") * F.col("__v")) / F.sum("w")).alias("__m"))
+        F.try_divide(F.sum(F.col("w") * F.col("__v")), F.sum("w")).alias("__m"))
     tail = (1.0 - level) / 2
     ci = per_rep.where(F.col("__m").isNotNull()).groupBy(*by).agg(
         F.percentile("__m", [tail, 1.0 - tail]).alias("__ci"))
@@ -122,60 +131,16 @@ def bootstrap_mean(df: DataFrame, value: str, by: Sequence[str] = (), replicates
                       F.col("__ci")[1].alias("ci_high"))
 
 
-# Above this many (row, replicate) pairs, ``bootstrap_line_band`` draws the
-# replicates' co-moment sums from their normal limit instead of weighting
-# every row in every replicate.
-NORMAL_LIMIT_PAIRS = 20_000_000_000
-
-
-def _normal_limit_fits(pts: DataFrame, ax: Column, ay: Column, replicates: int,
-                       seed: int) -> DataFrame | None:
-    """Replicate co-moment sums drawn from their exact mean and covariance.
-
-    Under Poisson(1) weights the sums ``S = sum_i w_i f_i`` of the features
-    ``f = (1, dx, dy, dx^2, dx*dy)`` have mean ``sum_i f_i`` and covariance
-    ``sum_i f_i f_i^T`` exactly, and are normal in the limit of many rows;
-    one pass computes those 15 sums, and each replicate is one Gaussian draw
-    from hashed normal deviates.  ``None`` when there are no rows."""
-    dx, dy = F.col("__x") - ax, F.col("__y") - ay
-    feats = [F.lit(1.0), dx, dy, dx * dx, dx * dy]
-    aggs = [F.sum(feats[a] * feats[b]).alias(f"m{a}{b}") for a in range(5) for b in range(a, 5)]
-    row = pts.agg(*aggs).first()
-    if row is None or row["m00"] is None:
-        return None
-    cov = np.zeros((5, 5))
-    for a in range(5):
-        for b in range(a, 5):
-            cov[a, b] = cov[b, a] = row[f"m{a}{b}"]
-    mean = cov[0].copy()
-    vals, vecs = np.linalg.eigh(cov)
-    root = vecs * np.sqrt(np.clip(vals, 0.0, None))
-    spark = pts.sparkSession
-    r = F.col("id").cast("int")
-    z = [normal_quantile(uniform_hash(seed, F.lit(-2), r, F.lit(k))) for k in range(5)]
-    names = ["sw", "sx", "sy", "sxx", "sxy"]
-    sums = []
-    for a in range(5):
-        expr = F.lit(float(mean[a]))
-        for k in range(5):
-            expr = expr + F.lit(float(root[a, k])) * z[k]
-        sums.append(expr.alias(names[a]))
-    return spark.range(replicates).select(r.alias("r"), *sums)
-
-
 def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicates: int = 1000,
-                        seed: int = 0, level: float = 0.95, method: str = "auto") -> DataFrame:
+                        seed: int = 0, level: float = 0.95) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` evaluated on ``grid`` evenly spaced
     points from min to max ``x``, with a percentile bootstrap band.
 
     Returns ``k``, ``x``, ``fitted`` (exact fit) and ``band_low`` /
     ``band_high``.  Each replicate refits the line from weighted co-moments
-    of centred values.  ``method="exact"`` weights every row in every
-    replicate (one grouped sum per replicate, no shuffle of raw rows);
-    ``"normal"`` draws each replicate's co-moment sums from their normal
-    limit after one pass; ``"auto"`` takes ``"normal"`` only above
-    ``NORMAL_LIMIT_PAIRS`` (row, replicate) pairs, where the exact path's
-    cost grows with rows times replicates."""
+    of centred values; that is one grouped sum per replicate, without a
+    shuffle of raw rows.  All grid points are returned; the line and its band
+    are null where ``x`` does not vary."""
     pts = df.select(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")) \
         .where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
     summary = pts.select(F.struct(
@@ -185,18 +150,14 @@ def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicat
         F.regr_sxx("__y", "__x").alias("sxx"), F.count(F.lit(1)).alias("n"))).scalar()
     mn, mx = summary.getField("mn"), summary.getField("mx")
     ax, ay = summary.getField("ax"), summary.getField("ay")
-    if method == "auto":
-        method = "normal" if pts.count() * replicates > NORMAL_LIMIT_PAIRS else "exact"
-    fits = _normal_limit_fits(pts, ax, ay, replicates, seed) if method == "normal" else None
-    if fits is None:
-        counted = pts.groupBy("__x", "__y").agg(F.count(F.lit(1)).alias("__c"))
-        weighted = replicate_weights(counted, ["__x", "__y"], "__c", replicates, seed)
-        dx, dy, w = F.col("__x") - ax, F.col("__y") - ay, F.col("w")
-        fits = weighted.groupBy("r").agg(
-            F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
-            F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
+    counted = pts.groupBy("__x", "__y").agg(F.count(F.lit(1)).alias("__c"))
+    weighted = replicate_weights(counted, ["__x", "__y"], "__c", replicates, seed)
+    dx, dy, w = F.col("__x") - ax, F.col("__y") - ay, F.col("w")
+    fits = weighted.groupBy("r").agg(
+        F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
+        F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
     den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
+    slope = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), den)
     fits = fits.where(den > 0).select(
         "r", slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a"))
     step = (mx - mn) / (grid - 1)
@@ -206,7 +167,8 @@ def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicat
     tail = (1.0 - level) / 2
     band = curves.groupBy("k").agg(F.percentile("__f", [tail, 1.0 - tail]).alias("__b"))
     ok = (summary.getField("n") >= 2) & (summary.getField("sxx") > 0)
-    return band.select(
+    points = df.sparkSession.range(grid).select(F.col("id").cast("int").alias("k"))
+    return points.join(band, "k", "left").select(
         F.col("k").cast("int").alias("k"), xk.alias("x"),
         F.when(ok, summary.getField("icpt") + summary.getField("slope") * xk).alias("fitted"),
         F.col("__b")[0].alias("band_low"), F.col("__b")[1].alias("band_high"))

@@ -33,8 +33,6 @@ from metricweave.sources.tables import read_table
 
 ARMS = ("a", "b")
 FISHER_TIE_SLACK = 1e-7
-# Total probability left out of the enumerated support of Fisher's test.
-FISHER_TAIL_MASS = 1e-300
 
 
 def exposures(ab: DataFrame, arms: Sequence[str] = ARMS, by: Sequence[str] = ()) -> DataFrame:
@@ -212,27 +210,43 @@ def chi_square_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                              chi2_upper_tail(F.col("statistic"), F.col("dof"))).alias("p_value"), "n")
 
 
-def _log_choose(n: Column, k: Column) -> Column:
-    return log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
+def _stirling_error(x: Column) -> Column:
+    """log(x!) less Stirling's formula, for x > 0."""
+    exact = log_gamma(x + 1) - (x + 0.5) * F.log(x) + x - 0.5 * math.log(2 * math.pi)
+    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / (x * x)) / (x * x)) / (x * x)) / x
+    return F.when(x > 15, series).otherwise(exact)
 
 
-def _support_reach(m: float) -> float:
-    """Half-width of the enumerated support around the mean (see below)."""
-    return math.sqrt(m * math.log(2 / FISHER_TAIL_MASS) / 2)
+def _deviance(x: Column, mean: Column) -> Column:
+    """x * log(x / mean) + mean - x, without cancellation where x is near the mean."""
+    d = (x - mean) / mean
+    series = sum(((-1) ** j * F.pow(d, F.lit(float(j))) / (j * (j - 1)) for j in range(3, 16)), d * d / 2)
+    return mean * F.when(F.abs(d) < 0.1, series).otherwise((1 + d) * F.log1p(d) - d)
+
+
+def _log_binomial(k: Column, n: Column, hits: Column, total: Column) -> Column:
+    """Log-probability of ``k`` hits in ``n`` draws that each hit with hits / total."""
+    p, misses = hits / total, total - hits
+    inner = (_stirling_error(n) - _stirling_error(k) - _stirling_error(n - k) - _deviance(k, n * p)
+             - _deviance(n - k, n * misses / total) + 0.5 * F.log(n / (2 * math.pi * k * (n - k))))
+    return F.when(k == 0, n * F.log1p(-p)).when(k == n, n * F.log(p)).otherwise(inner)
+
+
+def _log_hypergeometric(k: Column, row: Column, hits: Column, total: Column) -> Column:
+    """Log-probability that ``row`` of ``total`` items, ``hits`` of them marked, hold ``k`` marked.
+
+    A ratio of binomial probabilities in saddle-point form: its terms stay small, so
+    it keeps its digits also for tables of billions of rows."""
+    return (_log_binomial(k, row, hits, total) + _log_binomial(hits - k, total - row, hits, total)
+            - _log_binomial(hits, total, hits, total))
 
 
 def fisher_exact_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fisher's exact test (two-sided) and the sample odds ratio b over a.
 
-    With margins fixed, the table is determined by its a1 cell; each
-    candidate a1's hypergeometric log-probability comes from log-gamma, and
-    the p-value sums the candidates no more likely than the observed table.
-
-    Only candidates within ``sqrt(m * ln(2 / FISHER_TAIL_MASS) / 2)`` of the
-    mean are enumerated (``m`` the smallest margin), plus the observed cell:
-    by Hoeffding's bound for sampling without replacement the candidates
-    outside carry less than ``FISHER_TAIL_MASS`` in total, so the work grows
-    with the square root of the sample, not with the sample."""
+    With margins fixed, the table is determined by its a1 cell.  All possible
+    tables are enumerated in Spark, and the p-value sums the probabilities of
+    those no more likely than the observed one."""
     if by:
         return _fisher_by_group(ab, list(by))
     spark = ab.sparkSession
@@ -245,17 +259,12 @@ def fisher_exact_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     row_a, col_1, n = a0 + a1, a1 + b1, a0 + a1 + b0 + b1
     degenerate = min(row_a, n - row_a, col_1, n - col_1) == 0
     lo, hi = max(0, row_a + col_1 - n), min(row_a, col_1)
-    reach = math.ceil(_support_reach(min(row_a, col_1, n - row_a, n - col_1)))
-    centre = row_a * col_1 / n if n else 0.0
-    lo = max(lo, min(a1, math.floor(centre - reach)))
-    hi = min(hi, max(a1, math.ceil(centre + reach)))
     header = cells.select(*[F.col(c).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")],
                           F.lit(odds).cast("double").alias("odds_ratio"))
     if degenerate:
         return header.select("*", F.lit(1.0).alias("p_value"))
     k = F.col("id").cast("double")
-    logp = (_log_choose(F.lit(float(row_a)), k) + _log_choose(F.lit(float(n - row_a)), F.lit(float(col_1)) - k)
-            - _log_choose(F.lit(float(n)), F.lit(float(col_1))))
+    logp = _log_hypergeometric(k, *[F.lit(float(m)) for m in (row_a, col_1, n)])
     support = spark.range(lo, hi + 1).select(F.col("id"), logp.alias("lp"))
     observed = support.where(F.col("id") == a1).select("lp").scalar()
     p = (support.where(F.col("lp") <= observed + F.log1p(F.lit(FISHER_TIE_SLACK)))
@@ -269,7 +278,7 @@ FISHER_CHUNK = 100_000
 
 def _fisher_by_group(ab: DataFrame, by: list[str]) -> DataFrame:
     """Fisher's test per group, with no driver-side step: each group's
-    windowed support is cut into chunks, the chunks are spread over tasks,
+    possible tables are cut into chunks, the chunks are spread over tasks,
     and the candidates are summed per group."""
     cells = _cells(ab, by).select(
         *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")])
@@ -277,19 +286,15 @@ def _fisher_by_group(ab: DataFrame, by: list[str]) -> DataFrame:
     row_a, col_1 = a0 + a1, a1 + b1
     n = row_a + b0 + b1
     margins = F.least(row_a, col_1, n - row_a, n - col_1)
-    reach = F.ceil(F.sqrt(margins.cast("double") * (math.log(2 / FISHER_TAIL_MASS) / 2)))
-    centre = F.when(n > 0, row_a * col_1 / n).otherwise(F.lit(0.0))
-    lo = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n,
-                    F.least(a1, F.floor(centre - reach).cast("bigint")))
-    hi = F.least(row_a, col_1, F.greatest(a1, F.ceil(centre + reach).cast("bigint")))
+    lo = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n)
+    hi = F.least(row_a, col_1)
     denom = a1 * b0
     odds = (F.when(margins == 0, F.lit(None).cast("double"))
             .when(denom == 0, F.when(a0 * b1 > 0, F.lit(float("inf"))))
             .otherwise((a0 * b1).cast("double") / denom))
 
     def logp(k: Column) -> Column:
-        ra, c1, nn = row_a.cast("double"), col_1.cast("double"), n.cast("double")
-        return _log_choose(ra, k) + _log_choose(nn - ra, c1 - k) - _log_choose(nn, c1)
+        return _log_hypergeometric(k, row_a.cast("double"), col_1.cast("double"), n.cast("double"))
 
     header = cells.select("*", odds.alias("odds_ratio"), (margins == 0).alias("__degenerate"),
                           lo.alias("__lo"), hi.alias("__hi"),

@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import assert_same, data_dir, duck
 
+from metricweave.operators import resampling
 from metricweave.plans import experiments
 from metricweave.plans import experiments_sql as q
 
@@ -256,3 +258,18 @@ def test_significance_by_week_covers_each_week(spark):
     mine = {r.test: r for r in got if r.exposure_week == week}
     for r in alone:
         assert mine[r.test].p_value == pytest.approx(r.p_value, rel=1e-9, abs=1e-15)
+
+
+def test_hypergeometric_probabilities_sum_to_one(spark):
+    for row, hits, total, step in ((7, 5, 20, 1), (10**6, 10**5, 3 * 10**6, 1), (4 * 10**11, 10**11, 10**12, 1_000)):
+        mean = row * hits // total
+        reach = min(mean, int(12 * (mean + 1) ** 0.5))
+        terms = spark.range(mean - reach, min(row, hits, mean + reach) + 1, step).select(
+            F.exp(experiments._log_hypergeometric(F.col("id").cast("double"), *[F.lit(float(m)) for m in (row, hits, total)])).alias("p"))
+        assert abs(step * terms.agg(F.sum("p")).first()[0] - 1) < 1e-9
+
+
+def test_bootstrap_of_small_arms(spark):
+    for values in ([1.0], [0.0, 1.0, 1.0]):
+        row = resampling.bootstrap_mean(spark.createDataFrame([(v,) for v in values], "v double"), "v").first()
+        assert row["n"] == len(values) and 0 <= row["ci_low"] <= row["mean"] <= row["ci_high"] <= 1

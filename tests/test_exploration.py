@@ -5,6 +5,7 @@ import math
 import pytest
 from helpers import assert_same, data_dir, duck
 
+from metricweave.operators import resampling
 from metricweave.plans import exploration
 from metricweave.plans import exploration_sql as q
 
@@ -71,22 +72,8 @@ def test_regression_band_brackets_brute_force_bootstrap(spark):
         assert abs(r["band_high"] - hi[k]) <= 0.1 * width
 
 
-# The normal limit needs many rows: at 3,000 rows a heavy-tailed export
-# still skews the replicate sums, at 30,000 it is within the allowance, and
-# the automatic switch only takes it from about 20 million rows.
-@pytest.mark.parametrize("folder", ["sf0.1"])
-def test_normal_limit_band_agrees_with_exact_bootstrap(spark, folder):
-    from metricweave.operators.resampling import bootstrap_line_band
-    from metricweave.sources.tables import read_table
-    rep = read_table(spark, data_dir(folder), "fb_ads_report")
-    exact = {r.k: r for r in bootstrap_line_band(rep, "total_spend", "total_value",
-                                                 method="exact").collect()}
-    normal = {r.k: r for r in bootstrap_line_band(rep, "total_spend", "total_value",
-                                                  method="normal").collect()}
-    assert set(exact) == set(normal) == set(range(100))
-    for k, e in exact.items():
-        g = normal[k]
-        width = e.band_high - e.band_low
-        assert g.x == e.x and g.fitted == e.fitted
-        assert abs(g.band_low - e.band_low) <= 0.1 * width, (k, g.band_low, e.band_low, width)
-        assert abs(g.band_high - e.band_high) <= 0.1 * width, (k, g.band_high, e.band_high, width)
+def test_band_has_all_grid_points_for_constant_spend(spark):
+    points = spark.createDataFrame([(5.0, 1.0), (5.0, 2.0)], "x double, y double")
+    rows = resampling.bootstrap_line_band(points, "x", "y", replicates=20).collect()
+    assert sorted(r["k"] for r in rows) == list(range(100))
+    assert all(r["x"] == 5.0 and r["fitted"] is None and r["band_low"] is None for r in rows)
