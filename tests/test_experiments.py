@@ -263,8 +263,8 @@ def test_significance_by_week_covers_each_week(spark):
 def test_hypergeometric_probabilities_sum_to_one(spark):
     for row, hits, total, step in ((7, 5, 20, 1), (10**6, 10**5, 3 * 10**6, 1), (4 * 10**11, 10**11, 10**12, 1_000)):
         mean = row * hits // total
-        reach = min(mean, int(12 * (mean + 1) ** 0.5))
-        terms = spark.range(mean - reach, min(row, hits, mean + reach) + 1, step).select(
+        reach = int(12 * (mean + 1) ** 0.5)
+        terms = spark.range(max(0, mean - reach), min(row, hits, mean + reach) + 1, step).select(
             F.exp(experiments._log_hypergeometric(F.col("id").cast("double"), *[F.lit(float(m)) for m in (row, hits, total)])).alias("p"))
         assert abs(step * terms.agg(F.sum("p")).first()[0] - 1) < 1e-9
 
