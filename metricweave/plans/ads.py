@@ -134,6 +134,17 @@ def daily_campaign_report(fb_daily: DataFrame, adsets: DataFrame, campaigns: Dat
     return rep.select("ad_date", "campaign_name", "utm_campaign", *REPORT_COLUMNS)
 
 
+def weekly_campaign_report(fb_daily: DataFrame, adsets: DataFrame, campaigns: DataFrame,
+                           google_daily: DataFrame) -> DataFrame:
+    """Weekly totals and KPIs per campaign name, over the rows of the daily report.
+
+    A week is named by its Monday."""
+    ads = unify_ads_matched(fb_daily, adsets, campaigns, google_daily).select(
+        F.date_trunc("week", "ad_date").cast("date").alias("ad_week"), "campaign_name", *MEASURES)
+    rep = kpi_totals(ads, ["ad_week", "campaign_name"])
+    return rep.select("ad_week", "campaign_name", *REPORT_COLUMNS)
+
+
 def monthly_campaign_report(fb_daily: DataFrame, google_daily: DataFrame) -> DataFrame:
     """Monthly totals and KPIs per raw UTM campaign, over all rows of both
     platforms (no lookups needed, so no joins)."""
@@ -315,6 +326,10 @@ def ads_unified_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_ads_all(*_tables(spark, data_dir))
 
 
+def weekly_campaign_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_campaign_report(*_tables(spark, data_dir))
+
+
 def monthly_campaign_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fb, _, _, google = _tables(spark, data_dir)
     return monthly_campaign_report(fb, google)

@@ -22,6 +22,7 @@ cross join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -347,6 +348,7 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame,
                                     ages: Sequence[int] | None = None) -> DataFrame:
     """``segment_metrics`` from ``with_neighbours`` rows (one per user and paying month)."""
     seg_users = _segment_values(users)
+    first, last = month_bounds(nb)  # of all payers, also those that the filters leave out
     if languages is not None or ages is not None:
         kept = seg_users
         if languages is not None:
@@ -366,7 +368,6 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame,
     prev = active.select("segment", "segment_value",
                          F.add_months("month", 1).alias("month"),
                          F.col("paid_users").alias("prev_paid_users"))
-    first, last = month_bounds(nb)
     grid = (active.select("segment", "segment_value").distinct()
             .select("segment", "segment_value",
                     F.explode(F.sequence(first, last, one_month())).alias("month")))
@@ -675,6 +676,13 @@ def segment_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_metrics(_payments(spark, data_dir), _users(spark, data_dir))
 
 
+def young_payer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment metrics of 2023 for payers aged 18 to 34 in the three main languages."""
+    return segment_metrics(_payments(spark, data_dir), _users(spark, data_dir),
+                           months=[date(2023, month, 1) for month in range(1, 13)],
+                           languages=["en", "uk", "de"], ages=range(18, 35))
+
+
 def user_lifetime_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_lifetime(_payments(spark, data_dir))
 

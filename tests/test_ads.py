@@ -37,3 +37,13 @@ def test_utm_extraction_rules(spark):
     df = spark.createDataFrame([(c[0],) for c in cases], "u string")
     got = df.select(utm_campaign_raw("u"), utm_campaign_clean("u")).collect()
     assert [(r[0], r[1]) for r in got] == [(c[1], c[2]) for c in cases]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_totals_are_those_of_the_days(spark, folder):
+    from pyspark.sql import functions as F
+    totals = ["total_spend", "total_impressions", "total_clicks", "total_value"]
+    week = F.date_sub("ad_date", F.weekday("ad_date")).alias("ad_week")
+    days = ads.daily_campaign_report_job(spark, data_dir(folder)).groupBy(week, "campaign_name").agg(*[F.sum(t).alias(t) for t in totals])
+    weeks = ads.weekly_campaign_report_job(spark, data_dir(folder)).select("ad_week", "campaign_name", *totals)
+    assert sorted(map(repr, weeks.collect())) == sorted(map(repr, days.collect()))

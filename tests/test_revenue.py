@@ -206,3 +206,11 @@ def test_funnel_steps_match_brute_force(spark, steps, hours, monkeypatch):
         got = revenue.conversion_funnel(events, hours, steps).orderBy("step_no").collect()
         assert [r.step for r in got] == list(steps)
         assert [r.users for r in got] == want, hot_bar
+
+
+def test_filtered_segments_keep_only_chosen_values(spark):
+    rows = revenue.young_payer_metrics_job(spark, data_dir("sf0.01")).collect()
+    assert {r["segment_value"] for r in rows if r["segment"] == "language"} == {"en", "uk", "de"}
+    assert all(18 <= int(r["segment_value"]) <= 34 for r in rows if r["segment"] == "age")
+    assert {r["month"].year for r in rows} == {2023}
+    assert any(r["churned_users"] for r in rows if r["month"].month == 1)
