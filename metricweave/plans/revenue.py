@@ -15,8 +15,9 @@ runs before the shuffle, so a hot account (one reseller can hold a large
 share of all payments) collapses to one row per month on each map task.
 Windows only ever run over those aggregated rows, partitioned by user, so
 a partition holds at most one row per month (or per month and game).
-Month spines come from ``sequence`` over scalar subqueries, never from a
-cross join.
+The calendar tables come from one more grouped sum: each user-month counts in
+its own month and, as "last month", in the one after.  Months without
+payments are filled in on that small monthly result, so payments are read once.
 """
 
 from __future__ import annotations
@@ -61,35 +62,68 @@ def paying_users(users: DataFrame) -> DataFrame:
     return users.dropDuplicates(["user_id"])
 
 
-def user_months(payments: DataFrame) -> DataFrame:
-    """Revenue per (user_id, month) over all games: the calendar view's grain."""
+def user_months(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue per user and month, the calendar view's grain: over all games, or for
+    each value of the payment columns ``by`` on its own."""
     return (kept_payments(payments)
-            .groupBy("user_id", "month")
+            .groupBy(*by, "user_id", "month")
             .agg(F.sum("amount").cast(MONEY).alias("revenue")))
 
 
-def with_neighbours(um: DataFrame) -> DataFrame:
+def with_neighbours(um: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds the user's previous and next paying month, previous revenue and
     first paying month.  Partitions hold one row per month of one user."""
-    w = Window.partitionBy("user_id").orderBy("month")
+    w = Window.partitionBy(*by, "user_id").orderBy("month")
     return um.select(
         "*",
         F.lag("month").over(w).alias("prev_month"),
         F.lag("revenue").over(w).alias("prev_revenue"),
         F.lead("month").over(w).alias("next_month"),
-        F.min("month").over(Window.partitionBy("user_id")).alias("first_month"),
+        F.min("month").over(Window.partitionBy(*by, "user_id")).alias("first_month"),
     )
 
 
-def churn_events(nb: DataFrame) -> DataFrame:
-    """A user churns in the month after a paying month not followed by
-    payment in the very next month; the lost revenue is that month's."""
-    return nb.where(F.col("next_month").isNull()
-                    | (F.col("next_month") > F.add_months("month", 1))).select(
-        "user_id",
-        F.add_months("month", 1).alias("month"),
-        F.col("revenue").alias("churned_revenue"),
-    )
+def monthly_moves(nb: DataFrame, by: Sequence[str] = (), months: tuple[Column, Column] | None = None) -> DataFrame:
+    """Money and users of every month, split by how they compare with the month before.
+
+    ``nb`` holds ``with_neighbours`` rows.  Each counts in its own month and, as last
+    month's payment, in the month after, where the user has churned unless they paid
+    again.  Every group of ``by`` has a row for every month from the first to the last
+    payment of any group, or within ``months`` when given."""
+    both = nb.withColumn("__later", F.explode(F.array(F.lit(False), F.lit(True))))
+    now, later = ~F.col("__later"), F.col("__later")
+    rev, prev = F.col("revenue"), F.col("prev_revenue")
+    new = now & F.col("prev_month").isNull()
+    retained = now & F.coalesce(F.col("prev_month") == F.add_months("month", -1), F.lit(False))
+    reactivated = now & F.col("prev_month").isNotNull() & ~retained
+    churned = later & (F.col("next_month").isNull() | (F.col("next_month") > F.add_months("month", 1)))
+    money = {
+        "mrr": (now, rev), "prev_mrr": (later, rev), "new_mrr": (new, rev), "reactivated_mrr": (reactivated, rev),
+        "expansion_mrr": (retained, F.greatest(rev - prev, zero_money())),
+        "contraction_mrr": (retained, F.greatest(prev - rev, zero_money())), "churned_mrr": (churned, rev),
+    }
+    users = {"paid_users": now, "prev_paid_users": later, "new_users": new, "reactivated_users": reactivated,
+             "retained_users": retained, "churned_users": churned}
+    moves = both.groupBy(*by, F.when(later, F.add_months("month", 1)).otherwise(F.col("month")).alias("month")).agg(
+        *[F.sum(F.when(kind, amount)).alias(name) for name, (kind, amount) in money.items()],
+        *[F.count_if(kind).alias(name) for name, kind in users.items()])
+
+    # From here on there is one row per group and month.
+    everything = Window.partitionBy()
+    in_order = Window.partitionBy(*by).orderBy("month")
+    first, last = months or (F.min("month").over(everything),
+                             F.max(F.when(F.col("paid_users") > 0, F.col("month"))).over(everything))
+    spans = moves.select(
+        "*", last.alias("__last"),
+        F.when(F.lag("month").over(in_order).isNull(), first).otherwise(F.col("month")).alias("__from"),
+        F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last).alias("__to"))
+    filled = spans.where(F.col("month") <= F.col("__last")).withColumn(
+        "__month", F.explode(F.sequence("__from", F.least("__to", "__last"), one_month())))
+    here = F.col("__month") == F.col("month")
+    return filled.select(
+        *by, F.col("__month").alias("month"),
+        *[F.coalesce(F.when(here, F.col(name)), zero_money()).cast(MONEY).alias(name) for name in money],
+        *[F.when(here, F.col(name)).otherwise(F.lit(0).cast("bigint")).alias(name) for name in users])
 
 
 def month_bounds(df: DataFrame, column: str = "month") -> tuple[Column, Column]:
@@ -98,20 +132,6 @@ def month_bounds(df: DataFrame, column: str = "month") -> tuple[Column, Column]:
     return span.getField("lo"), span.getField("hi")
 
 
-def month_spine(um: DataFrame, column: str = "month") -> DataFrame:
-    """Every calendar month from the first to the last month in ``um``."""
-    spark = um.sparkSession
-    first, last = month_bounds(um, column)
-    return spark.range(1).select(F.explode(F.sequence(first, last, one_month())).alias("month"))
-
-
-def _shift_one_month(df: DataFrame, **renames: str) -> DataFrame:
-    """Moves a monthly table one month forward, so a join on month pairs each
-    month with the one before it."""
-    return df.select(F.add_months("month", 1).alias("month"),
-                     *[F.col(src).alias(dst) for src, dst in renames.items()])
-
-
 def _arppu(mrr: Column, users: Column) -> Column:
     return F.when(users > 0, round_div_2dp(cents(mrr), users * 100))
 
@@ -196,112 +216,61 @@ def revenue_ledger(payments: DataFrame, users: DataFrame) -> DataFrame:
 # calendar view
 
 
-def _monthly_totals(nb: DataFrame) -> DataFrame:
-    is_new = F.col("month") == F.col("first_month")
-    return nb.groupBy("month").agg(
-        F.sum("revenue").alias("mrr"),
-        F.count(F.lit(1)).alias("paid_users"),
-        F.count_if(is_new).alias("new_paid_users"),
-        F.sum(F.when(is_new, F.col("revenue"))).alias("new_mrr"),
-    )
-
-
-def monthly_revenue_summary(payments: DataFrame) -> DataFrame:
+def monthly_revenue_summary(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Calendar-month MRR, paying users, ARPPU, new payers and their MRR,
-    with months without payments included."""
-    return monthly_revenue_summary_from_neighbours(with_neighbours(user_months(payments)))
+    with months without payments included.  ``by`` names payment columns
+    (``game_name``) whose values are each judged by their own payments."""
+    return monthly_revenue_summary_from_neighbours(with_neighbours(user_months(payments, by), by), by)
 
 
-def monthly_revenue_summary_from_neighbours(nb: DataFrame) -> DataFrame:
+def monthly_revenue_summary_from_neighbours(nb: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``monthly_revenue_summary`` from ``with_neighbours`` rows (one per user and paying month)."""
-    totals = _monthly_totals(nb)
-    spine = month_spine(totals)
-    mrr = F.coalesce(F.col("mrr"), zero_money())
-    users = F.coalesce(F.col("paid_users"), F.lit(0).cast("bigint"))
-    return spine.join(totals, "month", "left").select(
-        "month",
-        mrr.cast(MONEY).alias("mrr"),
-        users.alias("paid_users"),
-        _arppu(mrr, users).alias("arppu"),
-        F.coalesce(F.col("new_paid_users"), F.lit(0).cast("bigint")).alias("new_paid_users"),
-        F.coalesce(F.col("new_mrr"), zero_money()).cast(MONEY).alias("new_mrr"),
-    )
+    return monthly_moves(nb, by).select(
+        *by, "month", "mrr", "paid_users", _arppu(F.col("mrr"), F.col("paid_users")).alias("arppu"),
+        F.col("new_users").alias("new_paid_users"), "new_mrr")
+
 
+def _churn_rates() -> list[Column]:
+    return [_rate(F.col("churned_users"), F.col("prev_paid_users")).alias("churn_rate"),
+            money_ratio_2dp(F.col("churned_mrr"), F.col("prev_mrr"), 100).alias("revenue_churn_rate")]
 
-def monthly_churn(payments: DataFrame) -> DataFrame:
+
+def monthly_churn(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Users who paid last month and not this month, their lost revenue,
-    and both as rates over last month's totals."""
-    return monthly_churn_from_neighbours(with_neighbours(user_months(payments)))
+    and both as rates over last month's totals; ``by`` as in ``monthly_revenue_summary``."""
+    return monthly_churn_from_neighbours(with_neighbours(user_months(payments, by), by), by)
 
 
-def monthly_churn_from_neighbours(nb: DataFrame) -> DataFrame:
+def monthly_churn_from_neighbours(nb: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``monthly_churn`` from ``with_neighbours`` rows (one per user and paying month)."""
-    totals = nb.groupBy("month").agg(F.count(F.lit(1)).alias("paid_users"),
-                                     F.sum("revenue").alias("mrr"))
-    lost = churn_events(nb).groupBy("month").agg(
-        F.count(F.lit(1)).alias("churned_users"),
-        F.sum("churned_revenue").alias("churned_revenue"))
-    prev = _shift_one_month(totals, paid_users="prev_paid_users", mrr="prev_mrr")
-    spine = month_spine(totals)
-    prev_users = F.coalesce(F.col("prev_paid_users"), F.lit(0).cast("bigint"))
-    prev_mrr = F.coalesce(F.col("prev_mrr"), zero_money()).cast(MONEY)
-    churned = F.coalesce(F.col("churned_users"), F.lit(0).cast("bigint"))
-    churned_rev = F.coalesce(F.col("churned_revenue"), zero_money()).cast(MONEY)
-    return (spine.join(prev, "month", "left").join(lost, "month", "left").select(
-        "month",
-        prev_users.alias("prev_paid_users"),
-        prev_mrr.alias("prev_mrr"),
-        churned.alias("churned_users"),
-        churned_rev.alias("churned_revenue"),
-        _rate(churned, prev_users).alias("churn_rate"),
-        F.when(prev_mrr > 0, money_ratio_2dp(churned_rev, prev_mrr, 100)).alias("revenue_churn_rate"),
-    ))
+    return monthly_moves(nb, by).select(
+        *by, "month", "prev_paid_users", "prev_mrr", "churned_users",
+        F.col("churned_mrr").alias("churned_revenue"), *_churn_rates())
+
 
+BRIDGE_COLUMNS = ["mrr", "prev_mrr", "new_mrr", "reactivated_mrr", "expansion_mrr", "contraction_mrr",
+                  "churned_mrr", "new_users", "reactivated_users", "retained_users", "churned_users"]
 
-def mrr_bridge(payments: DataFrame) -> DataFrame:
+
+def mrr_bridge(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Splits each month's MRR change into new, reactivated, expansion,
-    contraction and churned parts.
+    contraction and churned parts; ``by`` as in ``monthly_revenue_summary``.
 
     mrr - prev_mrr = new + reactivated + expansion - contraction - churned.
     """
-    return mrr_bridge_from_neighbours(with_neighbours(user_months(payments)))
+    return mrr_bridge_from_neighbours(with_neighbours(user_months(payments, by), by), by)
 
 
-def mrr_bridge_from_neighbours(nb: DataFrame) -> DataFrame:
+def mrr_bridge_from_neighbours(nb: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``mrr_bridge`` from ``with_neighbours`` rows (one per user and paying month)."""
-    new = F.col("prev_month").isNull()
-    retained = F.col("prev_month") == F.add_months("month", -1)
-    reactivated = ~new & ~retained
-    rev = F.col("revenue")
-    prev = F.col("prev_revenue")
-    parts = nb.groupBy("month").agg(
-        F.sum(rev).alias("mrr"),
-        F.sum(F.when(new, rev)).alias("new_mrr"),
-        F.sum(F.when(reactivated, rev)).alias("reactivated_mrr"),
-        F.sum(F.when(retained, F.greatest(rev - prev, zero_money()))).alias("expansion_mrr"),
-        F.sum(F.when(retained, F.greatest(prev - rev, zero_money()))).alias("contraction_mrr"),
-        F.count_if(new).alias("new_users"),
-        F.count_if(reactivated).alias("reactivated_users"),
-        F.count_if(retained).alias("retained_users"),
-    )
-    lost = churn_events(nb).groupBy("month").agg(
-        F.sum("churned_revenue").alias("churned_mrr"),
-        F.count(F.lit(1)).alias("churned_users"))
-    prev_totals = _shift_one_month(parts, mrr="prev_mrr")
-    spine = month_spine(parts)
+    return monthly_moves(nb, by).select(*by, "month", *BRIDGE_COLUMNS)
 
-    def money(name: str) -> Column:
-        return F.coalesce(F.col(name), zero_money()).cast(MONEY).alias(name)
 
-    def count(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0).cast("bigint")).alias(name)
-
-    return (spine.join(parts, "month", "left").join(prev_totals, "month", "left")
-            .join(lost, "month", "left").select(
-                "month", money("mrr"), money("prev_mrr"), money("new_mrr"),
-                money("reactivated_mrr"), money("expansion_mrr"), money("contraction_mrr"),
-                money("churned_mrr"), count("new_users"), count("reactivated_users"),
-                count("retained_users"), count("churned_users")))
+def game_mrr_bridge(payments: DataFrame) -> DataFrame:
+    """The MRR bridge of each game with its churn rates: which games gain or lose payers."""
+    by = ["game_name"]
+    moves = monthly_moves(with_neighbours(user_months(payments, by), by), by)
+    return moves.select(*by, "month", *BRIDGE_COLUMNS, *_churn_rates())
 
 
 def _segment_values(users: DataFrame) -> DataFrame:
@@ -348,82 +317,46 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame,
                                     ages: Sequence[int] | None = None) -> DataFrame:
     """``segment_metrics`` from ``with_neighbours`` rows (one per user and paying month)."""
     seg_users = _segment_values(users)
-    first, last = month_bounds(nb)  # of all payers, also those that the filters leave out
+    bounds = None
     if languages is not None or ages is not None:
+        bounds = month_bounds(nb)  # of all payers, also those that the filters leave out
         kept = seg_users
         if languages is not None:
             kept = kept.where(F.col("language_value").isin([v.strip().lower() for v in languages]))
         if ages is not None:
             kept = kept.where(F.col("age_value").isin([str(int(a)) for a in ages]))
         nb = nb.join(kept.select("user_id"), "user_id", "left_semi")
-    rows = _attach_segments(nb, seg_users)
-    keys = ["segment", "segment_value", "month"]
-    is_new = F.col("month") == F.col("first_month")
-    active = rows.groupBy(*keys).agg(
-        F.sum("revenue").alias("mrr"),
-        F.count(F.lit(1)).alias("paid_users"),
-        F.count_if(is_new).alias("new_paid_users"))
-    lost = (_attach_segments(churn_events(nb), seg_users)
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("churned_users")))
-    prev = active.select("segment", "segment_value",
-                         F.add_months("month", 1).alias("month"),
-                         F.col("paid_users").alias("prev_paid_users"))
-    grid = (active.select("segment", "segment_value").distinct()
-            .select("segment", "segment_value",
-                    F.explode(F.sequence(first, last, one_month())).alias("month")))
-
-    def on(other: DataFrame):
-        return [grid[k].eqNullSafe(other[k]) for k in keys]
-
-    joined = (grid
-              .join(active, on(active), "left")
-              .select(*[grid[k] for k in keys], "mrr", "paid_users", "new_paid_users"))
-    joined = (joined.join(lost, [joined[k].eqNullSafe(lost[k]) for k in keys], "left")
-              .select(*[joined[k] for k in keys], "mrr", "paid_users", "new_paid_users",
-                      "churned_users"))
-    joined = (joined.join(prev, [joined[k].eqNullSafe(prev[k]) for k in keys], "left")
-              .select(*[joined[k] for k in keys], "mrr", "paid_users", "new_paid_users",
-                      "churned_users", "prev_paid_users"))
-    mrr = F.coalesce(F.col("mrr"), zero_money()).cast(MONEY)
-    users_now = F.coalesce(F.col("paid_users"), F.lit(0).cast("bigint"))
-    churned = F.coalesce(F.col("churned_users"), F.lit(0).cast("bigint"))
-    prev_users = F.coalesce(F.col("prev_paid_users"), F.lit(0).cast("bigint"))
-    out = joined.select(
-        "segment", "segment_value", "month",
-        mrr.alias("mrr"),
-        users_now.alias("paid_users"),
-        _arppu(mrr, users_now).alias("arppu"),
-        F.coalesce(F.col("new_paid_users"), F.lit(0).cast("bigint")).alias("new_paid_users"),
-        churned.alias("churned_users"),
-        _rate(churned, prev_users).alias("churn_rate"),
-    )
+    keys = ["segment", "segment_value"]
+    out = monthly_moves(_attach_segments(nb, seg_users), keys, bounds).select(
+        *keys, "month", "mrr", "paid_users", _arppu(F.col("mrr"), F.col("paid_users")).alias("arppu"),
+        F.col("new_users").alias("new_paid_users"), "churned_users", _churn_rates()[0])
     return out if months is None else out.where(F.col("month").isin(list(months)))
 
 
-def user_lifetime(payments: DataFrame) -> DataFrame:
+def user_lifetime(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per payer: first and last paying month, lifetime in calendar months
-    (both ends included), paying months and lifetime revenue."""
-    return user_lifetime_from_months(user_months(payments))
+    (both ends included), paying months and lifetime revenue; with ``by``, per
+    payer and value of those payment columns."""
+    return user_lifetime_from_months(user_months(payments, by), by)
 
 
-def user_lifetime_from_months(um: DataFrame) -> DataFrame:
+def user_lifetime_from_months(um: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``user_lifetime`` from (user_id, month, revenue) rows, one per paying month."""
-    return (um.groupBy("user_id").agg(
+    return (um.groupBy(*by, "user_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count(F.lit(1)).cast("int").alias("paying_months"),
         F.sum("revenue").cast(MONEY).alias("total_revenue"),
     ).select(
-        "user_id", "first_month", "last_month",
+        *by, "user_id", "first_month", "last_month",
         (F.months_between("last_month", "first_month").cast("int") + 1).alias("lifetime_months"),
         "paying_months", "total_revenue",
     ))
 
 
-def lifetime_summary(payments: DataFrame) -> DataFrame:
+def lifetime_summary(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean customer lifetime and mean lifetime value, each payer weighing once."""
-    lt = user_lifetime(payments)
-    return lt.agg(
+    return user_lifetime(payments, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("paying_users"),
         F.avg(F.col("lifetime_months").cast("double")).alias("mean_lifetime_months"),
         F.avg(F.col("total_revenue").cast("double")).alias("mean_lifetime_value"),
@@ -446,19 +379,20 @@ def cohort_retention_from_neighbours(nb: DataFrame) -> DataFrame:
     ).groupBy("cohort", "months_since").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.sum("revenue").alias("revenue"))
-    sizes = cells.where(F.col("months_since") == 0).select(
-        "cohort", F.col("active_users").alias("cohort_size"))
-    _, last = month_bounds(nb)
-    grid = sizes.select(
-        "cohort", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between(last, F.col("cohort")).cast("int")))
-        .alias("months_since"))
-    active = F.coalesce(F.col("active_users"), F.lit(0).cast("bigint"))
-    return grid.join(cells, ["cohort", "months_since"], "left").select(
-        "cohort", "months_since", "cohort_size",
-        active.alias("active_users"),
+    # One row per cohort and month with payments; the months between are filled in.
+    in_order = Window.partitionBy("cohort").orderBy("months_since")
+    last = F.max(F.add_months("cohort", F.col("months_since"))).over(Window.partitionBy())
+    spans = cells.select(
+        "*", F.first("active_users").over(in_order).alias("cohort_size"),
+        F.coalesce(F.lead("months_since").over(in_order) - 1,
+                   F.months_between(last, "cohort").cast("int")).alias("__to"))
+    filled = spans.withColumn("__since", F.explode(F.sequence("months_since", "__to")))
+    here = F.col("__since") == F.col("months_since")
+    active = F.when(here, F.col("active_users")).otherwise(F.lit(0).cast("bigint"))
+    return filled.select(
+        "cohort", F.col("__since").alias("months_since"), "cohort_size", active.alias("active_users"),
         (active / F.col("cohort_size")).alias("retained_share"),
-        F.coalesce(F.col("revenue"), zero_money()).cast(MONEY).alias("revenue"),
+        F.coalesce(F.when(here, F.col("revenue")), zero_money()).cast(MONEY).alias("revenue"),
     )
 
 
@@ -672,6 +606,10 @@ def mrr_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mrr_bridge(_payments(spark, data_dir))
 
 
+def game_mrr_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_mrr_bridge(_payments(spark, data_dir))
+
+
 def segment_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_metrics(_payments(spark, data_dir), _users(spark, data_dir))
 
