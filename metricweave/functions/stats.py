@@ -48,6 +48,19 @@ def student_t_two_sided(t: Column, dof: Column) -> Column:
     return regularized_beta(x, dof_d / 2, F.lit(0.5))
 
 
+def student_t_critical(dof: Column, alpha: float) -> Column:
+    """The t with P(|T| >= t) = ``alpha``, found by halving the range it must lie in."""
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0 / alpha).alias("hi"))
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = (span["lo"] + span["hi"]) / 2
+        above = student_t_two_sided(middle, dof) > alpha
+        return F.struct(F.when(above, middle).otherwise(span["lo"]).alias("lo"),
+                        F.when(above, span["hi"]).otherwise(middle).alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, halve, lambda span: (span["lo"] + span["hi"]) / 2)
+
+
 def chi2_upper_tail(stat: Column, dof: Column) -> Column:
     """P(X >= stat) for a chi-square variable with ``dof`` degrees of freedom."""
     return regularized_gamma_q(dof.cast("double") / 2, stat / 2)

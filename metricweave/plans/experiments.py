@@ -10,7 +10,7 @@ sums, sums of squares per arm; a 2x2 table), so the work is one scan with
 partial aggregation whatever the number of exposures.  Distribution tails
 come from Apache Commons Math through ``java_method`` on the aggregated
 row.  Fisher's exact test sums hypergeometric probabilities over its
-support with ``spark.range``, spread over tasks.
+support, spread over tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.functions.dates import elapsed_days
-from metricweave.functions.stats import chi2_upper_tail, log_gamma, student_t_two_sided
+from metricweave.functions.stats import chi2_upper_tail, log_gamma, student_t_critical, student_t_two_sided
 from metricweave.operators.descriptive import histogram, kernel_density
 from metricweave.operators.joins import keys_join
 from metricweave.operators.quantiles import exact_quantiles
@@ -32,6 +32,7 @@ from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
 ARMS = ("a", "b")
+CELLS = ("a0", "a1", "b0", "b1")  # arm and conversion of the 2x2 table
 FISHER_TIE_SLACK = 1e-7
 
 
@@ -130,34 +131,48 @@ def experiment_period(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                        (elapsed_days("start_ts", "end_ts") + 1).cast("int").alias("duration_days"))
 
 
-def _wide_moments(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    s = arm_stats(ab, by=by)
+def arm_values(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct exposure rows counted by arm and conversion value (``rows``): the one
+    small table that every significance test reads."""
+    return exposures(ab, by=by).groupBy(*by, "test_group", "conversion").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def arm_moments(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group from ``arm_values``: per arm the number (``n_a``), sum and sum of
+    squares of the conversion values, and the cells ``a0, a1, b0, b1`` of the 2x2 table."""
+    x, rows = F.col("conversion").cast("double"), F.col("rows")
     cols = []
     for a in ARMS:
-        pick = F.col("test_group") == a
-        cols += [F.max(F.when(pick, F.col("n"))).alias(f"n_{a}"),
-                 F.max(F.when(pick, F.col("s1"))).alias(f"s1_{a}"),
-                 F.max(F.when(pick, F.col("s2"))).alias(f"s2_{a}")]
-    return _per_group(s, by, *cols)
+        arm = (F.col("test_group") == a) & x.isNotNull()
+        cols += [F.coalesce(F.sum(F.when(arm, rows)), F.lit(0)).cast("bigint").alias(f"n_{a}"),
+                 F.sum(F.when(arm, x * rows)).alias(f"s1_{a}"), F.sum(F.when(arm, x * x * rows)).alias(f"s2_{a}")]
+        cols += [F.coalesce(F.sum(F.when(arm & (x == c), rows)), F.lit(0)).cast("bigint").alias(f"{a}{c}")
+                 for c in (0, 1)]
+    return _per_group(values, by, *cols)
 
 
-def student_t_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pooled-variance two-sided t test of arm a against arm b over distinct
-    exposure rows with a conversion value."""
-    m = _wide_moments(ab, by)
+def _t_columns() -> dict[str, Column]:
+    """Means, statistic and degrees of freedom of the pooled t test on ``arm_moments`` rows."""
     na, nb = F.col("n_a"), F.col("n_b")
-    ma = F.when(na > 0, F.col("s1_a") / na)
-    mb = F.when(nb > 0, F.col("s1_b") / nb)
+    ma, mb = F.when(na > 0, F.col("s1_a") / na), F.when(nb > 0, F.col("s1_b") / nb)
     va = F.when(na > 1, (F.col("s2_a") - na * ma * ma) / (na - 1))
     vb = F.when(nb > 1, (F.col("s2_b") - nb * mb * mb) / (nb - 1))
     dof = na + nb - 2
-    s2 = ((na - 1) * va + (nb - 1) * vb) / dof
-    ok = (na >= 2) & (nb >= 2) & (s2 > 0)
-    t = F.when(ok, (ma - mb) / F.sqrt(s2 * (F.lit(1.0) / na + F.lit(1.0) / nb)))
-    out = m.select(*by, na.alias("n_a"), nb.alias("n_b"), ma.alias("mean_a"), mb.alias("mean_b"),
-                   t.alias("t"), dof.cast("bigint").alias("df"))
-    return out.select("*", F.when(F.col("t").isNotNull(),
-                                  student_t_two_sided(F.col("t"), F.col("df"))).alias("p_value"))
+    s2 = F.when(dof > 0, ((na - 1) * va + (nb - 1) * vb) / dof)
+    t = F.when((na >= 2) & (nb >= 2) & (s2 > 0), (ma - mb) / F.sqrt(s2 * (F.lit(1.0) / na + F.lit(1.0) / nb)))
+    return {"mean_a": ma, "mean_b": mb, "t": t, "df": dof.cast("bigint")}
+
+
+def _t_p_value(t: Column, dof: Column) -> Column:
+    return F.when(t.isNotNull(), student_t_two_sided(t, dof))
+
+
+def student_t_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pooled-variance two-sided t test of arm a against arm b over distinct
+    exposure rows with a conversion value."""
+    out = arm_moments(arm_values(ab, by), by).select(
+        *by, "n_a", "n_b", *[c.alias(name) for name, c in _t_columns().items()])
+    return out.select("*", _t_p_value(F.col("t"), F.col("df")).alias("p_value"))
 
 
 def contingency_table(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -177,34 +192,29 @@ def contingency_table(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return joined.select(*keys, F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
 
-def _cells(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    t = contingency_table(ab, by)
-    return _per_group(t, by, *[
-        F.sum(F.when((F.col("test_group") == a) & (F.col("conversion") == c), F.col("rows")))
-        .cast("bigint").alias(f"{a}{c}")
-        for a in ARMS for c in (0, 1)])
+def _chi_square(a0: Column, a1: Column, b0: Column, b1: Column) -> Column:
+    """Yates-corrected chi-square statistic of a 2x2 table, NULL when a margin is 0."""
+    n = a0 + a1 + b0 + b1
+    ok = (a0 + a1 > 0) & (b0 + b1 > 0) & (a0 + b0 > 0) & (a1 + b1 > 0)
+    stat = F.lit(0.0)
+    for seen, row, col in ((a0, a0 + a1, a0 + b0), (a1, a0 + a1, a1 + b1), (b0, b0 + b1, a0 + b0), (b1, b0 + b1, a1 + b1)):
+        expected = row * col / n
+        off = F.abs(seen - expected)
+        off = off - F.least(F.lit(0.5), off)
+        stat = stat + off * off / expected
+    return F.when(ok, stat)
+
+
+def _cells_as_doubles() -> list[Column]:
+    return [F.col(c).cast("double") for c in CELLS]
 
 
 def chi_square_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Chi-square test of independence on the 2x2 table with Yates'
     continuity correction (one degree of freedom)."""
-    t = _cells(ab, by)
-    a0, a1, b0, b1 = (F.col(c).cast("double") for c in ("a0", "a1", "b0", "b1"))
-    n = a0 + a1 + b0 + b1
-    rows_tot = {"a": a0 + a1, "b": b0 + b1}
-    cols_tot = {0: a0 + b0, 1: a1 + b1}
-    obs = {"a0": a0, "a1": a1, "b0": b0, "b1": b1}
-    stat = None
-    for arm in ARMS:
-        for c in (0, 1):
-            e = rows_tot[arm] * cols_tot[c] / n
-            d = F.abs(obs[f"{arm}{c}"] - e)
-            d = d - F.least(F.lit(0.5), d)
-            term = d * d / e
-            stat = term if stat is None else stat + term
-    ok = (rows_tot["a"] > 0) & (rows_tot["b"] > 0) & (cols_tot[0] > 0) & (cols_tot[1] > 0)
-    out = t.select(*by, F.when(ok, stat).alias("statistic"), F.lit(1).alias("dof"),
-                   n.cast("bigint").alias("n"))
+    out = arm_moments(arm_values(ab, by), by).select(
+        *by, _chi_square(*_cells_as_doubles()).alias("statistic"), F.lit(1).alias("dof"),
+        sum((F.col(c) for c in CELLS[1:]), F.col(CELLS[0])).alias("n"))
     return out.select(*by, "statistic", "dof",
                       F.when(F.col("statistic").isNotNull(),
                              chi2_upper_tail(F.col("statistic"), F.col("dof"))).alias("p_value"), "n")
@@ -241,94 +251,110 @@ def _log_hypergeometric(k: Column, row: Column, hits: Column, total: Column) ->
             - _log_binomial(hits, total, hits, total))
 
 
-def fisher_exact_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fisher's exact test (two-sided) and the sample odds ratio b over a.
+# Possible tables of one group handled by one task.
+FISHER_CHUNK = 100_000
 
-    With margins fixed, the table is determined by its a1 cell.  All possible
-    tables are enumerated in Spark, and the p-value sums the probabilities of
-    those no more likely than the observed one."""
-    if by:
-        return _fisher_by_group(ab, list(by))
-    spark = ab.sparkSession
-    cells = _cells(ab)
-    first = cells.first()
-    a0, a1, b0, b1 = (int(first[c] or 0) for c in ("a0", "a1", "b0", "b1"))
-    denom = a1 * b0
-    odds = None if (a0 + a1 == 0 or b0 + b1 == 0 or a0 + b0 == 0 or a1 + b1 == 0) else (
-        float("inf") if denom == 0 and a0 * b1 > 0 else (a0 * b1) / denom if denom else None)
+
+def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``odds_ratio`` (b over a) and ``fisher_p`` to one row per group with its 2x2 table.
+
+    With margins fixed, the a1 cell determines the table.  Each group's possible
+    tables are cut into chunks that are spread over tasks, and the p-value sums the
+    probabilities of those no more likely than the observed one."""
+    a0, a1, b0, b1 = (F.col(c) for c in CELLS)
     row_a, col_1, n = a0 + a1, a1 + b1, a0 + a1 + b0 + b1
-    degenerate = min(row_a, n - row_a, col_1, n - col_1) == 0
-    lo, hi = max(0, row_a + col_1 - n), min(row_a, col_1)
-    header = cells.select(*[F.col(c).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")],
-                          F.lit(odds).cast("double").alias("odds_ratio"))
-    if degenerate:
-        return header.select("*", F.lit(1.0).alias("p_value"))
-    k = F.col("id").cast("double")
-    logp = _log_hypergeometric(k, *[F.lit(float(m)) for m in (row_a, col_1, n)])
-    support = spark.range(lo, hi + 1).select(F.col("id"), logp.alias("lp"))
-    observed = support.where(F.col("id") == a1).select("lp").scalar()
-    p = (support.where(F.col("lp") <= observed + F.log1p(F.lit(FISHER_TIE_SLACK)))
-         .select(F.least(F.sum(F.exp("lp")), F.lit(1.0))).scalar())
-    return header.select("*", p.alias("p_value"))
-
-
-# Candidates of one group's support handled by one task.
-FISHER_CHUNK = 100_000
+    degenerate = F.least(row_a, col_1, n - row_a, n - col_1) == 0
+    odds = (F.when(degenerate, F.lit(None).cast("double"))
+            .when(a1 * b0 == 0, F.when(a0.cast("double") * b1 > 0, F.lit(float("inf"))))
+            .otherwise(a0.cast("double") * b1 / (a1.cast("double") * b0)))
+
+    def log_p(k: Column) -> Column:
+        return F.when(~degenerate, _log_hypergeometric(
+            k.cast("double"), row_a.cast("double"), col_1.cast("double"), n.cast("double")))
+
+    lo, hi = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n), F.least(row_a, col_1)
+    starts = F.when(~degenerate, F.sequence(lo, hi, F.lit(FISHER_CHUNK).cast("bigint")))
+    chunks = (cells.select("*", log_p(a1).alias("__seen"), F.explode_outer(starts).alias("__start"))
+              .repartition(*by, "__start"))
+    ends = F.least(hi, F.col("__start") + FISHER_CHUNK - 1)
+    tables = (chunks.select("*", F.explode_outer(F.sequence("__start", ends)).alias("__k"))
+              .select("*", log_p(F.col("__k")).alias("__lp")))
+    counted = F.col("__lp") <= F.col("__seen") + F.log1p(F.lit(FISHER_TIE_SLACK))
+    rest = [c for c in cells.columns if c not in by]
+    sums = tables.groupBy(*by).agg(*[F.first(c).alias(c) for c in rest], F.sum(F.when(counted, F.exp("__lp"))).alias("__p"))
+    return sums.select(*by, *rest, odds.alias("odds_ratio"),
+                       F.when(degenerate, F.lit(1.0)).otherwise(F.least("__p", F.lit(1.0))).alias("fisher_p"))
 
 
-def _fisher_by_group(ab: DataFrame, by: list[str]) -> DataFrame:
-    """Fisher's test per group, with no driver-side step: each group's
-    possible tables are cut into chunks, the chunks are spread over tasks,
-    and the candidates are summed per group."""
-    cells = _cells(ab, by).select(
-        *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("a0", "a1", "b0", "b1")])
-    a0, a1, b0, b1 = (F.col(c) for c in ("a0", "a1", "b0", "b1"))
-    row_a, col_1 = a0 + a1, a1 + b1
-    n = row_a + b0 + b1
-    margins = F.least(row_a, col_1, n - row_a, n - col_1)
-    lo = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n)
-    hi = F.least(row_a, col_1)
-    denom = a1 * b0
-    odds = (F.when(margins == 0, F.lit(None).cast("double"))
-            .when(denom == 0, F.when(a0 * b1 > 0, F.lit(float("inf"))))
-            .otherwise((a0 * b1).cast("double") / denom))
-
-    def logp(k: Column) -> Column:
-        return _log_hypergeometric(k, row_a.cast("double"), col_1.cast("double"), n.cast("double"))
-
-    header = cells.select("*", odds.alias("odds_ratio"), (margins == 0).alias("__degenerate"),
-                          lo.alias("__lo"), hi.alias("__hi"),
-                          logp(a1.cast("double")).alias("__obs"))
-    live = header.where(~F.col("__degenerate"))
-    chunks = live.select(
-        *by, "a0", "a1", "b0", "b1", "__hi", "__obs",
-        F.explode(F.sequence(F.col("__lo"), F.col("__hi"), F.lit(FISHER_CHUNK).cast("bigint")))
-        .alias("__start")).repartition(*by, "__start")
-    cands = chunks.select(
-        *by, "a0", "a1", "b0", "b1", "__obs",
-        F.explode(F.sequence(F.col("__start"),
-                             F.least(F.col("__hi"), F.col("__start") + FISHER_CHUNK - 1)))
-        .alias("__k"))
-    sums = (cands.select(*by, "__obs", logp(F.col("__k").cast("double")).alias("__lp"))
-            .where(F.col("__lp") <= F.col("__obs") + F.log1p(F.lit(FISHER_TIE_SLACK)))
-            .groupBy(*by).agg(F.least(F.sum(F.exp("__lp")), F.lit(1.0)).alias("__p")))
-    out = keys_join(header, sums, by, "left")
-    return out.select(*by, "a0", "a1", "b0", "b1", "odds_ratio",
-                      F.when(F.col("__degenerate"), F.lit(1.0)).otherwise(F.col("__p")).alias("p_value"))
+def fisher_exact_test(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fisher's exact test (two-sided) and the sample odds ratio b over a."""
+    cells = arm_moments(arm_values(ab, by), by).select(*by, *CELLS)
+    return with_fisher(cells, by).withColumnRenamed("fisher_p", "p_value")
+
+
+def significance_of(values: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """The three tests from ``arm_values`` rows, one row per group and test, with sample
+    sizes, means and the verdict ``p_value < alpha`` (strict)."""
+    inputs = with_fisher(arm_moments(values, by), by)
+    wide = inputs.select("*", *[c.alias(name) for name, c in _t_columns().items()],
+                         _chi_square(*_cells_as_doubles()).alias("chi"))
+    chi_p = F.when(F.col("chi").isNotNull(), chi2_upper_tail(F.col("chi"), F.lit(1)))
+    tests = [("student_t", F.col("t"), _t_p_value(F.col("t"), F.col("df"))), ("chi_square", F.col("chi"), chi_p),
+             ("fisher_exact", F.col("odds_ratio"), F.col("fisher_p"))]
+    rows = F.array(*[F.struct(F.lit(name).alias("test"), stat.alias("statistic"), p.alias("p_value"))
+                     for name, stat, p in tests])
+    return (wide.select(*by, "n_a", "n_b", "mean_a", "mean_b", F.explode(rows).alias("r"))
+            .select(*by, "r.test", "n_a", "n_b", "mean_a", "mean_b", "r.statistic", "r.p_value",
+                    (F.col("r.p_value") < alpha).alias("significant")))
 
 
 def significance_report(ab: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
     """Student t, chi-square and Fisher tests in one table with the verdict
-    ``p_value < alpha`` (strict)."""
-    by = list(by)
-    t = student_t_test(ab, by).select(*by, F.lit("student_t").alias("test"),
-                                      F.col("t").alias("statistic"), "p_value")
-    c = chi_square_test(ab, by).select(*by, F.lit("chi_square").alias("test"), "statistic", "p_value")
-    f = fisher_exact_test(ab, by).select(*by, F.lit("fisher_exact").alias("test"),
-                                         F.col("odds_ratio").alias("statistic"), "p_value")
-    out = t.unionByName(c).unionByName(f)
-    return out.select(*by, "test", "statistic", "p_value",
-                      F.when(F.col("p_value").isNotNull(), F.col("p_value") < alpha).alias("significant"))
+    ``p_value < alpha`` (strict).  The exposures are read once."""
+    return significance_of(arm_values(ab, by), alpha, by).select(*by, "test", "statistic", "p_value", "significant")
+
+
+def significance_by_segment(ab: DataFrame, profiles: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The three tests per payer language and per age, to see where the treatment works.
+
+    Exposures are counted per user before they meet the profiles, whose rows with one
+    ``user_id`` are copies.  Users without a profile or value form a NULL value."""
+    keys = ["segment", "segment_value"]
+    profile = profiles.dropDuplicates(["user_id"]).select(
+        "user_id", F.lower(F.trim("language")).alias("language"), F.col("age").cast("string").alias("age"))
+    per_user = exposures(ab).where(F.col("conversion").isNotNull()).groupBy("user_id", "test_group", "conversion").count()
+    values = F.array(*[F.struct(F.lit(c).alias("segment"), F.col(c).alias("segment_value")) for c in ("language", "age")])
+    split = per_user.join(profile, "user_id", "left").select("test_group", "conversion", "count", F.inline(values))
+    counts = split.groupBy(*keys, "test_group", "conversion").agg(F.sum("count").alias("rows"))
+    return significance_of(counts, alpha, keys)
+
+
+def revenue_test(ab: DataFrame, purchases: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Pooled t test of revenue per exposed user, arm b against arm a, with a confidence
+    interval for the difference of means.
+
+    A user's value is what they bought from their first exposure in that arm on, 0 without
+    purchases; a ``purchase_id`` counts once and a missing amount as 0."""
+    first = (exposures(ab).where(F.col("exposure_ts").isNotNull() & F.col("user_id").isNotNull())
+             .groupBy("user_id", "test_group").agg(F.min("exposure_ts").alias("since")))
+    bought = purchases.dropDuplicates(["purchase_id"]).select("user_id", "purchase_ts", "amount_usd")
+    paid = F.when(F.col("purchase_ts") >= F.col("since"), F.col("amount_usd"))
+    spent = (first.join(bought, "user_id", "left").groupBy("user_id", "test_group")
+             .agg(F.coalesce(F.sum(paid), F.lit(0)).cast("double").alias("revenue")))
+    arm = {a: F.when(F.col("test_group") == a, F.col("revenue")) for a in ARMS}
+    m = spent.agg(*[f(arm[a]).alias(f"{name}_{a}") for a in ARMS
+                    for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))])
+    na, nb = F.col("n_a"), F.col("n_b")
+    dof = na + nb - 2
+    s2 = F.when((na >= 2) & (nb >= 2), ((na - 1) * F.col("var_a") + (nb - 1) * F.col("var_b")) / dof)
+    error = F.when(s2 > 0, F.sqrt(s2 * (F.lit(1.0) / na + F.lit(1.0) / nb)))
+    out = m.select("n_a", "n_b", "mean_a", "mean_b", (F.col("mean_b") - F.col("mean_a")).alias("difference"),
+                   error.alias("__se"), dof.alias("__df"))
+    t = -F.col("difference") / F.col("__se")
+    reach = F.when(F.col("__se").isNotNull(), F.col("__se") * student_t_critical(F.col("__df"), 1 - confidence))
+    return out.select("n_a", "n_b", "mean_a", "mean_b", "difference", t.alias("t"),
+                      _t_p_value(t, F.col("__df")).alias("p_value"),
+                      (F.col("difference") - reach).alias("ci_low"), (F.col("difference") + reach).alias("ci_high"))
 
 
 def arm_percentile_range(ab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -392,6 +418,14 @@ def ab_significance_by_week_job(spark: SparkSession, data_dir: str) -> DataFrame
     return significance_by_week(_ab(spark, data_dir))
 
 
+def significance_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance_by_segment(_ab(spark, data_dir), read_table(spark, data_dir, "ab_test_profiles"))
+
+
+def revenue_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_test(_ab(spark, data_dir), read_table(spark, data_dir, "ab_test_purchases"))
+
+
 def arm_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_users(_ab(spark, data_dir))
 

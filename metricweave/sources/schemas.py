@@ -58,6 +58,20 @@ AB_TEST_USERS = _schema(
     ("test_group", StringType()), ("conversion", IntegerType()),
 )
 
+AB_TEST_PROFILES = _schema(("user_id", LongType()), ("language", StringType()), ("age", IntegerType()))
+
+AB_TEST_PURCHASES = _schema(
+    ("purchase_id", LongType()), ("user_id", LongType()),
+    ("purchase_ts", TimestampType()), ("amount_usd", MONEY),
+)
+
+GAME_SIGNUPS = _schema(("user_id", LongType()), ("signup_date", DateType()))
+
+SESSION_EVENTS = _schema(
+    ("session_id", LongType()), ("user_id", LongType()), ("event_ts", TimestampType()),
+    ("event_type", StringType()), ("url_parameters", StringType()),
+)
+
 SURVEY_RESPONSES = _schema(
     ("ResponseId", LongType()), ("MainBranch", StringType()), ("Age", StringType()),
     ("Employment", StringType()), ("RemoteWork", StringType()), ("EdLevel", StringType()),
@@ -87,6 +101,10 @@ SCHEMAS: dict[str, StructType] = {
     "google_ads_daily": GOOGLE_ADS_DAILY,
     "fb_ads_report": FB_ADS_REPORT,
     "ab_test_users": AB_TEST_USERS,
+    "ab_test_profiles": AB_TEST_PROFILES,
+    "ab_test_purchases": AB_TEST_PURCHASES,
+    "game_signups": GAME_SIGNUPS,
+    "session_events": SESSION_EVENTS,
     "survey_responses": SURVEY_RESPONSES,
     "survey_questions": SURVEY_QUESTIONS,
     "events": EVENTS,
