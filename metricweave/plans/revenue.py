@@ -518,10 +518,9 @@ def _replicate(per_user: DataFrame, hot: DataFrame) -> DataFrame:
 FUNNEL_STEPS = ("view", "click", "purchase")
 
 
-def conversion_funnel(events: DataFrame, window_hours: int = 72,
-                      steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Ordered funnel: users reaching each of ``steps`` in order within
-    ``window_hours`` of their first event of the first step.
+def steps_reached(events: DataFrame, steps: Sequence[str], window_hours: int | None = None) -> DataFrame:
+    """One (user_id, step_no) row per user and step reached in order, from rows of
+    ``user_id``, ``ts`` and ``event_type``; within ``window_hours`` of the first step if given.
 
     A user reaches step ``i`` at the first such event at or after the time
     they reached step ``i - 1``.  Built from grouped aggregates and joins on
@@ -544,21 +543,31 @@ def conversion_funnel(events: DataFrame, window_hours: int = 72,
     total = per_user.select(F.sum("__later")).scalar()
     bar = F.greatest(F.lit(FUNNEL_HOT_EVENTS).cast("double"), total / _HOT_USER_ROWS)
     hot = per_user.where(F.col("__later") > bar).select("user_id", F.lit(True).alias("__hot"))
-    limit = F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
+    in_time = F.col("ts") >= F.col("__at")
+    if window_hours is not None:
+        in_time &= F.col("ts") <= F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
 
     reached = per_user.where(F.col("start").isNotNull()).select(
         "user_id", "start", F.col("start").alias("__at"))
-    parts = [reached.select(F.lit(1).alias("step_no"))]
+    parts = [reached.select("user_id", F.lit(1).alias("step_no"))]
     for step_no, step in enumerate(steps[1:], start=2):
         reached = (_salt(ev.where(F.col("event_type") == step), hot)
                    .join(_replicate(reached, hot), ["user_id", "__salt"])
-                   .where((F.col("ts") >= F.col("__at")) & (F.col("ts") <= limit))
+                   .where(in_time)
                    .groupBy("user_id").agg(F.first("start").alias("start"), F.min("ts").alias("__at")))
-        parts.append(reached.select(F.lit(step_no).alias("step_no")))
+        parts.append(reached.select("user_id", F.lit(step_no).alias("step_no")))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    counts = stacked.groupBy("step_no").agg(F.count(F.lit(1)).alias("users"))
+    return stacked
+
+
+def conversion_funnel(events: DataFrame, window_hours: int = 72,
+                      steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Ordered funnel: users reaching each of ``steps`` in order within
+    ``window_hours`` of their first event of the first step."""
+    steps = list(steps)
+    counts = steps_reached(events, steps, window_hours).groupBy("step_no").agg(F.count(F.lit(1)).alias("users"))
     spark = events.sparkSession
     names = spark.createDataFrame(list(enumerate(steps, start=1)), "step_no int, step string")
     start_users = counts.where(F.col("step_no") == 1).select("users").scalar()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from metricweave.sources.schemas import SCHEMAS
 
@@ -34,40 +34,47 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.load(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header, with pandas' default reading rules.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             multiline: bool = True) -> DataFrame:
+    """Read CSV files with a header, with pandas' missing-value rules.
 
     Every field is read as text, pandas' missing-value tokens become NULL,
-    then columns are cast to ``schema`` when given, or to inferred types.
+    then columns are cast to ``schema`` when given; timestamps without a zone are UTC.
+    Without a schema, columns of whole numbers become ``bigint`` and other numeric
+    columns ``double``.  Texts may hold line breaks; ``multiline=False`` rules them
+    out, which lets Spark split one large file over many tasks.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).option("inferSchema", False).csv(path))
+           .option("multiLine", multiline).option("inferSchema", False).csv(path))
     cleaned = raw.select([
         F.when(F.col(c).isin(PANDAS_MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in raw.columns
     ])
     if schema is not None:
-        return cleaned.select([
-            F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
-        ])
-    numeric = _numeric_columns(cleaned)
-    return cleaned.select([
-        F.col(c).try_cast("double").alias(c) if numeric[c] else F.col(c) for c in cleaned.columns
-    ])
+        return cleaned.select([_typed(f).alias(f.name) for f in schema.fields])
+    kinds = _numeric_types(cleaned)
+    return cleaned.select([F.col(c).try_cast(kinds[c]).alias(c) if kinds[c] else F.col(c) for c in cleaned.columns])
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if isinstance(field.dataType, TimestampType):
+        return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.cast("timestamp"))
+    return text.cast(field.dataType)
 
 
-def _numeric_columns(df: DataFrame) -> dict[str, bool]:
-    """Which text columns hold only numbers (or nothing), as pandas infers.
+def _numeric_types(df: DataFrame) -> dict[str, str | None]:
+    """The number type that fits all of a text column, as pandas infers it, or None.
 
     A column's type must be fixed before the plan runs, so this is one
     aggregate pass over the data, the same pass Spark's own ``inferSchema``
-    makes; it returns one flag per column to the driver."""
-    flags = df.agg(*[
-        F.coalesce(F.bool_and(F.col(c).isNull() | F.col(c).try_cast("double").isNotNull()),
-                   F.lit(False)).alias(c)
-        for c in df.columns
-    ]).first()
-    return {c: bool(flags[c]) for c in df.columns}
+    makes; it returns two flags per column to the driver."""
+    def whole(c: str) -> Column:
+        return F.col(c).rlike(r"^\s*[+-]?[0-9]+\s*$") & F.col(c).try_cast("bigint").isNotNull()
+
+    flags = df.agg(*[F.array(F.bool_and(whole(c)), F.bool_and(F.col(c).try_cast("double").isNotNull() | F.col(c).isNull()))
+                     .alias(c) for c in df.columns]).first()
+    return {c: "bigint" if flags[c][0] else "double" if flags[c][1] else None for c in df.columns}
 
 
 def preview(df: DataFrame, order_by: list[str] | str, n: int = 5) -> DataFrame:
@@ -100,7 +107,3 @@ def profile_columns(df: DataFrame, is_missing=None) -> DataFrame:
     ])
     return (counts.select(F.explode(cells).alias("c"), F.col("__rows").alias("responses"))
             .select("c.position", "c.column_name", "c.data_type", "c.non_missing", "responses"))
-
-
-def is_text(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, StringType)
