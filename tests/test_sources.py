@@ -71,3 +71,11 @@ def test_preview_and_profile(spark):
     assert prof == {"k": (1, "int", 3, 4), "v": (2, "string", 3, 4)}
     blank = profile_columns(df, is_missing=lambda c: F.col(c).cast("string") == "x")
     assert {r.column_name: r.non_missing for r in blank.collect()} == {"k": 4, "v": 3}
+
+
+def test_csv_keeps_long_ids_and_tells_number_types(spark, tmp_path):
+    # Made-up export; the first id is above 2^53.
+    (tmp_path / "x.csv").write_text("id,rate,note\n9007199254740993,1.5,a\n7,,NA\n")
+    df = read_csv(spark, str(tmp_path / "x.csv"))
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string"]
+    assert [tuple(r) for r in df.collect()] == [(9007199254740993, 1.5, "a"), (7, None, None)]
