@@ -105,9 +105,3 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         *[counts[f"__k{j}"].alias(k) for j, k in enumerate(keys)], "n",
         *[f"{prefix}{i}" for i in range(len(probs))])
     return out.drop(_ALL) if not by else out
-
-
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    """Interpolated median per group, with the count of non-null values."""
-    q = exact_quantiles(df, value, [0.5], by)
-    return q.withColumnRenamed("q0", name)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from metricweave.functions.dates import strict_date
 from metricweave.operators.correlation import correlation_extremes as _extremes
@@ -39,14 +40,15 @@ NUMERIC_COLUMNS = ["ad_date", "total_spend", "total_impressions", "total_clicks"
                    "cpc", "cpm", "ctr", "romi"]
 
 
-def parse_dates(report: DataFrame) -> DataFrame:
-    """The export with ``ad_date`` as a date (NULL when unreadable)."""
-    return report.withColumn("ad_date", strict_date("ad_date"))
+def ad_day(report: DataFrame) -> Column:
+    """``ad_date`` as a date: as it is in the ingested table, parsed from the raw export's
+    text (NULL when unreadable)."""
+    return F.col("ad_date") if isinstance(report.schema["ad_date"].dataType, DateType) else strict_date("ad_date")
 
 
 def in_year(report: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Rows of one calendar year, by their parsed date, on a half-open range."""
-    d = strict_date("ad_date")
+    d = ad_day(report)
     return report.where((d >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
                         & (d < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))) \
         .withColumn("ad_date", d)
@@ -88,7 +90,7 @@ def romi_histogram(report: DataFrame, bins: int = 20) -> DataFrame:
 def numeric_view(report: DataFrame) -> DataFrame:
     """The export's numeric columns, the date as days since 1970-01-01."""
     return report.select(
-        F.unix_date(strict_date("ad_date")).cast("double").alias("ad_date"),
+        F.unix_date(ad_day(report)).cast("double").alias("ad_date"),
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_COLUMNS[1:]])
 
 
@@ -191,8 +193,7 @@ def _table_index(written: dict[str, DataFrame]) -> DataFrame:
 
 def ads_exploration_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Runs the whole exploration: ingests the export once (parsed table and
-    quarantine), then writes every chart table from the parsed table and
-    returns an index of the written tables with their row counts.
+    quarantine), then writes every chart table from these two and returns an index of the written tables with their row counts.
 
     Reading the written parsed table back cuts the lineage, so each chart
     scans compact Parquet instead of re-parsing the text export."""
@@ -200,15 +201,14 @@ def ads_exploration_report(spark: SparkSession, data_dir: str, year: int = REPOR
     written = {"ads_report_quarantine": write_table(bad, "ads_report_quarantine")}
     parsed = write_table(good, "ads_report")
     written["ads_report"] = parsed
-    # The chart builders take the export's text dates; the parsed table has
-    # real dates, which format back to the same text.
-    as_text = parsed.withColumn("ad_date", F.date_format("ad_date", "yyyy-MM-dd"))
-    whole = _report(spark, data_dir)
+    # Charts of the whole export also count the rows whose date cannot be read.
+    undated = written["ads_report_quarantine"].drop("ad_date_text").withColumn("ad_date", F.lit(None).cast("date"))
+    whole = parsed.unionByName(undated)
     builders: dict[str, DataFrame] = {
-        "daily_spend": daily_spend(as_text, year),
-        "daily_mean_romi": daily_mean_romi(as_text, year),
-        "campaign_summary": campaign_summary(as_text, year),
-        "romi_box_stats": romi_box_stats(as_text, year),
+        "daily_spend": daily_spend(parsed, year),
+        "daily_mean_romi": daily_mean_romi(parsed, year),
+        "campaign_summary": campaign_summary(parsed, year),
+        "romi_box_stats": romi_box_stats(parsed, year),
         "romi_histogram": romi_histogram(whole),
         "correlation_matrix": correlation_matrix(whole),
         "correlation_extremes": correlation_extremes(whole),

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from metricweave.sources.schemas import FB_ADS_DAILY, GOOGLE_ADS_DAILY
 from metricweave.sources.sinks import fresh_table_path
-from metricweave.sources.tables import read_table
 from metricweave.streaming.monitors import _path_exists, file_stream
 
 FACT_COLUMNS = ["platform", "ad_date", "campaign_id", "campaign_name", "adset_id", "adset_name",
@@ -83,7 +82,8 @@ def incremental_load(spark: SparkSession, fb_path: str, google_path: str, fact_p
                      checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merges every export file not yet loaded into the fact table and
     returns the fact table.  Call again with the same paths to load the
-    exports that arrived since."""
+    exports that arrived since, or to go on after a stop.  With one export file per
+    day, ``max_files_per_trigger=1`` merges day by day."""
     fb = facebook_fact_rows(file_stream(spark, fb_path, FB_ADS_DAILY, max_files_per_trigger))
     google = google_fact_rows(file_stream(spark, google_path, GOOGLE_ADS_DAILY, max_files_per_trigger))
     query = (fb.unionByName(google).writeStream.outputMode("append")
@@ -94,26 +94,9 @@ def incremental_load(spark: SparkSession, fb_path: str, google_path: str, fact_p
     return read_fact(spark, fact_path)
 
 
-def load_batches_by_day(spark: SparkSession, fb: DataFrame, google: DataFrame, fact_path: str,
-                        days: list) -> None:
-    """Merges the given load days one by one from already-read exports (a
-    backfill); each day is one batch, so a backfill stopped half-way can
-    simply be run again."""
-    both = facebook_fact_rows(fb).unionByName(google_fact_rows(google))
-    for day in days:
-        merge_into_fact(both.where(F.to_date("loaded_at") == F.lit(day)), fact_path)
-
-
 def ads_daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the folder's two daily ad tables into a new fact table."""
     root = fresh_table_path(spark, "ads_daily_fact")
     return incremental_load(spark, f"{data_dir.rstrip('/')}/fb_ads_daily.parquet",
                             f"{data_dir.rstrip('/')}/google_ads_daily.parquet",
                             f"{root}/fact", f"{root}/checkpoint")
-
-
-def fact_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table's expected content straight from the tables."""
-    fb = read_table(spark, data_dir, "fb_ads_daily")
-    google = read_table(spark, data_dir, "google_ads_daily")
-    return facebook_fact_rows(fb).unionByName(google_fact_rows(google)).distinct()

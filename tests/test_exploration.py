@@ -77,3 +77,21 @@ def test_band_has_all_grid_points_for_constant_spend(spark):
     rows = resampling.bootstrap_line_band(points, "x", "y", replicates=20).collect()
     assert sorted(r["k"] for r in rows) == list(range(100))
     assert all(r["x"] == 5.0 and r["fitted"] is None and r["band_low"] is None for r in rows)
+
+
+def test_report_tables_equal_their_own_jobs(spark, tmp_path):
+    d = data_dir("odd")
+    spark.conf.set("metricweave.tables.dir", str(tmp_path))
+    try:
+        index = {r.table_name: r.rows for r in exploration.ads_exploration_report(spark, d).collect()}
+    finally:
+        spark.conf.unset("metricweave.tables.dir")
+    own = {"daily_spend": q.DAILY_SPEND_SQL, "daily_mean_romi": q.DAILY_MEAN_ROMI_SQL,
+           "campaign_summary": q.CAMPAIGN_SUMMARY_SQL, "romi_box_stats": q.ROMI_BOX_STATS_SQL,
+           "romi_histogram": q.ROMI_HISTOGRAM_SQL, "correlation_matrix": q.CORRELATION_MATRIX_SQL,
+           "correlation_extremes": q.CORRELATION_EXTREMES_SQL, "value_spend_fit": q.VALUE_SPEND_FIT_SQL}
+    for name, sql in own.items():
+        written = spark.read.parquet(*[str(p) for p in (tmp_path / name).iterdir() if p.is_dir()])
+        assert_same(written, duck(d), sql, rel=1e-6, abs_=1e-6)
+        assert index[name] == written.count()
+    assert index["regression_band"] == 100

@@ -160,3 +160,36 @@ def test_compaction_keeps_totals(spark):
     agg_schema = monitors.revenue_aggregate(read_table(spark, d, "game_payments")).schema
     current = monitors.latest_rows(spark, paths.updates, monitors.REVENUE_KEYS, agg_schema)
     assert_same(monitors.monthly_revenue_from_users(current), con, MRR_SQL)
+
+
+def test_stopped_load_resumes_at_the_next_day(spark, monkeypatch):
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fb, google = read_table(spark, d, "fb_ads_daily"), read_table(spark, d, "google_ads_daily")
+    days = [r[0] for r in fb.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").limit(5).collect()]
+    con = duck(d)
+    for day in days:  # one export file per load day
+        for name, table in (("fb", fb), ("google", google)):
+            (table.where(F.to_date("loaded_at").eqNullSafe(F.lit(day))).coalesce(1)
+             .write.mode("append").parquet(f"{root}/{name}"))
+    merged, merge = [], incremental.merge_into_fact
+
+    def merge_until(stop_at):
+        def run(batch, path):
+            if len(merged) == stop_at:
+                raise RuntimeError("stopped")
+            merged.append(merge(batch, path))
+        return run
+
+    def load():
+        return incremental.incremental_load(spark, f"{root}/fb", f"{root}/google", f"{root}/fact", f"{root}/state", 1)
+    monkeypatch.setattr(incremental, "merge_into_fact", merge_until(2))
+    with pytest.raises(Exception, match="stopped"):
+        load()
+    assert len(merged) == 2
+    monkeypatch.setattr(incremental, "merge_into_fact", merge_until(None))
+    fact = load()
+    assert len(merged) == len(days)
+    known = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+    null_day = " OR loaded_at IS NULL" if None in days else ""
+    assert_same(fact, con, f"SELECT * FROM ({FACT_SQL}) WHERE CAST(loaded_at AS DATE) IN ({known}){null_day}", rel=0, abs_=0)
