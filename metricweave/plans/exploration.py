@@ -193,7 +193,8 @@ def _table_index(written: dict[str, DataFrame]) -> DataFrame:
 
 def ads_exploration_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Runs the whole exploration: ingests the export once (parsed table and
-    quarantine), then writes every chart table from these two and returns an index of the written tables with their row counts.
+    quarantine), then writes every chart table from these two and returns an
+    index of the written tables with their row counts.
 
     Reading the written parsed table back cuts the lineage, so each chart
     scans compact Parquet instead of re-parsing the text export."""
