@@ -252,7 +252,7 @@ def _log_hypergeometric(k: Column, row: Column, hits: Column, total: Column) ->
 
 
 # Possible tables of one group handled by one task.
-FISHER_CHUNK = 100_000
+FISHER_CHUNK = 10_000
 
 
 def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -274,8 +274,10 @@ def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     lo, hi = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n), F.least(row_a, col_1)
     starts = F.when(~degenerate, F.sequence(lo, hi, F.lit(FISHER_CHUNK).cast("bigint")))
+    # A given number of partitions is not merged again, however few bytes the chunks have.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (cells.select("*", log_p(a1).alias("__seen"), F.explode_outer(starts).alias("__start"))
-              .repartition(*by, "__start"))
+              .repartition(tasks, *by, "__start"))
     ends = F.least(hi, F.col("__start") + FISHER_CHUNK - 1)
     tables = (chunks.select("*", F.explode_outer(F.sequence("__start", ends)).alias("__k"))
               .select("*", log_p(F.col("__k")).alias("__lp")))
