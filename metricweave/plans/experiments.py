@@ -268,19 +268,20 @@ def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .when(a1 * b0 == 0, F.when(a0.cast("double") * b1 > 0, F.lit(float("inf"))))
             .otherwise(a0.cast("double") * b1 / (a1.cast("double") * b0)))
 
+    margins = [m.cast("double").alias(name) for name, m in (("__row", row_a), ("__hits", col_1), ("__n", n))]
+
     def log_p(k: Column) -> Column:
-        return F.when(~degenerate, _log_hypergeometric(
-            k.cast("double"), row_a.cast("double"), col_1.cast("double"), n.cast("double")))
+        return _log_hypergeometric(k.cast("double"), F.col("__row"), F.col("__hits"), F.col("__n"))
 
     lo, hi = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n), F.least(row_a, col_1)
     starts = F.when(~degenerate, F.sequence(lo, hi, F.lit(FISHER_CHUNK).cast("bigint")))
     # A given number of partitions is not merged again, however few bytes the chunks have.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (cells.select("*", log_p(a1).alias("__seen"), F.explode_outer(starts).alias("__start"))
-              .repartition(tasks, *by, "__start"))
+    chunks = cells.select("*", *margins, F.explode_outer(starts).alias("__start")).repartition(tasks, *by, "__start")
     ends = F.least(hi, F.col("__start") + FISHER_CHUNK - 1)
     tables = (chunks.select("*", F.explode_outer(F.sequence("__start", ends)).alias("__k"))
-              .select("*", log_p(F.col("__k")).alias("__lp")))
+              .select("*", F.when(F.col("__k").isNotNull(), log_p(F.col("__k"))).alias("__lp"),
+                      F.when(F.col("__k").isNotNull(), log_p(a1)).alias("__seen")))
     counted = F.col("__lp") <= F.col("__seen") + F.log1p(F.lit(FISHER_TIE_SLACK))
     rest = [c for c in cells.columns if c not in by]
     sums = tables.groupBy(*by).agg(*[F.first(c).alias(c) for c in rest], F.sum(F.when(counted, F.exp("__lp"))).alias("__p"))
