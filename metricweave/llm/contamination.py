@@ -18,7 +18,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from metricweave.sources.tables import read_table
 
 STEP = 32  # words from one passage to the next
 PASSAGE = 2 * STEP
+PASSAGES = 16  # passages of a text in one row
+ROWS_AT_ONCE = 100
 RANK, OVERSAMPLED = 48, 16
 COMMON_SHARE = 0.1  # words in more than this share of the documents weigh nothing
 LEAST_COSINE = 0.5
@@ -77,11 +81,11 @@ def _document_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(len(vocabulary) + 1, dtype=np.int64), 0
-        known = vocabulary.keys()
+        known = frozenset(vocabulary)
         for batch in batches:
             rows += batch.num_rows
             for text in batch.column(0):
-                found = known & set(words_of(text.as_py()))
+                found = known.intersection(words_of(text.as_py()))
                 if found:
                     total[[vocabulary[word] for word in found]] += 1
         total[-1] = rows
@@ -95,38 +99,83 @@ def _document_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.
 
 
 def _passages(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Passages with at least two weighted words: text_hash, place (of the first word) and words."""
+    """Where the weighted words of each text stand: text_hash, place, steps and words.
+
+    A row holds the passages that begin in ``PASSAGES`` steps of a text, the first at
+    ``place``: the weighted words of these steps and of the next one, each with its step."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, places, words = [], [], []
+            rows = []
             for text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = words_of(text.as_py())
-                known = [(i, word) for i, word in enumerate(map(vocabulary.get, found)) if word is not None]
-                steps: dict[int, list[int]] = {}
-                for i, word in known:
-                    steps.setdefault(i // STEP, []).append(word)
-                for step in sorted({s for k in steps for s in (k - 1, k) if s >= 0}):
-                    inside = steps.get(step, []) + steps.get(step + 1, [])
-                    if len(inside) > 1:
-                        hashes.append(text_hash)
-                        places.append(step * STEP)
-                        words.append(np.array(inside, "<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.binary())],
-                                             names=["text_hash", "place", "words"])
-
-    return docs.select(F.xxhash64("text"), "text").mapInArrow(cut, "text_hash long, place int, words binary")
-
-
-def _sparse(words: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, weight and first position of each passage, as unit vectors."""
-    lists = words.to_pylist()
-    ids = np.frombuffer(b"".join(lists), "<u4").astype(np.int64)
-    sizes = np.array([len(x) // 4 for x in lists])
-    first = np.cumsum(sizes) - sizes
-    values = weights[ids]
-    norms = np.sqrt(np.add.reduceat(values ** 2, first))
-    return ids, (values / np.repeat(norms, sizes)).astype(np.float32), first
+                ids = np.fromiter(map(vocabulary.get, words_of(text.as_py()), repeat(-1)), np.int32)
+                standing = np.flatnonzero(ids >= 0)
+                ids, steps = ids[standing], standing // STEP
+                for start in range(0, len(ids) and int(steps[-1]) + 1, PASSAGES):
+                    begin, end = np.searchsorted(steps, [start, start + PASSAGES + 1])
+                    if end - begin > 1:
+                        rows.append((text_hash, start * STEP, (steps[begin:end] - start).astype(np.uint8).tobytes(), ids[begin:end].tobytes()))
+            columns = list(zip(*rows)) or [(), (), (), ()]
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["text_hash", "place", "steps", "words"])
+
+    return docs.select(F.xxhash64("text"), "text").mapInArrow(cut, "text_hash long, place int, steps binary, words binary")
+
+
+@dataclass
+class SparsePassages:
+    """Weighted passages of some rows.  As passages overlap, a step's words are summed
+    once for both passages that hold it."""
+
+    words: np.ndarray
+    weights: np.ndarray  # of each word
+    begin: np.ndarray  # each step's first word
+    first: np.ndarray  # each passage's steps; the one after the last is empty
+    second: np.ndarray
+    norms: np.ndarray
+    rows: np.ndarray  # each passage's row and step in it
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, steps: pa.Array, words: pa.Array, weights: np.ndarray) -> SparsePassages:
+        lists = steps.to_pylist()
+        ids = np.frombuffer(b"".join(words.to_pylist()), np.int32)
+        width = PASSAGES + 2  # keeps the rows apart
+        keys = np.repeat(np.arange(len(lists)) * width, list(map(len, lists))) + np.frombuffer(b"".join(lists), np.uint8)
+        begin = np.flatnonzero(np.diff(keys, prepend=-1))
+        held = keys[begin]
+        starts = np.union1d(held, held - 1)
+        starts = starts[(starts >= 0) & (starts % width < PASSAGES)]
+
+        def position(wanted: np.ndarray) -> np.ndarray:
+            found = np.searchsorted(held, wanted)
+            return np.where(np.append(held, -1)[found] == wanted, found, len(held))
+
+        first, second = position(starts), position(starts + 1)
+        sizes = np.append(np.diff(begin, append=len(ids)), 0)
+        enough = sizes[first] + sizes[second] > 1
+        first, second, starts = first[enough], second[enough], starts[enough]
+        values = weights[ids].astype(np.float32)
+        squares = np.append(np.add.reduceat(values ** 2, begin), 0)
+        return cls(ids, values, begin, first, second, np.sqrt(squares[first] + squares[second])[:, None].astype(np.float32),
+                   starts // width, starts % width)
+
+    def times(self, basis: np.ndarray) -> np.ndarray:
+        """The passages, as unit vectors, times ``basis``."""
+        sums = np.add.reduceat(basis[self.words] * self.weights[:, None], self.begin, axis=0)
+        sums = np.concatenate([sums, np.zeros_like(sums[:1])])
+        return (sums[self.first] + sums[self.second]) / self.norms
+
+    def add_transposed(self, image: np.ndarray, total: np.ndarray) -> None:
+        """Adds the transposed passages times ``image`` to ``total``."""
+        steps = np.zeros((len(self.begin) + 1, image.shape[1]), dtype=np.float32)
+        steps[self.first] += image / self.norms
+        steps[self.second] += image / self.norms
+        step_of = np.repeat(np.arange(len(self.begin)), np.diff(self.begin, append=len(self.words)))
+        order = np.argsort(self.words, kind="stable")
+        words = self.words[order]
+        begin = np.flatnonzero(np.diff(words, prepend=-1))
+        total[words[begin]] += np.add.reduceat(steps[step_of[order]] * self.weights[order][:, None], begin, axis=0)
 
 
 def _times_transposed(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -139,14 +188,9 @@ def _times_transposed(passages: DataFrame, weights: np.ndarray, basis: np.ndarra
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype=np.float32)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                ids, values, first = _sparse(batch.column(0).slice(at, 2_000), weights)
-                rows = np.add.reduceat(basis[ids] * values[:, None], first, axis=0)
-                order = np.argsort(ids, kind="stable")
-                row_of = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(ids)]))[order]
-                sorted_ids = ids[order]
-                begin = np.flatnonzero(np.r_[True, np.diff(sorted_ids) > 0])
-                total[sorted_ids[begin]] += np.add.reduceat(rows[row_of] * values[order][:, None], begin, axis=0)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = SparsePassages.of(*(column.slice(at, ROWS_AT_ONCE) for column in batch.columns), weights)
+                part.add_transposed(part.times(basis), total)
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total.tobytes()])],
                                          names=["part", "total"])
 
@@ -154,7 +198,7 @@ def _times_transposed(passages: DataFrame, weights: np.ndarray, basis: np.ndarra
         total = sum(np.frombuffer(x.as_py(), np.float32) for x in group["total"])
         return pa.table({"part": [group["part"][0].as_py() // 32], "total": [total.tobytes()]})
 
-    parts = write_table(passages.select("words").mapInArrow(share, "part long, total binary"), "partial_sums")
+    parts = write_table(passages.select("steps", "words").mapInArrow(share, "part long, total binary"), "partial_sums")
     while parts.count() > 32:
         parts = write_table(parts.groupBy(F.floor(F.col("part") / 32)).applyInArrow(added, "part long, total binary"), "partial_sums")
     return sum((np.frombuffer(row["total"], np.float32).reshape(shape) for row in parts.collect()), np.zeros(shape, np.float32))
@@ -199,14 +243,15 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
-                ids, values, first = _sparse(part.column(2), weights)
-                latent = np.add.reduceat(space[ids] * values[:, None], first, axis=0)
-                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                row, hit = np.nonzero(latent @ aims >= LEAST_COSINE)
-                found = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([found.column(0), found.column(1), pa.array(owner[hit], pa.int32())],
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                sparse = SparsePassages.of(part.column(2), part.column(3), weights)
+                latent = sparse.times(space)
+                lengths = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+                passage, hit = np.nonzero(latent @ aims >= LEAST_COSINE * lengths)
+                found = part.take(pa.array(sparse.rows[passage]))
+                places = found.column(1).to_numpy() + sparse.places[passage] * STEP
+                yield pa.RecordBatch.from_arrays([found.column(0), pa.array(places, pa.int32()), pa.array(owner[hit], pa.int32())],
                                                  names=["text_hash", "place", "item"])
 
     candidates = write_table(passages.mapInArrow(near, "text_hash long, place int, item int")

@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from metricweave.llm import (contamination, languages, licenses, line_dedup, near_duplicates, packing, sharding,
@@ -150,6 +151,27 @@ def test_contaminated_documents(spark, docs, empty):
     assert contamination.contaminated_documents(empty.select("doc_id", "text"), benchmark).count() == 0
 
 
+def test_sparse_passages_multiply_like_a_matrix():
+    random = np.random.default_rng(5)
+    weights = random.uniform(0.5, 3, 30)
+    # Steps of three rows; one word alone, a gap, and the last step that only ends a passage.
+    steps = [[0, 0, 1, 3], [5], [0, 2, 2, contamination.PASSAGES - 1, contamination.PASSAGES]]
+    words = [random.integers(0, 30, len(x)) for x in steps]
+    rows = []
+    for held, ids in zip(steps, words):
+        for start in range(contamination.PASSAGES):
+            inside = [word for step, word in zip(held, ids) if step in (start, start + 1)]
+            if len(inside) > 1:
+                rows.append(np.bincount(inside, weights[inside], 30) / np.linalg.norm(weights[inside]))
+    matrix, basis = np.array(rows), random.standard_normal((30, 4)).astype(np.float32)
+    passages = contamination.SparsePassages.of(
+        pa.array([np.array(x, np.uint8).tobytes() for x in steps]), pa.array([x.astype(np.int32).tobytes() for x in words]), weights)
+    image, total = passages.times(basis), np.zeros_like(basis)
+    passages.add_transposed(image, total)
+    np.testing.assert_allclose(image, matrix @ basis, atol=1e-5)
+    np.testing.assert_allclose(total, matrix.T @ matrix @ basis, atol=1e-4)
+
+
 def test_languages_on_texts_not_learned_from(spark):
     rng = np.random.default_rng(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "ich"], "cc": ["eau", "oi", "que", "men"]}
