@@ -11,8 +11,8 @@ passes instead:
 2. rows are joined to their group's brackets (a small table: groups times
    quantiles); rows below a bracket are only counted, rows inside it are
    counted per distinct value.  Only that narrow slice, about
-   ``6 n / accuracy`` distinct values per quantile, is ranked with a
-   window partitioned by group and quantile.
+   ``6 n / accuracy`` distinct values per quantile, is ranked.  Slices too
+   large for one task are ranked in ranges of values side by side.
 
 Quantile ``p`` of ``n`` sorted values is interpolated at 0-based position
 ``p * (n - 1)``, as NumPy's default does.
@@ -20,18 +20,45 @@ Quantile ``p`` of ``n`` sorted values is interpolated at 0-based position
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricweave.operators.joins import bounded_broadcast
+from metricweave.operators.joins import bounded_broadcast, keys_join, small_side
+from metricweave.sources.sinks import write_table
 
 DEFAULT_ACCURACY = 10_000
 _MARGIN = 3.0
 _SMALL_GROUP_RANKS = 10.0
 _ALL = "__all"
+# About the most distinct values that one task ranks.
+RANKED_AT_ONCE = 1_000_000
+
+
+def ranked_slots(slices: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """``slices`` (keys, __slot, __c) with ``__start``: how many values of the
+    same keys come before the slot; a NULL slot comes first.
+
+    With more than one of ``ranges``, rows are cut into so many ranges of keys
+    and slots of about equal size.  Each is ranked by itself, after the total
+    of the ranges before it."""
+    keys = list(keys)
+    order = F.asc_nulls_first("__slot")
+    if ranges <= 1:
+        running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return slices.withColumn("__start", F.sum("__c").over(running) - F.col("__c"))
+    # Written, so that every use sees the same ranges, even after a lost executor.
+    cut = write_table(slices.repartitionByRange(ranges, *keys, order).withColumn("__range", F.spark_partition_id()),
+                      "quantile_ranges")
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = write_table(cut.groupBy(*keys, "__range").agg(F.sum("__c").alias("__total")).select(
+        *keys, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before")), "quantile_range_starts")
+    inside = ranked_slots(cut, [*keys, "__range"], 1)
+    return keys_join(inside, small_side(before), [*keys, "__range"]).select(
+        *slices.columns, (F.col("__start") + F.col("__before")).alias("__start"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
@@ -79,11 +106,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     slices = (joined.where(F.col("__v") <= F.col("hi"))
               .groupBy(*kcols, "i", slot.alias("__slot"))
               .agg(F.count(F.lit(1)).alias("__c")))
-    running = Window.partitionBy(*kcols, "i").orderBy(F.asc_nulls_first("__slot")) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = slices.select(*kcols, "i", "__slot", "__c",
-                           (F.sum("__c").over(running) - F.col("__c")).alias("__start")) \
-        .where(F.col("__slot").isNotNull())
+    # A slice has at most 8 n / accuracy values, with the sketch's own error.
+    size = stats.agg(F.max("__n").alias("largest"), F.sum("__n").alias("all")).first()
+    share = 2 * (_MARGIN + 1) / accuracy
+    split = (size["largest"] or 0) * share > RANKED_AT_ONCE
+    ranges = math.ceil(size["all"] * share * len(probs) / RANKED_AT_ONCE) if split else 1
+    ranked = ranked_slots(slices, [*kcols, "i"], ranges).where(F.col("__slot").isNotNull())
     meta = bounds.select(*kcols, "i", "__n", "r_lo", "r_hi", "frac")
     picked = ranked.join(meta, [ranked[c].eqNullSafe(meta[c]) for c in kcols + ["i"]], "inner") \
         .select(*[ranked[c].alias(c) for c in kcols + ["i"]], "__slot", "__c", "__start",

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from metricweave.operators import quantiles
 from metricweave.operators.correlation import correlation_matrix
 from metricweave.operators.descriptive import histogram
 from metricweave.operators.joins import bounded_broadcast
@@ -81,3 +82,26 @@ def test_empty_input_gives_no_groups(spark):
     df = spark.createDataFrame([], "g int, v double")
     assert exact_quantiles(df, "v", [0.5], ["g"]).count() == 0
     assert exact_quantiles(df.where(F.lit(False)), "v", [0.5]).count() == 0
+
+
+def test_large_quantile_slices_are_ranked_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "RANKED_AT_ONCE", 50)
+    rows = spark.range(42_000).select(
+        F.when(F.col("id") < 40_000, "hot").when(F.col("id") < 41_000, "small").alias("g"),
+        (F.pmod(F.xxhash64("id"), F.lit(10**9)) / 7).alias("v"))
+    values = rows.toPandas()
+    probs = [0.0, 0.25, 0.5, 0.999]
+    got = {r.g: r for r in exact_quantiles(rows, "v", probs, ["g"], accuracy=1_000).collect()}
+    for group, mine in values.groupby("g", dropna=False)["v"]:
+        found = got[group if isinstance(group, str) else None]
+        assert found.n == len(mine)
+        np.testing.assert_allclose([found[f"q{i}"] for i in range(len(probs))], np.quantile(mine, probs), rtol=1e-12)
+
+
+def test_ranges_rank_like_one_window(spark):
+    # One hot key, a null key, and for each a count of the values below its slice.
+    slices = spark.range(5_000).select(
+        F.when(F.col("id") % 50 > 0, 1).alias("k"), F.when(F.col("id") > 1, F.col("id") * 0.5).alias("__slot"),
+        (F.col("id") % 3 + 1).alias("__c"))
+    one, many = (sorted(quantiles.ranked_slots(slices, ["k"], ranges).collect(), key=repr) for ranges in (1, 20))
+    assert one == many and len(one) == 5_000
