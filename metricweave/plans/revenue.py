@@ -524,7 +524,9 @@ def steps_reached(events: DataFrame, steps: Sequence[str], window_hours: int | N
 
     A user reaches step ``i`` at the first such event at or after the time
     they reached step ``i - 1``.  Built from grouped aggregates and joins on
-    user, never a window over raw events.  A user with a very large share
+    user, never a window over raw events.  Events are read twice: for each user's
+    start, and for the later steps' events in time, which are written and serve
+    every step.  A user with a very large share
     of the events would put all of them in one join task (the per-user
     aggregate after the join keeps the join's partitioning, so adaptive
     execution cannot split it); such hot users are found in the same
@@ -537,24 +539,27 @@ def steps_reached(events: DataFrame, steps: Sequence[str], window_hours: int | N
     ev = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type")
     later = F.col("event_type").isin(steps[1:]) if len(steps) > 1 else F.lit(False)
-    per_user = ev.groupBy("user_id").agg(
+    per_user = write_table(ev.groupBy("user_id").agg(
         F.min(F.when(F.col("event_type") == steps[0], F.col("ts"))).alias("start"),
-        F.count_if(later).alias("__later"))
+        F.count_if(later).alias("__later")), "funnel_users")
     total = per_user.select(F.sum("__later")).scalar()
     bar = F.greatest(F.lit(FUNNEL_HOT_EVENTS).cast("double"), total / _HOT_USER_ROWS)
     hot = per_user.where(F.col("__later") > bar).select("user_id", F.lit(True).alias("__hot"))
-    in_time = F.col("ts") >= F.col("__at")
+    in_time = F.col("ts") >= F.col("start")
     if window_hours is not None:
         in_time &= F.col("ts") <= F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
 
-    reached = per_user.where(F.col("start").isNotNull()).select(
-        "user_id", "start", F.col("start").alias("__at"))
+    started = per_user.where(F.col("start").isNotNull())
+    in_time_events = write_table(
+        _salt(ev.where(later), hot).join(_replicate(started.select("user_id", "start"), hot), ["user_id", "__salt"])
+        .where(in_time).select("user_id", "ts", "event_type"), "funnel_events")
+    reached = started.select("user_id", F.col("start").alias("__at"))
     parts = [reached.select("user_id", F.lit(1).alias("step_no"))]
     for step_no, step in enumerate(steps[1:], start=2):
-        reached = (_salt(ev.where(F.col("event_type") == step), hot)
+        reached = (_salt(in_time_events.where(F.col("event_type") == step), hot)
                    .join(_replicate(reached, hot), ["user_id", "__salt"])
-                   .where(in_time)
-                   .groupBy("user_id").agg(F.first("start").alias("start"), F.min("ts").alias("__at")))
+                   .where(F.col("ts") >= F.col("__at"))
+                   .groupBy("user_id").agg(F.min("ts").alias("__at")))
         parts.append(reached.select("user_id", F.lit(step_no).alias("step_no")))
     stacked = parts[0]
     for part in parts[1:]:
