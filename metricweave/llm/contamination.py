@@ -1,10 +1,12 @@
 """Benchmark passages in a corpus, by latent semantic retrieval.
 
 1. Documents are read in passages of words that overlap by half.  How many documents hold
-   each word of the benchmark gives TF-IDF weights; very common words weigh nothing.
+   each word of the benchmark gives TF-IDF weights.  Common words weigh little, but count:
+   an item that stands in many documents makes its own words common.
 2. A distributed randomised SVD of all passages finds the latent directions of these words;
    together with the benchmark items' own directions they span the search space.
-3. Passages whose cosine with an item in that space is high enough are candidates.
+3. Passages whose cosine with an item in that space is high enough are candidates, and so
+   are those that hold enough of the item's weight, whatever else stands in them.
 4. A candidate counts if the item's words stand in the text in order, nearly all of them
    (longest common subsequence), or most of them together with the item's answer, its last
    sentence, word for word.
@@ -37,8 +39,8 @@ PASSAGE = 2 * STEP
 PASSAGES = 16  # passages of a text in one row
 ROWS_AT_ONCE = 100
 RANK, OVERSAMPLED = 48, 16
-COMMON_SHARE = 0.1  # words in more than this share of the documents weigh nothing
 LEAST_COSINE = 0.5
+LEAST_HELD = 0.4  # share of an item's squared weight
 WHOLE, MOST = 0.8, 0.6  # shares of an item's words in order: enough alone, enough with the answer
 ITEMS_AT_ONCE = 512
 _FOLD = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
@@ -99,10 +101,10 @@ def _document_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.
 
 
 def _passages(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Where the weighted words of each text stand: text_hash, place, steps and words.
+    """Where the benchmark's words stand in each text: text_hash, place, steps and words.
 
     A row holds the passages that begin in ``PASSAGES`` steps of a text, the first at
-    ``place``: the weighted words of these steps and of the next one, each with its step."""
+    ``place``: the benchmark's words in these steps and of the next one, each with its step."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,11 +222,8 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     names, split, answers = [item for item, _ in items], [words_of(text) for _, text in items], [_answer(text) for _, text in items]
     vocabulary = {word: i for i, word in enumerate(sorted({w for words in split for w in words}))}
     counts, documents = _document_counts(docs, vocabulary)
-    common = counts > max(2, COMMON_SHARE * documents)
-    if common.all():  # the benchmark has common words only: all of them count
-        common[:] = False
-    weights = np.where(common, 0.0, np.log((documents + 1) / (counts + 0.5)).clip(0.1))
-    passages = write_table(_passages(docs, {w: i for w, i in vocabulary.items() if not common[i]}), "passages")
+    weights = np.log((documents + 1) / (counts + 0.5)).clip(0.1)
+    passages = write_table(_passages(docs, vocabulary), "passages")
 
     # Long items are looked for by their parts.
     parts = [(item, words[at:at + PASSAGE]) for item, words in enumerate(split) for at in range(0, max(1, len(words) - STEP), STEP)]
@@ -232,13 +231,12 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     for row, (_, words) in zip(queries, parts):
         for word, n in Counter(words).items():
             row[vocabulary[word]] = n * weights[vocabulary[word]]
-        if not row.any():  # no weighted word: its common words are too frequent to search by
-            row[[vocabulary[word] for word in words]] = 1.0
     space, strength, _ = np.linalg.svd(np.column_stack([latent_directions(passages, weights), (queries / np.linalg.norm(
         queries, axis=1, keepdims=True)).T]), full_matrices=False)
     space = space[:, strength > 1e-6].astype(np.float32)
     aims = queries @ space
-    aims = (aims / np.linalg.norm(aims, axis=1, keepdims=True)).astype(np.float32).T
+    sizes = np.linalg.norm(aims, axis=1, keepdims=True)
+    aims, least_held = (aims / sizes).astype(np.float32).T, (LEAST_HELD * sizes).astype(np.float32).T
     owner = np.array([item for item, _ in parts])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +246,8 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 sparse = SparsePassages.of(part.column(2), part.column(3), weights)
                 latent = sparse.times(space)
                 lengths = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                passage, hit = np.nonzero(latent @ aims >= LEAST_COSINE * lengths)
+                alike = latent @ aims
+                passage, hit = np.nonzero((alike >= LEAST_COSINE * lengths) | (alike * sparse.norms >= least_held))
                 found = part.take(pa.array(sparse.rows[passage]))
                 places = found.column(1).to_numpy() + sparse.places[passage] * STEP
                 yield pa.RecordBatch.from_arrays([found.column(0), pa.array(places, pa.int32()), pa.array(owner[hit], pa.int32())],

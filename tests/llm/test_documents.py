@@ -151,6 +151,17 @@ def test_contaminated_documents(spark, docs, empty):
     assert contamination.contaminated_documents(empty.select("doc_id", "text"), benchmark).count() == 0
 
 
+def test_items_in_many_documents_are_found(spark):
+    # Texts made up for this test: a third of them hold the same item.
+    random = np.random.default_rng(8)
+    filler = lambda: " ".join(f"filler{i}" for i in random.integers(0, 500, 40))
+    item = " ".join(f"leaked{i}" for i in range(36))
+    texts = [(i, f"{filler()} {item if i % 3 == 0 else ''} {filler()}") for i in range(90)]
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(f"rare{i}" for i in range(36)))], "item_id long, text string")
+    found = contamination.contaminated_documents(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(0, 90, 3)]
+
+
 def test_sparse_passages_multiply_like_a_matrix():
     random = np.random.default_rng(5)
     weights = random.uniform(0.5, 3, 30)
