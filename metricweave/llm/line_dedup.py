@@ -1,9 +1,11 @@
 """Repeated passages of lines, removed everywhere but at their first place.
 
-Every three consecutive lines of a document are hashed as one window.  Windows that
-occur more than once, in one document or in many, are found with one global
-aggregation.  The occurrence with the smallest (doc_id, position) stays; the lines
-that later occurrences cover are merged and taken out of their documents.
+Long lines are cut into sentences, and long sentences into runs of words, so that a long
+passage has several parts even if it fills a single line.  Every three consecutive parts
+of a document are hashed as one window.  Windows that occur more than once, in one
+document or in many, are found with one global aggregation.  The occurrence with the
+smallest (doc_id, position) stays; the parts that later occurrences cover are merged and
+taken out of their documents.
 """
 
 from __future__ import annotations
@@ -17,31 +19,45 @@ from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
 WINDOW_LINES = 3
+PART_WORDS = 16  # lines with more words are cut; so any lines with over 48 words have more than three parts
+_LONG = rf"^\s*+(?:\S++\s++){{{PART_WORDS}}}\S"
+_SENTENCE_END = r"(?<=[.!?]\s|[。！？])"
+_RUN = rf"\s*+(?:\S++\s*+){{1,{PART_WORDS}}}+|\s++"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _parts(text: Column) -> Column:
+    """The parts of a text in order, each with the number of its line."""
+    def cut(line: Column) -> Column:
+        runs = F.transform(F.split(line, _SENTENCE_END, -1), lambda sentence: F.regexp_extract_all(sentence, F.lit(_RUN), F.lit(0)))
+        return F.when(line.rlike(_LONG), F.flatten(runs)).otherwise(F.array(line))
+
+    return F.flatten(F.transform(_lines(text), lambda line, i: F.transform(
+        cut(line), lambda part: F.struct(i.alias("line"), part.alias("part")))))
+
+
 def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """One row per window that holds some text: hash_a, hash_b (128 bits together),
-    doc_id, text_hash and position (its first line, from 0)."""
+    doc_id, text_hash and position (its first part, from 0).  Spaces that end a part don't count."""
     def hashed(i: Column) -> Column:
-        part = [F.get("lines", i + k) for k in range(window)]
+        part = [F.get("parts", i + k) for k in range(window)]
         return F.struct(i.alias("position"), F.xxhash64(*part).alias("hash_a"),
                         F.xxhash64(F.lit(window), *reversed(part)).alias("hash_b"),
                         reduce(lambda a, b: a | b, [F.length(F.trim(line)) > 0 for line in part]).alias("has_text"))
 
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
-    windows = (lines.filter(F.size("lines") >= window)
-               .select("doc_id", "text_hash", F.explode(F.transform(
-                   F.sequence(F.lit(0), F.size("lines") - window), hashed)).alias("w")))
+    parts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.transform(_parts(F.col("text")), lambda p: F.rtrim(p["part"])).alias("parts"))
+    starts = F.when(F.size("parts") >= window, F.sequence(F.lit(0), F.size("parts") - window))
+    windows = parts.select("doc_id", "text_hash", F.explode(F.transform(starts, hashed)).alias("w"))
     return windows.filter("w.has_text").select("w.hash_a", "w.hash_b", "doc_id", "text_hash", "w.position")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """Per document with repeats: doc_id, text_hash and ``covered``, the line
-    numbers that later occurrences cover."""
+    """Per document with repeats: doc_id, text_hash and ``covered``, the numbers
+    of the parts that later occurrences cover."""
     windows = line_windows(docs, window)
     place = F.struct("doc_id", "text_hash", "position")
     # Written so that the join below reads two plain tables: adaptive execution can
@@ -50,7 +66,7 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
                            .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
                            .filter("times > 1").drop("times"), "repeated_windows")
     same_document = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
-    # Lines of the first occurrence stay also where a later one overlaps it.
+    # Parts of the first occurrence stay also where a later one overlaps it.
     begin = F.when(same_document, F.greatest("position", F.col("first.position") + window)).otherwise(F.col("position"))
     later = (windows.join(repeated, ["hash_a", "hash_b"])
              .filter(~same_document | (F.col("position") > F.col("first.position")))
@@ -63,24 +79,28 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the columns n_lines
-    and n_removed.
+    and n_removed, the lines taken out whole or in part.
 
-    Documents with fewer lines than a window, and null or empty texts, stay as they
-    are.  Windows of blank lines don't count.  Rows equal in doc_id and text are one
+    Documents with fewer parts than a window, and null or empty texts, stay as they
+    are.  Windows of blank parts don't count.  Rows equal in doc_id and text are one
     document given twice: all of them get the same result.  A document that repeats
     others line by line keeps an empty text."""
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     found = repeated_lines(docs, window).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "covered")
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64("text").alias("__text_hash")).join(
         found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left")
-    lines = _lines(F.col("text"))
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    rest = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+    parts = F.when(F.col("covered").isNotNull(), _parts(F.col("text")))
+    joined = joined.withColumn("__parts", parts)
+    joined = joined.withColumn("__places", F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), F.col("covered")))
+    line = lambda i: F.get("__parts", i)["line"]
+    new_line = lambda i, k: (k > 0) & (line(i) != line(F.get("__places", k - 1)))
+    rest = F.array_join(F.transform("__places", lambda i, k: F.concat(
+        F.when(new_line(i, k), "\n").otherwise(""), F.get("__parts", i)["part"])), "")
     return joined.select(
         *[(F.when(F.col("covered").isNull(), F.col("text")).otherwise(rest).alias(c) if c == "text" else F.col(f"`{c}`"))
           for c in kept],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed"))
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text")))).alias("n_lines"),
+        F.when(F.col("covered").isNull(), 0).otherwise(F.size(F.array_distinct(F.transform("covered", line)))).alias("n_removed"))
 
 
 def deduplicated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,16 @@ def test_repeated_lines_stay_at_their_first_place(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_long_passages_in_one_line_are_removed(spark):
+    # Texts made up for this test.
+    prose = " ".join(f"The {i} of them went {i} times to the sea and back." for i in range(6))
+    run = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, prose), (2, prose), (3, f"Own start.\nBefore it. {prose} After it.\nOwn end."), (4, run), (5, f"{run}\nmore")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in rows} == {
+        1: (prose, 1, 0), 2: ("", 1, 1), 3: ("Own start.\nBefore it. After it.\nOwn end.", 3, 1), 4: (run, 1, 0), 5: ("more", 2, 1)}
+
+
 def test_near_duplicates(docs, empty):
     rows = near_duplicates.near_duplicates(docs, words=4).collect()
     assert len(rows) == len(TEXTS)
