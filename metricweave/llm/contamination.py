@@ -39,7 +39,7 @@ PASSAGE = 2 * STEP
 PASSAGES = 16  # passages of a text in one row
 ROWS_AT_ONCE = 100
 RANK, OVERSAMPLED = 48, 16
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.35
 LEAST_HELD = 0.4  # share of an item's squared weight
 WHOLE, MOST = 0.8, 0.6  # shares of an item's words in order: enough alone, enough with the answer
 ITEMS_AT_ONCE = 512

@@ -172,6 +172,20 @@ def test_items_in_many_documents_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(0, 90, 3)]
 
 
+def test_items_without_their_rarest_words_are_found(spark):
+    # Texts made up for this test: the item's usual words stand in 27 of 90 documents each.
+    random = np.random.default_rng(3)
+    usual = [f"usual{i}" for i in range(8)]
+    texts = [[f"filler{i}" for i in random.integers(0, 500, 40)] for _ in range(90)]
+    texts[0] += usual
+    for word in usual:
+        for i in random.choice(np.arange(1, 90), 26, replace=False):
+            texts[i].insert(random.integers(0, 40), word)
+    benchmark = spark.createDataFrame([(1, " ".join(["rare1", *usual, "rare2"]))], "item_id long, text string")
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert [r["doc_id"] for r in contamination.contaminated_documents(documents, benchmark).collect()] == [0]
+
+
 def test_sparse_passages_multiply_like_a_matrix():
     random = np.random.default_rng(5)
     weights = random.uniform(0.5, 3, 30)
