@@ -86,9 +86,10 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     """Learns from ``labelled`` (text, lang); None if it holds no text with letters.
 
     Texts are picked by a hash, about ``per_language`` of each language, and reduced
-    to features on the executors."""
+    to features on the executors.  Copies of a text count once."""
     labelled = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], per_language / row["count"])])
@@ -98,7 +99,7 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: None if (x := ngram_features(text)) is None else x.astype(np.float32).tobytes())
 
-    sample = (labelled.filter(draw < F.element_at(shares, F.col("lang"))).select("lang", features("text").alias("x"))
+    sample = (labelled.filter(draw < F.element_at(shares, F.col("lang"))).distinct().select("lang", features("text").alias("x"))
               .filter("x is not null").limit(2 * per_language * len(counts)).collect())
     languages = sorted({row["lang"] for row in sample})
     if not languages:

@@ -217,3 +217,5 @@ def test_languages_on_texts_not_learned_from(spark):
     rows = spark.createDataFrame(new, "text string, lang string").select("lang", languages.language_of("text", model).alias("p")).collect()
     assert all(r["p"]["lang_pred"] == r["lang"] and 0 <= r["p"]["score"] <= 1 for r in rows)
     assert languages.fit_languages(labelled.limit(0)) is None
+    copies = spark.createDataFrame([("kalo mitu", "aa")] * 20_000, "text string, lang string")
+    assert languages.fit_languages(labelled.union(copies), per_language=20).languages == list(syllables)
