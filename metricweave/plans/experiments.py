@@ -227,19 +227,27 @@ def _stirling_error(x: Column) -> Column:
     return F.when(x > 15, series).otherwise(exact)
 
 
-def _deviance(x: Column, mean: Column) -> Column:
-    """x * log(x / mean) + mean - x, without cancellation where x is near the mean."""
-    d = (x - mean) / mean
-    series = sum(((-1) ** j * F.pow(d, F.lit(float(j))) / (j * (j - 1)) for j in range(3, 16)), d * d / 2)
-    return mean * F.when(F.abs(d) < 0.1, series).otherwise((1 + d) * F.log1p(d) - d)
+def _deviance_rate(d: Column) -> Column:
+    """(1 + d) * log(1 + d) - d, without cancellation where d is near 0."""
+    series = F.lit(0.0)
+    for j in range(15, 1, -1):
+        series = series * d + (-1) ** j / (j * (j - 1))
+    return F.when(F.abs(d) < 0.1, series * d * d).otherwise((1 + d) * F.log1p(d) - d)
 
 
 def _log_binomial(k: Column, n: Column, hits: Column, total: Column) -> Column:
     """Log-probability of ``k`` hits in ``n`` draws that each hit with hits / total."""
-    p, misses = hits / total, total - hits
-    inner = (_stirling_error(n) - _stirling_error(k) - _stirling_error(n - k) - _deviance(k, n * p)
-             - _deviance(n - k, n * misses / total) + 0.5 * F.log(n / (2 * math.pi * k * (n - k))))
-    return F.when(k == 0, n * F.log1p(-p)).when(k == n, n * F.log(p)).otherwise(inner)
+    def side(part: Column) -> Column:
+        """What hits or misses add: ``of`` is their number, ``mean`` the expected one."""
+        return _stirling_error(part["of"]) + part["mean"] * _deviance_rate(part["d"])
+
+    def part(of: Column, mean: Column) -> Column:
+        return F.struct(of.alias("of"), mean.alias("mean"), ((of - mean) / mean).alias("d"))
+
+    # Both sides go through one expression, which keeps the plan small.
+    sides = F.transform(F.array(part(k, n * hits / total), part(n - k, n * (total - hits) / total)), side)
+    inner = _stirling_error(n) - sides[0] - sides[1] + 0.5 * F.log(n / (2 * math.pi * k * (n - k)))
+    return F.when(k == 0, n * F.log1p(-hits / total)).when(k == n, n * F.log(hits / total)).otherwise(inner)
 
 
 def _log_hypergeometric(k: Column, row: Column, hits: Column, total: Column) -> Column:
@@ -247,14 +255,42 @@ def _log_hypergeometric(k: Column, row: Column, hits: Column, total: Column) ->
 
     A ratio of binomial probabilities in saddle-point form: its terms stay small, so
     it keeps its digits also for tables of billions of rows."""
-    return (_log_binomial(k, row, hits, total) + _log_binomial(hits - k, total - row, hits, total)
-            - _log_binomial(hits, total, hits, total))
+    draws = F.array(*[F.struct(a.alias("k"), b.alias("n")) for a, b in ((k, row), (hits - k, total - row), (hits, total))])
+    logs = F.transform(draws, lambda draw: _log_binomial(draw["k"], draw["n"], hits, total))
+    return logs[0] + logs[1] - logs[2]
 
 
-# Possible tables of one group handled by one task.
+# Possible tables of one group that are summed together.
 FISHER_CHUNK = 10_000
 
 
+def _likeliest(start: Column, end: Column, row: Column, hits: Column, total: Column) -> Column:
+    """Of the tables with ``start`` to ``end`` in a cell the one with the largest probability."""
+    return F.greatest(start, F.least(end, F.floor((row + 1) * (hits + 1) / (total + 2))))
+
+
+def _chunk_sum(start: Column, end: Column, top: Column, limit: Column, row: Column, hits: Column, total: Column) -> Column:
+    """Probability of the tables with ``start`` to ``end`` in a cell, of those up to ``limit``, both
+    relative to the likeliest of them, ``top``.
+
+    Each table follows from its neighbour by a ratio of whole numbers.  Going down from the
+    likeliest on both sides, products can only fade out where they no longer count."""
+    def summed(first: Column, last: Column, step: int, ratio) -> Column:
+        def add(sums: Column, k: Column) -> Column:
+            p = sums["p"] * ratio(k.cast("double"))
+            return F.struct(p.alias("p"), (sums["sum"] + F.when(p <= sums["limit"], p).otherwise(0.0)).alias("sum"),
+                            sums["limit"].alias("limit"))
+
+        # ``limit`` is handed on with the sums, so it is computed once and not for every table.
+        none = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("sum"), limit.alias("limit"))
+        tables = F.when((last - first) * step >= 0, F.sequence(first, last, F.lit(step).cast("bigint")))
+        return F.coalesce(F.aggregate(tables, none, add, lambda sums: sums["sum"]), F.lit(0.0))
+
+    up = summed(top + 1, end, 1, lambda k: (row - k + 1) * (hits - k + 1) / (k * (total - row - hits + k)))
+    down = summed(top - 1, start, -1, lambda k: (k + 1) * (total - row - hits + k + 1) / ((row - k) * (hits - k)))
+    return up + down + F.when(limit >= 1, 1.0).otherwise(0.0)
+
+
 def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds ``odds_ratio`` (b over a) and ``fisher_p`` to one row per group with its 2x2 table.
 
@@ -268,23 +304,23 @@ def with_fisher(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .when(a1 * b0 == 0, F.when(a0.cast("double") * b1 > 0, F.lit(float("inf"))))
             .otherwise(a0.cast("double") * b1 / (a1.cast("double") * b0)))
 
-    margins = [m.cast("double").alias(name) for name, m in (("__row", row_a), ("__hits", col_1), ("__n", n))]
-
-    def log_p(k: Column) -> Column:
-        return _log_hypergeometric(k.cast("double"), F.col("__row"), F.col("__hits"), F.col("__n"))
-
     lo, hi = F.greatest(F.lit(0).cast("bigint"), row_a + col_1 - n), F.least(row_a, col_1)
     starts = F.when(~degenerate, F.sequence(lo, hi, F.lit(FISHER_CHUNK).cast("bigint")))
     # A given number of partitions is not merged again, however few bytes the chunks have.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = cells.select("*", *margins, F.explode_outer(starts).alias("__start")).repartition(tasks, *by, "__start")
-    ends = F.least(hi, F.col("__start") + FISHER_CHUNK - 1)
-    tables = (chunks.select("*", F.explode_outer(F.sequence("__start", ends)).alias("__k"))
-              .select("*", F.when(F.col("__k").isNotNull(), log_p(F.col("__k"))).alias("__lp"),
-                      F.when(F.col("__k").isNotNull(), log_p(a1)).alias("__seen")))
-    counted = F.col("__lp") <= F.col("__seen") + F.log1p(F.lit(FISHER_TIE_SLACK))
+    chunks = cells.select("*", F.explode_outer(starts).alias("__start")).repartition(tasks, *by, "__start")
+    margins = [m.cast("double").alias(name) for name, m in (("__row", row_a), ("__hits", col_1), ("__n", n))]
+    shape = [F.col(c) for c in ("__row", "__hits", "__n")]
+    span = [F.col("__start"), F.col("__end")]
+    # Only two tables of a chunk go through the logarithms: the likeliest and the observed one.
+    log_p = F.transform(F.array("__top", a1), lambda k: _log_hypergeometric(k.cast("double"), *shape))
+    limit = F.exp(F.col("__log_p")[1] - F.col("__log_p")[0]) * (1 + FISHER_TIE_SLACK)
+    chunks = (chunks.select("*", *margins, F.least(hi, F.col("__start") + FISHER_CHUNK - 1).alias("__end"))
+              .select("*", _likeliest(*span, *shape).alias("__top"))
+              .select("*", F.when(F.col("__start").isNotNull(), log_p).alias("__log_p"))
+              .select("*", (F.exp(F.col("__log_p")[0]) * _chunk_sum(*span, F.col("__top"), limit, *shape)).alias("__p")))
     rest = [c for c in cells.columns if c not in by]
-    sums = tables.groupBy(*by).agg(*[F.first(c).alias(c) for c in rest], F.sum(F.when(counted, F.exp("__lp"))).alias("__p"))
+    sums = chunks.groupBy(*by).agg(*[F.first(c).alias(c) for c in rest], F.sum("__p").alias("__p"))
     return sums.select(*by, *rest, odds.alias("odds_ratio"),
                        F.when(degenerate, F.lit(1.0)).otherwise(F.least("__p", F.lit(1.0))).alias("fisher_p"))
 

@@ -1,6 +1,8 @@
 """A/B test evaluation against reference SQL and textbook formulas."""
 
+import fractions
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +275,18 @@ def test_bootstrap_of_small_arms(spark):
     for values in ([1.0], [0.0, 1.0, 1.0]):
         row = resampling.bootstrap_mean(spark.createDataFrame([(v,) for v in values], "v double"), "v").first()
         assert row["n"] == len(values) and 0 <= row["ci_low"] <= row["mean"] <= row["ci_high"] <= 1
+
+
+@pytest.mark.parametrize("chunk", [10_000, 7])
+def test_fisher_equals_exact_fractions(spark, monkeypatch, chunk):
+    monkeypatch.setattr(experiments, "FISHER_CHUNK", chunk)
+    draw = random.Random(1)
+    tables = [[draw.randint(0, most) for _ in range(4)] for most in (3, 30, 900) for _ in range(12)]
+    tables = [t for t in tables if all((t[0] + t[1], t[2] + t[3], t[0] + t[2], t[1] + t[3]))]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(tables)], "g long, a0 long, a1 long, b0 long, b1 long")
+    for row in experiments.with_fisher(rows, ["g"]).collect():
+        drawn, hits, total = row.a0 + row.a1, row.a1 + row.b1, row.a0 + row.a1 + row.b0 + row.b1
+        ways = [math.comb(hits, k) * math.comb(total - hits, drawn - k) for k in range(max(0, drawn + hits - total), min(drawn, hits) + 1)]
+        seen = math.comb(hits, row.a1) * math.comb(total - hits, row.a0)
+        want = fractions.Fraction(sum(w for w in ways if w <= seen), math.comb(total, drawn))
+        assert math.isclose(row.fisher_p, float(want), rel_tol=1e-10)
