@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from metricweave.sources.csv_records import csv_records, without_header
 from metricweave.sources.schemas import SCHEMAS
 
 # Texts that pandas' CSV reader treats as missing by default.
@@ -41,11 +42,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     Every field is read as text, pandas' missing-value tokens become NULL,
     then columns are cast to ``schema`` when given; timestamps without a zone are UTC.
     Without a schema, columns of whole numbers become ``bigint`` and other numeric
-    columns ``double``.  Texts may hold line breaks; ``multiline=False`` rules them
-    out, which lets Spark split one large file over many tasks.
+    columns ``double``.  Texts may hold line breaks; a large file is still read by many
+    tasks.  ``multiline=False`` rules them out and reads the files directly.  All files must
+    have the same columns in the same order.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
+    if multiline:
+        names, records = without_header(csv_records(spark, path))
+        schema_of_texts = StructType([StructField(name, StringType()) for name in _distinct_names(names)])
+        fields = F.from_csv("text", schema_of_texts.toDDL(), {"escape": '"', "multiLine": "true"})
+        raw = records.select(fields.alias("r")).select("r.*")
+    else:
+        raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     cleaned = raw.select([
         F.when(F.col(c).isin(PANDAS_MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in raw.columns
@@ -56,6 +63,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return cleaned.select([F.col(c).try_cast(kinds[c]).alias(c) if kinds[c] else F.col(c) for c in cleaned.columns])
 
 
+def _distinct_names(header: list[str]) -> list[str]:
+    """Column names as Spark gives them: ``_c`` and the place for an empty one, and the place
+    added to names that occur more than once."""
+    lower = [name.lower() for name in header]
+    return [f"_c{i}" if not name else f"{name}{i}" if lower.count(name.lower()) > 1 else name for i, name in enumerate(header)]
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, TimestampType):
