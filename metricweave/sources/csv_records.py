@@ -33,9 +33,9 @@ _FIELDS = rf'(?:(?:"{_CLOSED}|(?!")[^,]*+)(?:,|\Z))*+'
 _OPEN_AFTER_OUTSIDE = re.compile(rf'{_FIELDS}"', re.DOTALL).match
 _CLOSE = re.compile(_CLOSED, re.DOTALL).match
 
-# Both answers for a line: index 0 if its range begins outside a quoted text, 1 if inside.
-_LINES = ("file long, range long, line long, text string, inside array<boolean>, after array<boolean>, "
-          "record array<long>")
+# Both answers for a line: 0 if its range begins outside a quoted text, 1 if inside.
+_ANSWERS = {"inside": "boolean", "after": "boolean", "record": "long"}
+_LINES = "file long, range long, line long, text string, " + ", ".join(f"{name}{k} {kind}" for name, kind in _ANSWERS.items() for k in (0, 1))
 
 
 def leaves_open(line: str, inside: bool) -> bool:
@@ -51,11 +51,6 @@ def leaves_open(line: str, inside: bool) -> bool:
     return _OPEN_AFTER_OUTSIDE(line) is not None
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> pa.Array:
-    values = np.stack([first, second], axis=1).ravel()
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, 2, dtype=np.int32)), pa.array(values))
-
-
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place, states, records, line = None, [False, True], [-1, -1], 0
     for batch in batches:
@@ -85,13 +80,14 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begun = [np.maximum(np.maximum.accumulate(np.where(x, -1, lines)), last) for x, last in zip(inside, records)]
             records, line = [int(b[-1]) for b in begun], line + len(lines)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(lines), texts, _pairs(*inside), _pairs(*after), _pairs(*begun)],
-                names=["file", "range", "line", "text", "inside", "after", "record"])
+                [part.column(0), part.column(1), pa.array(lines), texts, *map(pa.array, inside + after + begun)],
+                names=["file", "range", "line", "text", *(f"{name}{k}" for name in _ANSWERS for k in (0, 1))])
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
     """Per range: whether it begins inside a quoted text, and the record that is open there."""
-    ends = lines.groupBy("file", "range").agg(F.max_by(F.struct("after", "record"), "line").alias("end"))
+    last = F.struct(F.array("after0", "after1").alias("after"), F.array("record0", "record1").alias("record"))
+    ends = lines.groupBy("file", "range").agg(F.max_by(last, "line").alias("end"))
 
     def carried(ranges: pd.DataFrame) -> pd.DataFrame:
         inside, record, rows = False, (-1, -1), []
@@ -108,35 +104,33 @@ def _range_starts(lines: DataFrame) -> DataFrame:
         carried, "file long, range long, starts_inside boolean, open_range long, open_line long")
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of UTF-8 CSV files: file (a hash of its name), range and line (where the record
-    begins) and text.  Records keep their line breaks; empty lines between them are left out.
-    A quoted text that is never closed raises an error."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), F.col("value").alias("text"))
-    lines = write_table(raw.mapInArrow(_marked, _LINES), "csv_lines")
-    starts = small_side(write_table(_range_starts(lines), "csv_ranges"))
-    chosen = F.col("starts_inside").cast("int")
-    known = F.get("record", chosen) >= 0
+def _joined(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records from marked lines: file, range, line and text."""
+    inside, after, record = (F.when(F.col("starts_inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0")) for name in _ANSWERS)
     placed = lines.join(starts, ["file", "range"]).select(
-        "file", F.when(known, F.col("range")).otherwise(F.col("open_range")).alias("begin"),
-        F.when(known, F.get("record", chosen)).otherwise(F.col("open_line")).alias("record"), "range", "line", "text",
-        (F.get("inside", chosen) | F.get("after", chosen)).alias("shared"))
-    whole = placed.filter("not shared").select("file", F.col("begin").alias("range"), F.col("record").alias("line"), "text")
+        "file", F.when(record >= 0, F.col("range")).otherwise(F.col("open_range")).alias("begin"),
+        F.when(record >= 0, record).otherwise(F.col("open_line")).alias("record"), "range", "line", "text", (inside | after).alias("shared"))
+    whole = placed.filter("not shared").select("file", "range", "line", "text")
     joined = (placed.filter("shared").groupBy("file", "begin", "record")
               .agg(F.array_sort(F.collect_list(F.struct("range", "line", "text"))).alias("parts"))
               .select("file", F.col("begin").alias("range"), F.col("record").alias("line"), F.array_join("parts.text", "\n").alias("text")))
-    trimmed = F.regexp_replace("text", "\r$", "")  # of a line that ends with \r\n
-    return whole.unionByName(joined).withColumn("text", trimmed).filter("text <> ''")
-
-
-def without_header(records: DataFrame) -> tuple[list[str], DataFrame]:
-    """Column names from the header of a file, and the records without the files' headers."""
-    first = records.filter("range = 0").groupBy("file").agg(F.min("line").alias("line"), F.min_by("text", "line").alias("header"))
-    first = write_table(first, "csv_headers")
-    header = first.orderBy("file").first()
-    if header is None:
-        return [], records
-    names = next(csv.reader([header["header"].removeprefix("\ufeff")]))
-    first = first.select("file", F.lit(0).cast("long").alias("range"), "line")
-    return names, records.join(small_side(first), ["file", "range", "line"], "left_anti")
+    text = F.when(F.endswith("text", F.lit("\r")), F.expr("left(text, length(text) - 1)")).otherwise(F.col("text"))  # ended with \r\n
+    return whole.unionByName(joined).withColumn("text", text).filter("text <> ''")
+
+
+def csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Column names from the header, and all other records of UTF-8 CSV files: file (a hash of
+    its name), range and line (where the record begins) and text.
+
+    Every file has a header, which must lie in its first range.  Records keep their line
+    breaks; empty lines between them are left out.  A quoted text that is never closed raises
+    an error.  Without any line there are no names."""
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), F.col("value").alias("text"))
+    lines = write_table(raw.mapInArrow(_marked, _LINES), "csv_lines")
+    starts = small_side(write_table(_range_starts(lines), "csv_ranges"))
+    headers = write_table(_joined(lines.filter("range = 0"), starts).groupBy("file", "range").agg(
+        F.min("line").alias("line"), F.min_by("text", "line").alias("header")), "csv_headers")
+    first = headers.orderBy("file").first()
+    names = next(csv.reader([first["header"].removeprefix("\ufeff")])) if first else []
+    return names, _joined(lines, starts).join(small_side(headers.drop("header")), ["file", "range", "line"], "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from metricweave.sources.csv_records import csv_records, without_header
+from metricweave.sources.csv_records import csv_records
 from metricweave.sources.schemas import SCHEMAS
 
 # Texts that pandas' CSV reader treats as missing by default.
@@ -47,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     have the same columns in the same order.
     """
     if multiline:
-        names, records = without_header(csv_records(spark, path))
+        names, records = csv_records(spark, path)
         schema_of_texts = StructType([StructField(name, StringType()) for name in _distinct_names(names)])
         fields = F.from_csv("text", schema_of_texts.toDDL(), {"escape": '"', "multiLine": "true"})
         raw = records.select(fields.alias("r")).select("r.*")
