@@ -20,8 +20,10 @@ crosses it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ from metricweave.functions.stats import normal_quantile, regularized_gamma_q
 # function instead of as a sum of c Poisson(1) draws.  Both are exact.
 SUMMED_DRAWS = 32
 
+# Rows whose weights are drawn at once: 8 MB with 1,000 replicates.
+ROWS_PER_PRODUCT = 1_000
+
 
 def _poisson1_cdf(k_max: int = 12) -> list[float]:
     """P(X <= k) for X ~ Poisson(1), k = 0..k_max."""
@@ -107,6 +112,35 @@ def replicate_weights(counted: DataFrame, key_cols: Sequence[str], count_col: st
     return single.unionByName(few).unionByName(many)
 
 
+def replicate_sums(counted: DataFrame, key_cols: Sequence[str], count_col: str, values: dict[str, Column],
+                   replicates: int, seed: int) -> DataFrame:
+    """Per replicate ``r``: ``w``, the sum of the rows' weights, and each of ``values`` summed by
+    weight.
+
+    A row counted ``c`` times weighs Poisson(``c``) in every replicate, drawn from a generator that
+    its keys seed.  Each batch of rows is one product of two matrices, weights by values, and
+    a task adds up its batches, so rows are never multiplied by the replicates."""
+    names = list(values)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((replicates, len(names) + 1))
+        for batch in batches:
+            keys, counts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            held = np.column_stack([np.ones(len(keys)), *(batch.column(i + 2).to_numpy() for i in range(len(names)))])
+            for at in range(0, len(keys), ROWS_PER_PRODUCT):
+                weights = [np.random.Generator(np.random.Philox(key=k % 2 ** 64)).poisson(c, replicates)
+                           for k, c in zip(keys[at:at + ROWS_PER_PRODUCT], counts[at:at + ROWS_PER_PRODUCT])]
+                sums += np.array(weights, dtype=np.float64).T @ held[at:at + ROWS_PER_PRODUCT]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(replicates)), *map(pa.array, sums.T.copy())], names=["r", "w", *names])
+
+    rows = counted.select(F.xxhash64(F.lit(seed), *key_cols).alias("key"), F.col(count_col).cast("long"),
+                          *[value.cast("double").alias(name) for name, value in values.items()])
+    # Few bytes, much work: a given number of partitions is not merged again.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = rows.repartition(tasks, "key").mapInArrow(added, ", ".join(["r long", *(f"{name} double" for name in ("w", *names))]))
+    return partial.groupBy("r").agg(*[F.sum(name).alias(name) for name in ("w", *names)])
+
+
 def bootstrap_mean(df: DataFrame, value: str, by: Sequence[str] = (), replicates: int = 1000,
                    seed: int = 0, level: float = 0.95) -> DataFrame:
     """Mean of ``value`` per group with a percentile bootstrap interval.
@@ -138,8 +172,8 @@ def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicat
 
     Returns ``k``, ``x``, ``fitted`` (exact fit) and ``band_low`` /
     ``band_high``.  Each replicate refits the line from weighted co-moments
-    of centred values; that is one grouped sum per replicate, without a
-    shuffle of raw rows.  All grid points are returned; the line and its band
+    of centred values, which tasks sum up for all replicates at once, without a
+    shuffle of weighted rows.  All grid points are returned; the line and its band
     are null where ``x`` does not vary."""
     pts = df.select(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")) \
         .where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
@@ -151,15 +185,12 @@ def bootstrap_line_band(df: DataFrame, x: str, y: str, grid: int = 100, replicat
     mn, mx = summary.getField("mn"), summary.getField("mx")
     ax, ay = summary.getField("ax"), summary.getField("ay")
     counted = pts.groupBy("__x", "__y").agg(F.count(F.lit(1)).alias("__c"))
-    weighted = replicate_weights(counted, ["__x", "__y"], "__c", replicates, seed)
-    dx, dy, w = F.col("__x") - ax, F.col("__y") - ay, F.col("w")
-    fits = weighted.groupBy("r").agg(
-        F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
-        F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
-    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), den)
+    dx, dy = F.col("__x") - ax, F.col("__y") - ay
+    fits = replicate_sums(counted, ["__x", "__y"], "__c", {"sx": dx, "sy": dy, "sxx": dx * dx, "sxy": dx * dy}, replicates, seed)
+    den = F.col("w") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.try_divide(F.col("w") * F.col("sxy") - F.col("sx") * F.col("sy"), den)
     fits = fits.where(den > 0).select(
-        "r", slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a"))
+        "r", slope.alias("b"), ((F.col("sy") - slope * F.col("sx")) / F.col("w")).alias("a"))
     step = (mx - mn) / (grid - 1)
     xk = mn + F.col("k") * step
     curves = fits.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k")) \

@@ -9,6 +9,7 @@ from metricweave.operators.correlation import correlation_matrix
 from metricweave.operators.descriptive import histogram
 from metricweave.operators.joins import bounded_broadcast
 from metricweave.operators.quantiles import exact_quantiles
+from metricweave.operators.resampling import replicate_sums
 
 
 def _hinted(df) -> bool:
@@ -105,3 +106,17 @@ def test_ranges_rank_like_one_window(spark):
         (F.col("id") % 3 + 1).alias("__c"))
     one, many = (sorted(quantiles.ranked_slots(slices, ["k"], ranges).collect(), key=repr) for ranges in (1, 20))
     assert one == many and len(one) == 5_000
+
+
+def test_replicate_sums_do_not_depend_on_partitions(spark):
+    # Made-up points, one of them counted very often.
+    points = spark.createDataFrame([(float(i), i % 7 + 1) for i in range(300)] + [(-1.0, 10 ** 9)], "x double, n long")
+
+    def sums(rows):
+        return np.array(sorted(map(tuple, replicate_sums(rows, ["x"], "n", {"sx": F.col("x")}, 200, 5).collect())))
+
+    once, again = sums(points.repartition(1)), sums(points.repartition(9))
+    assert once[:, 0].tolist() == list(range(200)) and np.allclose(once, again, rtol=1e-12)
+    weights = sums(points.where("n < 8"))[:, 1]
+    total = sum(i % 7 + 1 for i in range(300))
+    assert abs(weights.mean() - total) < 4 * (total / 200) ** 0.5 and 0.8 < weights.var() / total < 1.25
