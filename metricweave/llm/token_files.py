@@ -32,7 +32,7 @@ from metricweave.sources.tables import read_table
 BLOCK_IDS = 256
 MAX_BITS = 18
 IDS_PER_BUCKET = 32_000_000  # about 50 MB of payload
-BATCH_IDS = 4_000_000  # ids coded or decoded at once in a task
+BATCH_IDS = 500_000  # ids coded or decoded at once in a task
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
