@@ -7,7 +7,8 @@ ids of pieces it has met and asks the library only for new ones.
 
 Texts are cut only where the library's own cut is certain: before white space
 that follows something else, and between a Latin letter or digit and a
-punctuation mark.  Texts with unusual white space around such a place, and
+punctuation mark.  (A capital I with a dot is no such letter: in lower case its dot stands alone
+and joins the mark.)  Texts with unusual white space around such a place, and
 tokenizers whose rules may look across it, are encoded whole.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Callable
 
 _SPACE = r"\t\n\x0b\x0c\r "
 _PIECES = re.compile(
-    rf"[{_SPACE}]*(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]++(?=[,.;:!?])|[^{_SPACE}]+)|[{_SPACE}]+"
+    rf"[{_SPACE}]*(?:[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[,.;:!?])|[^{_SPACE}]+)|[{_SPACE}]+"
 ).findall
 # White space outside ASCII, directly before ASCII white space: one run for
 # the library, so the text may not be cut there.

@@ -40,7 +40,7 @@ def ordered(rows):
 def test_pieces_give_the_ids_of_the_whole_text(name):
     path = tokenizer_path(name)
     library, encode = load_tokenizer(path), id_encoder(path)
-    odd = ["a \n b", "\t\n b", "x\xa0\n b", "don't, it's;\t\tok  ", " ,a.b..c 1,000.5 a_,b", "a\x1cb !\x1cb", "'s 'S I'LL,", "ΑΣ, İx²,3½."]
+    odd = ["a \n b", "\t\n b", "x\xa0\n b", "don't, it's;\t\tok  ", " ,a.b..c 1,000.5 a_,b", "a\x1cb !\x1cb", "'s 'S I'LL,", "ΑΣ, İx²,3½.", "ŞEHRİ. İ, İİ! aİ;b"]
     for text in odd + [text for _, text in TEXTS if text]:
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
