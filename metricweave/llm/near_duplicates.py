@@ -177,4 +177,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on runs of four words."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), words=4)
-    return found.select("doc_id", "n_shingles", "component_id", "kept")
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
