@@ -222,7 +222,7 @@ def _links(units: DataFrame, cosine: float, seed: int) -> DataFrame:
     passes = passes_needed(count, cosine)
     while count > 1:
         blocks = math.ceil(count / COMPARED_AT_ONCE)
-        if passes >= blocks:
+        if tried and passes >= blocks:  # the few that may still miss a link
             found.append(_all_links(rest, blocks, cosine))
             break
         passes = min(passes, PASSES_AT_ONCE)
@@ -274,7 +274,7 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.95, seed: int = 7) -> Dat
     units = write_table(_units(rows).groupBy("node").agg(F.min("unit").alias("unit")), "unit_vectors")
     labels = connected_components(_links(units, cosine, seed))
     counts = write_table(_link_counts(units, labels, cosine).join(labels, "node"), "link_counts")
-    return rows.join(counts, F.col("vec_id") == F.col("node"), "left").select(
+    return rows.select("vec_id").join(counts, F.col("vec_id") == F.col("node"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         (F.col("vec_id").isNull() | (F.coalesce("component", "vec_id") == F.col("vec_id"))).alias("kept"))
