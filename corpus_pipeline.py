@@ -32,7 +32,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes repeated passages out of the texts, and out the documents that have nothing
     else.  ``n_chars`` follows the text."""
-    found = remove_repeated_lines(docs)
+    # Written first: filters on the new text would otherwise make it anew for every use.
+    found = write_table(remove_repeated_lines(docs), "texts_without_repeats")
     changed = F.col("n_removed") > 0
     kept = found.filter(~changed | (F.length(F.trim("text")) > 0))
     if "n_chars" in docs.columns:
