@@ -66,7 +66,10 @@ def merge_into_fact(batch: DataFrame, fact_path: str) -> int:
     rows = batch.select(*FACT_COLUMNS).distinct().withColumn(PARTITION_COLUMN, F.to_date("loaded_at"))
     new = rows
     if _path_exists(spark, fact_path):
-        existing = spark.read.parquet(fact_path).where(F.col(PARTITION_COLUMN).isin(days))
+        loaded = F.col(PARTITION_COLUMN).isin([day for day in days if day is not None])
+        if None in days:
+            loaded |= F.col(PARTITION_COLUMN).isNull()
+        existing = spark.read.parquet(fact_path).where(loaded)
         cond = [rows[c].eqNullSafe(existing[c]) for c in FACT_COLUMNS + [PARTITION_COLUMN]]
         new = rows.join(existing, cond, "left_anti")
     (new.hint("rebalance", PARTITION_COLUMN)

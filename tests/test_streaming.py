@@ -193,3 +193,13 @@ def test_stopped_load_resumes_at_the_next_day(spark, monkeypatch):
     known = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
     null_day = " OR loaded_at IS NULL" if None in days else ""
     assert_same(fact, con, f"SELECT * FROM ({FACT_SQL}) WHERE CAST(loaded_at AS DATE) IN ({known}){null_day}", rel=0, abs_=0)
+
+
+def test_rows_without_load_time_are_stored_once(spark, tmp_path):
+    # Made-up rows, sent twice.
+    rows = incremental.facebook_fact_rows(read_table(spark, data_dir("odd"), "fb_ads_daily")).limit(3)
+    batch = rows.withColumn("loaded_at", F.when(F.monotonically_increasing_id() > 0, F.col("loaded_at")))
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    for _ in range(2):
+        incremental.merge_into_fact(batch, str(tmp_path / "fact"))
+    assert incremental.read_fact(spark, str(tmp_path / "fact")).count() == batch.distinct().count()
