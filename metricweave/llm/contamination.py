@@ -1,12 +1,13 @@
 """Benchmark passages in a corpus, by latent semantic retrieval.
 
-1. Documents are read in passages of words that overlap by half.  How many documents hold
-   each word of the benchmark gives TF-IDF weights.  Common words weigh little, but count:
+1. Documents are read in passages of words that overlap by half.  How often each word of
+   the benchmark stands in them gives TF-IDF weights.  Common words weigh little, but count:
    an item that stands in many documents makes its own words common.
 2. A distributed randomised SVD of all passages finds the latent directions of these words;
    together with the benchmark items' own directions they span the search space.
 3. Passages whose cosine with an item in that space is high enough are candidates, and so
-   are those that hold enough of the item's weight, whatever else stands in them.
+   are those that hold enough of the item's weight, whatever else stands in them.  Only
+   passages with enough of an item's rarer words around them are compared with it.
 4. A candidate counts if the item's words stand in the text in order, nearly all of them
    (longest common subsequence), or most of them together with the item's answer, its last
    sentence, word for word.
@@ -18,8 +19,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -30,14 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.operators.joins import small_side
 from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
 STEP = 32  # words from one passage to the next
 PASSAGE = 2 * STEP
-PASSAGES = 16  # passages of a text in one row
-ROWS_AT_ONCE = 100
+WORDS_IN_ROW = 16_384  # of a very long text
+WORDS_AT_ONCE = 32_768
 RANK, OVERSAMPLED = 48, 16
 LEAST_COSINE = 0.35
 LEAST_HELD = 0.4  # share of an item's squared weight
@@ -51,9 +50,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_FOLD).split()
 
 
-def common_length(item: list[bytes], text: list[bytes]) -> int:
+def common_length(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence; rows are the bits of one integer."""
-    places: dict[bytes, int] = {}
+    places: dict[int, int] = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
@@ -64,7 +63,7 @@ def common_length(item: list[bytes], text: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def _holds(item: list[bytes], answer: list[bytes], text: list[bytes]) -> float | None:
+def _holds(item: list[int], answer: list[int], text: list[int]) -> float | None:
     """The share of the item's words that ``text`` has in order, if it counts."""
     if sum(map(set(text).__contains__, item)) < MOST * len(item):
         return None
@@ -78,202 +77,227 @@ def _answer(text: str) -> list[bytes]:
     return sentences[-1] if sentences else []
 
 
-def _document_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
-    """In how many of all documents each word occurs, and how many there are."""
+def _reach(words: int) -> int:
+    """How far around a passage an item of so many words is looked for."""
+    return words + STEP if words > PASSAGE else STEP
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(len(vocabulary) + 1, dtype=np.int64), 0
-        known = frozenset(vocabulary)
-        for batch in batches:
-            rows += batch.num_rows
-            for text in batch.column(0):
-                found = known.intersection(words_of(text.as_py()))
-                if found:
-                    total[[vocabulary[word] for word in found]] += 1
-        total[-1] = rows
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["word", "n"])
-
-    counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-    for row in docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        counts[row["word"]] = row["n"]
-    return counts[:-1], int(counts[-1])
 
+def _word_ids(docs: DataFrame, vocabulary: dict[bytes, int], longest: int) -> DataFrame:
+    """text_hash and words: each text as the numbers of its words, -1 for those that
+    the benchmark doesn't have.
 
-def _passages(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Where the benchmark's words stand in each text: text_hash, place, steps and words.
+    Very long texts take several rows.  They overlap, so that the surroundings of every
+    passage lie whole in one of them."""
+    overlap = PASSAGE + 2 * _reach(longest)
+    width = max(WORDS_IN_ROW, 4 * overlap)
 
-    A row holds the passages that begin in ``PASSAGES`` steps of a text, the first at
-    ``place``: the benchmark's words in these steps and of the next one, each with its step."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.fromiter(map(vocabulary.get, words_of(text.as_py()), repeat(-1)), np.int32)
-                standing = np.flatnonzero(ids >= 0)
-                ids, steps = ids[standing], standing // STEP
-                for start in range(0, len(ids) and int(steps[-1]) + 1, PASSAGES):
-                    begin, end = np.searchsorted(steps, [start, start + PASSAGES + 1])
-                    if end - begin > 1:
-                        rows.append((text_hash, start * STEP, (steps[begin:end] - start).astype(np.uint8).tobytes(), ids[begin:end].tobytes()))
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["text_hash", "place", "steps", "words"])
+                rows += [(text_hash, ids[at:at + width].tobytes()) for at in range(0, max(1, len(ids) - overlap), width - overlap)]
+            columns = list(zip(*rows)) or [(), ()]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, [pa.int64(), pa.binary()])), names=["text_hash", "words"])
 
-    return docs.select(F.xxhash64("text"), "text").mapInArrow(cut, "text_hash long, place int, steps binary, words binary")
+    return docs.select(F.xxhash64("text"), "text").mapInArrow(numbered, "text_hash long, words binary")
 
 
 @dataclass
-class SparsePassages:
-    """Weighted passages of some rows.  As passages overlap, a step's words are summed
-    once for both passages that hold it."""
+class Steps:
+    """Some texts' words in rows of ``STEP``, one text after the other.
+
+    Word -1 stands for all words outside the benchmark and fills up the rows; tables by
+    word therefore end with a row of zeros.  Two empty rows lie between texts."""
 
     words: np.ndarray
-    weights: np.ndarray  # of each word
-    begin: np.ndarray  # each step's first word
-    first: np.ndarray  # each passage's steps; the one after the last is empty
-    second: np.ndarray
-    norms: np.ndarray
-    rows: np.ndarray  # each passage's row and step in it
-    places: np.ndarray
+    begin: np.ndarray  # each text's first row
 
     @classmethod
-    def of(cls, steps: pa.Array, words: pa.Array, weights: np.ndarray) -> SparsePassages:
-        lists = steps.to_pylist()
-        ids = np.frombuffer(b"".join(words.to_pylist()), np.int32)
-        width = PASSAGES + 2  # keeps the rows apart
-        keys = np.repeat(np.arange(len(lists)) * width, list(map(len, lists))) + np.frombuffer(b"".join(lists), np.uint8)
-        begin = np.flatnonzero(np.diff(keys, prepend=-1))
-        held = keys[begin]
-        starts = np.union1d(held, held - 1)
-        starts = starts[(starts >= 0) & (starts % width < PASSAGES)]
-
-        def position(wanted: np.ndarray) -> np.ndarray:
-            found = np.searchsorted(held, wanted)
-            return np.where(np.append(held, -1)[found] == wanted, found, len(held))
-
-        first, second = position(starts), position(starts + 1)
-        sizes = np.append(np.diff(begin, append=len(ids)), 0)
-        enough = sizes[first] + sizes[second] > 1
-        first, second, starts = first[enough], second[enough], starts[enough]
-        values = weights[ids].astype(np.float32)
-        squares = np.append(np.add.reduceat(values ** 2, begin), 0)
-        return cls(ids, values, begin, first, second, np.sqrt(squares[first] + squares[second])[:, None].astype(np.float32),
-                   starts // width, starts % width)
-
-    def times(self, basis: np.ndarray) -> np.ndarray:
-        """The passages, as unit vectors, times ``basis``."""
-        sums = np.add.reduceat(basis[self.words] * self.weights[:, None], self.begin, axis=0)
-        sums = np.concatenate([sums, np.zeros_like(sums[:1])])
-        return (sums[self.first] + sums[self.second]) / self.norms
-
-    def add_transposed(self, image: np.ndarray, total: np.ndarray) -> None:
-        """Adds the transposed passages times ``image`` to ``total``."""
-        steps = np.zeros((len(self.begin) + 1, image.shape[1]), dtype=np.float32)
-        steps[self.first] += image / self.norms
-        steps[self.second] += image / self.norms
-        step_of = np.repeat(np.arange(len(self.begin)), np.diff(self.begin, append=len(self.words)))
-        order = np.argsort(self.words, kind="stable")
-        words = self.words[order]
+    def of(cls, texts: list[np.ndarray]) -> Steps:
+        rows = np.array([-(-len(text) // STEP) + 2 for text in texts])
+        begin = np.cumsum(rows) - rows + 2
+        words = np.full((rows.sum() + 2) * STEP, -1, np.int32)
+        for at, text in zip(begin * STEP, texts):
+            words[at:at + len(text)] = text
+        return cls(words.reshape(-1, STEP), begin)
+
+    def sums(self, table: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The sum over each row's words of their rows in ``table``."""
+        words = self.words[rows]
+        return np.concatenate([table[words[at:at + 256]].sum(axis=1) for at in range(0, max(1, len(words)), 256)])
+
+    def norms(self, weights: np.ndarray) -> np.ndarray:
+        """The length of each passage: a row and the next one."""
+        squares = self.sums(weights ** 2)
+        return np.sqrt(squares[:-1] + squares[1:])
+
+    def add_gram(self, basis: np.ndarray, weights: np.ndarray, total: np.ndarray) -> None:
+        """Adds A'(A basis) to ``total`` for the matrix A of these texts' passages as unit
+        vectors.  ``basis`` comes with its rows times ``weights``, and so does ``total``
+        have to be multiplied in the end."""
+        norms = self.norms(weights)
+        sums = self.sums(basis)
+        image = (sums[:-1] + sums[1:]) / np.where(norms > 0, norms ** 2, 1)[:, None]
+        sums[:] = 0
+        sums[:-1] += image
+        sums[1:] += image
+        rows, columns = np.nonzero(self.words >= 0)
+        words = self.words[rows, columns]
+        order = np.argsort(words, kind="stable")
+        words = words[order]
         begin = np.flatnonzero(np.diff(words, prepend=-1))
-        total[words[begin]] += np.add.reduceat(steps[step_of[order]] * self.weights[order][:, None], begin, axis=0)
+        if len(begin):
+            total[words[begin]] += np.add.reduceat(sums[rows[order]], begin, axis=0)
 
 
-def _times_transposed(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the matrix A of all passages.
+def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows whose last column holds word ids, about ``WORDS_AT_ONCE`` words at a time."""
+    for batch in batches:
+        texts = [np.frombuffer(words, np.int32) for words in batch.columns[-1].to_pylist()]
+        share = np.cumsum([len(text) for text in texts]) // WORDS_AT_ONCE
+        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
+            if len(part):
+                yield batch.slice(part[0], len(part)), texts[part[0]:part[-1] + 1]
+
+
+def _added_up(texts: DataFrame, zeros: np.ndarray, add: Callable[[Steps, np.ndarray], None]) -> np.ndarray:
+    """``zeros`` after ``add`` has added all texts to it.
 
     Tasks sum their share; partial sums are added in groups of 32 until few are left, so
     neither a task nor the driver ever holds many."""
-    shape = basis.shape
+
+    shape, kind = zeros.shape, zeros.dtype
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype=np.float32)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = SparsePassages.of(*(column.slice(at, ROWS_AT_ONCE) for column in batch.columns), weights)
-                part.add_transposed(part.times(basis), total)
+        total = np.zeros(shape, kind)
+        for _, some in _some_texts(batches):
+            add(Steps.of(some), total)
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total.tobytes()])],
                                          names=["part", "total"])
 
     def added(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.float32) for x in group["total"])
+        total = sum(np.frombuffer(x.as_py(), kind) for x in group["total"])
         return pa.table({"part": [group["part"][0].as_py() // 32], "total": [total.tobytes()]})
 
-    parts = write_table(passages.select("steps", "words").mapInArrow(share, "part long, total binary"), "partial_sums")
+    parts = write_table(texts.select("words").mapInArrow(share, "part long, total binary"), "partial_sums")
     while parts.count() > 32:
         parts = write_table(parts.groupBy(F.floor(F.col("part") / 32)).applyInArrow(added, "part long, total binary"), "partial_sums")
-    return sum((np.frombuffer(row["total"], np.float32).reshape(shape) for row in parts.collect()), np.zeros(shape, np.float32))
+    return sum((np.frombuffer(row["total"], kind).reshape(shape) for row in parts.collect()), zeros)
+
+
+def _word_weights(texts: DataFrame, words: int) -> np.ndarray:
+    """Inverse frequency of each word over all steps of all texts, then 0 for other words."""
+
+    def count(steps: Steps, total: np.ndarray) -> None:
+        ordered = np.sort(steps.words, axis=1)
+        first = np.diff(ordered, axis=1, prepend=-1) > 0
+        total[:-1] += np.bincount(ordered[first], minlength=words)
+        total[-1] += len(ordered)
+
+    counts = _added_up(texts, np.zeros(words + 1, np.int64), count)
+    return np.append(np.log((counts[-1] + 1) / (counts[:-1] + 0.5)).clip(0.1), 0).astype(np.float32)
+
+
+def _by_word(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``table`` times the words' weights, with the row of zeros for other words."""
+    return (np.vstack([table, np.zeros_like(table[:1])]) * weights[:, None]).astype(np.float32)
 
 
-def latent_directions(passages: DataFrame, weights: np.ndarray, seed: int = 3) -> np.ndarray:
+def latent_directions(texts: DataFrame, weights: np.ndarray, seed: int = 3) -> np.ndarray:
     """The leading right singular vectors of all passages (randomised, two passes)."""
-    width = min(RANK + OVERSAMPLED, len(weights))
-    basis = np.random.default_rng(seed).standard_normal((len(weights), width)).astype(np.float32)
+    words = len(weights) - 1
+    basis = np.random.default_rng(seed).standard_normal((words, min(RANK + OVERSAMPLED, words)))
     for _ in range(2):
-        image = _times_transposed(passages, weights, basis)
-        left, strength, _ = np.linalg.svd(image.astype(np.float64), full_matrices=False)
-        basis = left.astype(np.float32)
+        scaled = _by_word(basis, weights)
+        image = _added_up(texts, np.zeros(basis.shape, np.float32), lambda steps, total: steps.add_gram(scaled, weights, total))
+        basis, strength, _ = np.linalg.svd(image.astype(np.float64) * weights[:-1, None], full_matrices=False)
     return basis[:, strength > 1e-6 * max(strength.max(initial=0.0), 1e-30)][:, :RANK]
 
 
+@dataclass
+class RareWords:
+    """Tells near which passages enough words of an item stand for a match.
+
+    An item's commonest words are taken for granted, up to three quarters of those that a
+    match needs; the others must stand within a step of the passage.  No match is lost."""
+
+    begin: np.ndarray  # where each word's parts begin in ``parts``
+    parts: np.ndarray
+    least: np.ndarray  # of each part
+
+    @classmethod
+    def of(cls, parts: list[list[int]], shares: list[float], weights: np.ndarray) -> RareWords:
+        pairs, least = [], []
+        for part, (words, share) in enumerate(zip(parts, shares)):
+            needed = math.ceil(share * len(words) - 1e-9)
+            granted = needed * 3 // 4
+            pairs += [(word, part) for word in sorted(words, key=lambda word: -weights[word])[:len(words) - granted]]
+            least.append(needed - granted)
+        words, owners = np.array(sorted(pairs)).T
+        return cls(np.searchsorted(words, np.arange(len(weights) + 1)), owners, np.array(least))
+
+    def near(self, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and the parts that they may hold."""
+        rows, columns = np.nonzero(steps.words >= 0)
+        words = steps.words[rows, columns]
+        times = self.begin[words + 1] - self.begin[words]
+        ends = np.cumsum(times)
+        hits = self.parts[np.arange(times.sum()) + np.repeat(self.begin[words] - ends + times, times)]
+        width = len(self.least)
+        found = np.bincount(np.repeat(rows, times) * width + hits, minlength=len(steps.words) * width).reshape(-1, width).astype(np.int32)
+        around = found[:-3] + found[1:-2] + found[2:-1] + found[3:]
+        passages, parts = np.nonzero(around >= self.least)
+        return passages + 1, parts
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     """text_hash, item_id and overlap of the texts that hold one of ``items``."""
-    names, split, answers = [item for item, _ in items], [words_of(text) for _, text in items], [_answer(text) for _, text in items]
+    names, split = [item for item, _ in items], [words_of(text) for _, text in items]
     vocabulary = {word: i for i, word in enumerate(sorted({w for words in split for w in words}))}
-    counts, documents = _document_counts(docs, vocabulary)
-    weights = np.log((documents + 1) / (counts + 0.5)).clip(0.1)
-    passages = write_table(_passages(docs, vocabulary), "passages")
-
-    # Long items are looked for by their parts.
-    parts = [(item, words[at:at + PASSAGE]) for item, words in enumerate(split) for at in range(0, max(1, len(words) - STEP), STEP)]
-    queries = np.zeros((len(parts), len(weights)))
-    for row, (_, words) in zip(queries, parts):
-        for word, n in Counter(words).items():
-            row[vocabulary[word]] = n * weights[vocabulary[word]]
-    space, strength, _ = np.linalg.svd(np.column_stack([latent_directions(passages, weights), (queries / np.linalg.norm(
+    wanted = [[vocabulary[word] for word in words] for words in split]
+    answers = [[vocabulary[word] for word in _answer(text)] for _, text in items]
+    texts = write_table(_word_ids(docs, vocabulary, max(map(len, wanted))), "word_ids")
+    weights = _word_weights(texts, len(vocabulary))
+
+    # Long items are looked for by their parts.  A part may hold fewer of the words that match.
+    parts = [(item, words[at:at + PASSAGE]) for item, words in enumerate(wanted) for at in range(0, max(1, len(words) - STEP), STEP)]
+    owner = np.array([item for item, _ in parts])
+    rare = RareWords.of([words for _, words in parts], [MOST if len(wanted[item]) <= PASSAGE else MOST / 2 for item in owner], weights)
+    queries = np.array([np.bincount(words, minlength=len(vocabulary)) for _, words in parts]) * weights[:-1]
+    space, strength, _ = np.linalg.svd(np.column_stack([latent_directions(texts, weights), (queries / np.linalg.norm(
         queries, axis=1, keepdims=True)).T]), full_matrices=False)
-    space = space[:, strength > 1e-6].astype(np.float32)
+    space = space[:, strength > 1e-6]
     aims = queries @ space
-    sizes = np.linalg.norm(aims, axis=1, keepdims=True)
-    aims, least_held = (aims / sizes).astype(np.float32).T, (LEAST_HELD * sizes).astype(np.float32).T
-    owner = np.array([item for item, _ in parts])
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                sparse = SparsePassages.of(part.column(2), part.column(3), weights)
-                latent = sparse.times(space)
-                lengths = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                alike = latent @ aims
-                passage, hit = np.nonzero((alike >= LEAST_COSINE * lengths) | (alike * sparse.norms >= least_held))
-                found = part.take(pa.array(sparse.rows[passage]))
-                places = found.column(1).to_numpy() + sparse.places[passage] * STEP
-                yield pa.RecordBatch.from_arrays([found.column(0), pa.array(places, pa.int32()), pa.array(owner[hit], pa.int32())],
-                                                 names=["text_hash", "place", "item"])
-
-    candidates = write_table(passages.mapInArrow(near, "text_hash long, place int, item int")
-                             .groupBy("text_hash").agg(F.collect_set(F.struct("place", "item")).alias("places")), "candidates")
+    sizes = np.linalg.norm(aims, axis=1)
+    aims = (aims / sizes[:, None]).astype(np.float32)
+    space = _by_word(space, weights)
+
+    def candidates(steps: Steps) -> Iterator[tuple[int, int]]:
+        """Passages and the items that they are near enough to in the latent space."""
+        passages, found = rare.near(steps)
+        used, which = np.unique(passages, return_inverse=True)
+        latent = steps.sums(space, used) + steps.sums(space, used + 1)
+        alike = np.einsum("ij,ij->i", latent[which], aims[found])
+        least = np.minimum(LEAST_COSINE * np.linalg.norm(latent, axis=1)[which], LEAST_HELD * sizes[found])
+        near = (alike > 0) & (alike >= least)
+        yield from sorted(set(zip(passages[near].tolist(), owner[found[near]].tolist())))
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text_hash, text, places in zip(*(column.to_pylist() for column in batch.columns)):
-                words, best = words_of(text), {}
-                for place in places:
-                    item = place["item"]
-                    reach = len(split[item]) + STEP if len(split[item]) > PASSAGE else STEP
-                    around = words[max(0, place["place"] - reach):place["place"] + PASSAGE + reach]
-                    if (share := _holds(split[item], answers[item], around)) is not None:
-                        best[item] = max(share, best.get(item, 0.0))
-                rows += [(text_hash, names[item], share) for item, share in best.items()]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
+        for rows, some in _some_texts(batches):
+            steps, best = Steps.of(some), {}
+            for passage, item in candidates(steps):
+                text = int(np.searchsorted(steps.begin, passage + 1, side="right")) - 1
+                place, reach = (passage - int(steps.begin[text])) * STEP, _reach(len(wanted[item]))
+                around = some[text][max(0, place - reach):place + PASSAGE + reach].tolist()
+                if (share := _holds(wanted[item], answers[item], around)) is not None:
+                    best[text, item] = max(share, best.get((text, item), 0.0))
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array([text for text, _ in best], pa.int64())),
+                                              pa.array([names[item] for _, item in best], pa.int64()), pa.array(best.values(), pa.float64())],
                                              names=["text_hash", "item_id", "overlap"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(small_side(candidates), "text_hash")
-    return texts.mapInArrow(checked, "text_hash long, item_id long, overlap double").distinct()
+    found = texts.select("text_hash", "words").mapInArrow(checked, "text_hash long, item_id long, overlap double")
+    return found.groupBy("text_hash", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -186,25 +186,40 @@ def test_items_without_their_rarest_words_are_found(spark):
     assert [r["doc_id"] for r in contamination.contaminated_documents(documents, benchmark).collect()] == [0]
 
 
-def test_sparse_passages_multiply_like_a_matrix():
+def test_items_of_one_word_are_found(spark):
+    # Texts made up for this test.
+    texts = [(1, "before " * 50 + "shibboleth" + " after" * 50), (2, "before " * 70), (3, "Shibboleth!"), (4, None)]
+    benchmark = spark.createDataFrame([(1, "shibboleth"), (2, "some other item of the benchmark")], "item_id long, text string")
+    found = contamination.contaminated_documents(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["overlap"]) for r in found) == [(1, 1, 1.0), (3, 1, 1.0)]
+
+
+def test_items_in_very_long_texts_and_very_long_items(spark):
+    # Texts made up for this test: one item stands where a long text is cut, one item fills many passages.
+    random = np.random.default_rng(4)
+    item, book = [f"rare{i}" for i in range(40)], [f"book{i}" for i in random.integers(0, 900, 700)]
+    filler = [f"filler{i}" for i in random.integers(0, 500, 50_000)]
+    texts = [(at, " ".join(filler[:at] + item + filler[at:])) for at in (16_100, 16_192, 16_370)]
+    texts += [(1, " ".join(filler[:90] + [w for i, w in enumerate(book) if i % 9] + filler[:90])), (2, " ".join(book[:300]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(book))], "item_id long, text string")
+    found = contamination.contaminated_documents(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 2), (16_100, 1), (16_192, 1), (16_370, 1)]
+
+
+def test_passages_multiply_like_a_matrix():
     random = np.random.default_rng(5)
-    weights = random.uniform(0.5, 3, 30)
-    # Steps of three rows; one word alone, a gap, and the last step that only ends a passage.
-    steps = [[0, 0, 1, 3], [5], [0, 2, 2, contamination.PASSAGES - 1, contamination.PASSAGES]]
-    words = [random.integers(0, 30, len(x)) for x in steps]
+    weights = np.append(random.uniform(0.5, 3, 30), 0).astype(np.float32)
+    texts = [random.integers(-1, 30, n).astype(np.int32) for n in (0, 1, 32, 33, 200)] + [np.full(70, -1, np.int32)]
     rows = []
-    for held, ids in zip(steps, words):
-        for start in range(contamination.PASSAGES):
-            inside = [word for step, word in zip(held, ids) if step in (start, start + 1)]
-            if len(inside) > 1:
+    for text in texts:
+        for start in range(-contamination.STEP, len(text), contamination.STEP):
+            inside = text[max(0, start):start + contamination.PASSAGE]
+            if len(inside := inside[inside >= 0]):
                 rows.append(np.bincount(inside, weights[inside], 30) / np.linalg.norm(weights[inside]))
-    matrix, basis = np.array(rows), random.standard_normal((30, 4)).astype(np.float32)
-    passages = contamination.SparsePassages.of(
-        pa.array([np.array(x, np.uint8).tobytes() for x in steps]), pa.array([x.astype(np.int32).tobytes() for x in words]), weights)
-    image, total = passages.times(basis), np.zeros_like(basis)
-    passages.add_transposed(image, total)
-    np.testing.assert_allclose(image, matrix @ basis, atol=1e-5)
-    np.testing.assert_allclose(total, matrix.T @ matrix @ basis, atol=1e-4)
+    matrix, basis = np.array(rows), random.standard_normal((30, 4))
+    total = np.zeros((30, 4), np.float32)
+    contamination.Steps.of(texts).add_gram((np.vstack([basis, np.zeros(4)]) * weights[:, None]).astype(np.float32), weights, total)
+    np.testing.assert_allclose(total * weights[:-1, None], matrix.T @ matrix @ basis, atol=1e-4)
 
 
 def test_languages_on_texts_not_learned_from(spark):
