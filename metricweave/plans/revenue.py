@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from metricweave.functions.dates import month_start
 from metricweave.functions.money import MONEY, cents, money_ratio_2dp, round_div_2dp
+from metricweave.operators.ordered_steps import steps_reached
 from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
@@ -491,95 +492,19 @@ def payments_orphan_audit(payments: DataFrame, users: DataFrame) -> DataFrame:
         (F.col("c.rows") / F.col("all_rows")).alias("share"))
 
 
-# Users with more later-step events than this (or than their share of the
-# broadcast bound) have their events spread over FUNNEL_SALTS tasks.
-FUNNEL_HOT_EVENTS = 1_000_000
-FUNNEL_SALTS = 64
-_HOT_USER_ROWS = 100_000
-
-
-def _salt(events: DataFrame, hot: DataFrame) -> DataFrame:
-    """Adds ``__salt``: a hash of the timestamp for hot users' events, else 0."""
-    flagged = events.join(F.broadcast(hot), "user_id", "left")
-    return flagged.select(
-        *events.columns,
-        F.when(F.col("__hot"), F.pmod(F.xxhash64("ts"), F.lit(FUNNEL_SALTS)))
-        .otherwise(F.lit(0).cast("bigint")).alias("__salt"))
-
-
-def _replicate(per_user: DataFrame, hot: DataFrame) -> DataFrame:
-    """One row per salt value for hot users, one (salt 0) for the rest."""
-    flagged = per_user.join(F.broadcast(hot), "user_id", "left")
-    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(FUNNEL_SALTS - 1).cast("bigint"))
-    salts = F.when(F.col("__hot"), every_salt).otherwise(F.array(F.lit(0).cast("bigint")))
-    return flagged.select(*per_user.columns, F.explode(salts).alias("__salt"))
-
-
 FUNNEL_STEPS = ("view", "click", "purchase")
 
 
-def steps_reached(events: DataFrame, steps: Sequence[str], window_hours: int | None = None) -> DataFrame:
-    """One (user_id, step_no) row per user and step reached in order, from rows of
-    ``user_id``, ``ts`` and ``event_type``; within ``window_hours`` of the first step if given.
-
-    A user reaches step ``i`` at the first such event at or after the time
-    they reached step ``i - 1``.  Built from grouped aggregates and joins on
-    user, never a window over raw events.  Events are read twice: for each user's
-    start, and for the later steps' events in time, which are written and serve
-    every step.  A user with a very large share
-    of the events would put all of them in one join task (the per-user
-    aggregate after the join keeps the join's partitioning, so adaptive
-    execution cannot split it); such hot users are found in the same
-    aggregate that finds each user's first step, and their events are
-    spread over ``FUNNEL_SALTS`` tasks by a hash of the timestamp, with
-    their per-user row repeated once per salt.  The hot list is bounded by
-    construction (a user is hot only above ``total / _HOT_USER_ROWS``
-    events), so broadcasting it is safe."""
-    steps = list(steps)
-    ev = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type")
-    later = F.col("event_type").isin(steps[1:]) if len(steps) > 1 else F.lit(False)
-    per_user = write_table(ev.groupBy("user_id").agg(
-        F.min(F.when(F.col("event_type") == steps[0], F.col("ts"))).alias("start"),
-        F.count_if(later).alias("__later")), "funnel_users")
-    total = per_user.select(F.sum("__later")).scalar()
-    bar = F.greatest(F.lit(FUNNEL_HOT_EVENTS).cast("double"), total / _HOT_USER_ROWS)
-    hot = per_user.where(F.col("__later") > bar).select("user_id", F.lit(True).alias("__hot"))
-    in_time = F.col("ts") >= F.col("start")
-    if window_hours is not None:
-        in_time &= F.col("ts") <= F.col("start") + F.make_dt_interval(F.lit(0), F.lit(window_hours))
-
-    started = per_user.where(F.col("start").isNotNull())
-    in_time_events = write_table(
-        _salt(ev.where(later), hot).join(_replicate(started.select("user_id", "start"), hot), ["user_id", "__salt"])
-        .where(in_time).select("user_id", "ts", "event_type"), "funnel_events")
-    reached = started.select("user_id", F.col("start").alias("__at"))
-    parts = [reached.select("user_id", F.lit(1).alias("step_no"))]
-    for step_no, step in enumerate(steps[1:], start=2):
-        reached = (_salt(in_time_events.where(F.col("event_type") == step), hot)
-                   .join(_replicate(reached, hot), ["user_id", "__salt"])
-                   .where(F.col("ts") >= F.col("__at"))
-                   .groupBy("user_id").agg(F.min("ts").alias("__at")))
-        parts.append(reached.select("user_id", F.lit(step_no).alias("step_no")))
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked
-
-
 def conversion_funnel(events: DataFrame, window_hours: int = 72,
                       steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Ordered funnel: users reaching each of ``steps`` in order within
     ``window_hours`` of their first event of the first step."""
-    steps = list(steps)
-    counts = steps_reached(events, steps, window_hours).groupBy("step_no").agg(F.count(F.lit(1)).alias("users"))
-    spark = events.sparkSession
-    names = spark.createDataFrame(list(enumerate(steps, start=1)), "step_no int, step string")
-    start_users = counts.where(F.col("step_no") == 1).select("users").scalar()
-    users = F.coalesce(F.col("users"), F.lit(0).cast("bigint"))
-    return F.broadcast(names).join(counts, "step_no", "left").select(
-        "step_no", "step", users.alias("users"),
-        F.when(F.coalesce(start_users, F.lit(0)) > 0, users / start_users).alias("share_of_start"))
+    counts = steps_reached(events, steps, window_hours).agg(
+        *[F.count_if(F.col("reached") >= i).alias(f"step{i}") for i in range(1, len(steps) + 1)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step_no"), F.lit(step).alias("step"), F.col(f"step{i}").alias("users"),
+                 F.when(F.col("step1") > 0, F.col(f"step{i}") / F.col("step1")).alias("share_of_start"))
+        for i, step in enumerate(steps, start=1)])))
 
 
 # --------------------------------------------------------------------------

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.functions.text import utm_campaign_clean
-from metricweave.plans.revenue import FUNNEL_STEPS, steps_reached
+from metricweave.operators.ordered_steps import steps_reached
+from metricweave.plans.revenue import FUNNEL_STEPS
 from metricweave.sources.tables import read_table
 
 
@@ -19,9 +20,8 @@ def session_funnel(events: DataFrame) -> DataFrame:
     campaign = utm_campaign_clean("url_parameters")
     seen = F.when(campaign.isNotNull(), F.struct("event_ts", campaign.alias("name")))
     sessions = rows.groupBy("session_id").agg(F.min(seen)["name"].alias("utm_campaign"))
-    steps = steps_reached(rows.select(F.col("session_id").alias("user_id"), F.col("event_ts").alias("ts"), "event_type"),
-                          FUNNEL_STEPS)
-    furthest = steps.groupBy(F.col("user_id").alias("session_id")).agg(F.max("step_no").alias("reached"))
+    furthest = steps_reached(rows.select(F.col("session_id").alias("user_id"), F.col("event_ts").alias("ts"), "event_type"),
+                             FUNNEL_STEPS).withColumnRenamed("user_id", "session_id")
     counts = sessions.join(furthest, "session_id", "left").groupBy("utm_campaign").agg(
         *[F.count_if(F.col("reached") >= i).alias(step) for i, step in enumerate(FUNNEL_STEPS, start=1)])
     start = F.col(FUNNEL_STEPS[0])

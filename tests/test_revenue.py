@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from helpers import assert_same, data_dir, duck
 
+from metricweave.operators.ordered_steps import steps_reached
 from metricweave.plans import revenue
 from metricweave.plans import revenue_sql as q
 from metricweave.sources.tables import read_table
@@ -152,15 +153,12 @@ def test_segment_filters_equal_sql_over_filtered_payers(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_funnel_with_every_user_hot_matches_sql(spark, folder, monkeypatch):
-    # A zero bar makes every user with a click or purchase hot, so the whole
-    # funnel runs through the salted joins.
-    monkeypatch.setattr(revenue, "FUNNEL_HOT_EVENTS", 0)
-    monkeypatch.setattr(revenue, "_HOT_USER_ROWS", 10 ** 12)
+def test_funnel_with_repeated_rows_matches_sql(spark, folder):
+    # Repeated rows must not change the funnel.
     d = data_dir(folder)
     events = read_table(spark, d, "events")
-    hot = (events.groupBy("user_id").count().where("user_id IS NOT NULL").count())
-    assert hot > 0
+    events = events.union(events)
+    assert events.where("user_id IS NOT NULL").count() > 0
     assert_same(revenue.conversion_funnel(events), duck(d), q.CONVERSION_FUNNEL_SQL,
                 rel=1e-12, abs_=1e-12)
 
@@ -189,8 +187,9 @@ def _brute_funnel(rows, steps, hours):
 
 @pytest.mark.parametrize("steps,hours", [(("view", "click"), 24),
                                          (("view", "click", "cart", "purchase"), 48),
+                                         (("view", "view", "click"), 2),
                                          (("click",), 72)])
-def test_funnel_steps_match_brute_force(spark, steps, hours, monkeypatch):
+def test_funnel_steps_match_brute_force(spark, steps, hours):
     import random
     rnd = random.Random(11)
     base = dt.datetime(2024, 3, 1)
@@ -201,11 +200,13 @@ def test_funnel_steps_match_brute_force(spark, steps, hours, monkeypatch):
     rows += [(None, base, "view"), (5, None, "click")]
     events = spark.createDataFrame(rows, "user_id bigint, ts timestamp, event_type string")
     want = _brute_funnel(rows, list(steps), hours)
-    for hot_bar in (10 ** 9, 10):
-        monkeypatch.setattr(revenue, "FUNNEL_HOT_EVENTS", hot_bar)
-        got = revenue.conversion_funnel(events, hours, steps).orderBy("step_no").collect()
-        assert [r.step for r in got] == list(steps)
-        assert [r.users for r in got] == want, hot_bar
+    got = revenue.conversion_funnel(events, hours, steps).orderBy("step_no").collect()
+    assert [r.step for r in got] == list(steps)
+    assert [r.users for r in got] == want
+    # A slice for each minute, for a few hours, and one for everything.
+    for seconds in (60, 10_000, 10 ** 10):
+        reached = [r.reached for r in steps_reached(events, steps, hours, seconds).collect()]
+        assert [sum(r >= i for r in reached) for i in range(1, len(steps) + 1)] == want, seconds
 
 
 def test_filtered_segments_keep_only_chosen_values(spark):
