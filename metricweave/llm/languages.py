@@ -13,19 +13,24 @@ classified whole.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricweave.operators.joins import small_side
+from metricweave.sources.sinks import write_table
 from metricweave.sources.tables import read_table
 
 FEATURES = 2_048
 TEXTS_PER_LANGUAGE = 500  # labelled texts to learn from, about so many of each language
-MOST_LANGUAGES = 200  # the most frequent ones; bounds the sample
+TEXTS_PER_TASK = 10_000
+MOST_TASKS = 8  # each returns a table of features times features
 AMBIGUOUS_BELOW = 0.6  # score
 UNDETERMINED = "und"
 
@@ -64,7 +69,8 @@ class LanguageModel:
     def scores(self, features: np.ndarray) -> np.ndarray:
         """For each row of ``features`` a share for each language; shares sum to 1."""
         signs = features @ self.weights[:-1] + self.weights[-1]
-        loss = np.stack([(np.maximum(0, 1 - signs * word) ** 2) @ self.reliability for word in self.code], axis=1)
+        loss = ((np.maximum(0, 1 - signs) ** 2 * self.reliability) @ (self.code > 0).T
+                + (np.maximum(0, 1 + signs) ** 2 * self.reliability) @ (self.code < 0).T)
         share = np.exp(-10 * (loss - loss.min(axis=1, keepdims=True)))
         return share / share.sum(axis=1, keepdims=True)
 
@@ -82,37 +88,54 @@ def codewords(languages: int, seed: int = 5) -> np.ndarray:
     return code if best is None else best
 
 
+def _total(sample: DataFrame, places: dict[str, int], of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``of`` over the sample, which it gets in portions: features with a
+    constant, and each row's language by its place in ``places``."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1_000):
+                langs, features = (column.to_pylist() for column in batch.slice(at, 1_000).columns)
+                x = np.frombuffer(b"".join(features), np.float32).reshape(len(langs), -1).astype(np.float64)
+                total = total + of(np.column_stack([x, np.ones(len(x))]), np.array([places[lang] for lang in langs]))
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([list(total.shape)])], names=["total", "shape"])
+
+    tasks = min(MOST_TASKS, math.ceil(sample.count() / TEXTS_PER_TASK))
+    parts = write_table(sample.coalesce(tasks).mapInArrow(share, "total binary, shape array<long>"), "language_sums")
+    return sum(np.frombuffer(row["total"]).reshape(row["shape"]) for row in parts.toLocalIterator())
+
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learns from ``labelled`` (text, lang); None if it holds no text with letters.
 
-    Texts are picked by a hash, about ``per_language`` of each language, and reduced
-    to features on the executors.  Copies of a text count once."""
+    Texts are picked by a hash, about ``per_language`` of each language.  Copies of a text
+    count once.  The sample stays on the executors, which return sums over it, so there is
+    no limit on the number of languages."""
     labelled = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    different = labelled.select("lang", F.xxhash64("text")).distinct()
-    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
-        return None
-    shares = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], per_language / row["count"])])
+    counts = small_side(write_table(labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count(), "language_counts"))
     draw = (F.shiftrightunsigned(F.xxhash64("text"), 11)) / float(2 ** 53)
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: None if (x := ngram_features(text)) is None else x.astype(np.float32).tobytes())
 
-    sample = (labelled.filter(draw < F.element_at(shares, F.col("lang"))).distinct().select("lang", features("text").alias("x"))
-              .filter("x is not null").limit(2 * per_language * len(counts)).collect())
-    languages = sorted({row["lang"] for row in sample})
-    if not languages:
+    drawn = labelled.join(counts, "lang").filter(draw < per_language / F.col("count")).select("text", "lang").distinct()
+    sample = write_table(drawn.select("lang", features("text").alias("x")).filter("x is not null"), "language_sample")
+    texts = {row["lang"]: row["count"] for row in sample.groupBy("lang").count().collect()}
+    if not texts:
         return None
-    x = np.array([np.frombuffer(row["x"], np.float32) for row in sample], dtype=np.float64)
-    x = np.column_stack([x, np.ones(len(x))])
-    truth = np.array([languages.index(row["lang"]) for row in sample])
+    languages = sorted(texts)
+    places = {lang: i for i, lang in enumerate(languages)}
     code = codewords(len(languages))
-    balance = (len(truth) / (len(languages) * np.bincount(truth)))[truth]
+    rows = sum(texts.values())
+    balance = np.array([rows / (len(languages) * texts[lang]) for lang in languages])
     # Ridge regression on the signs, each language with equal weight.
-    gram = (x * balance[:, None]).T @ x + 0.01 * len(x) / FEATURES * np.eye(x.shape[1])
-    weights = np.linalg.solve(gram, (x * balance[:, None]).T @ code[truth])
-    error = (np.abs(code[truth] - np.clip(x @ weights, -1, 1)) * balance[:, None]).mean(axis=0) / 2
+    sums = _total(sample, places, lambda x, lang: (x * balance[lang, None]).T @ np.column_stack([x, code[lang]]))
+    gram, signs = sums[:, :len(sums)], sums[:, len(sums):]
+    weights = np.linalg.solve(gram + 0.01 * rows / FEATURES * np.eye(len(gram)), signs)
+    error = _total(sample, places, lambda x, lang: balance[lang] @ np.abs(code[lang] - np.clip(x @ weights, -1, 1))) / (2 * rows)
     reliability = np.maximum(0.01, 1 - 2 * error)
     return LanguageModel(languages, code, weights, reliability / reliability.sum())
 
@@ -150,7 +173,8 @@ def fit_on_documents(docs: DataFrame) -> LanguageModel | None:
 
 def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document: doc_id, held_out, lang_pred, score
-    and ambiguous.  Repeated rows get the same result."""
+    and ambiguous.  Repeated rows get the same result.  Documents without an id are
+    predicted, but not learned from."""
     docs = read_table(spark, data_dir, "documents")
     return (docs.select("doc_id", held_out().alias("held_out"), language_of(F.col("text"), fit_on_documents(docs)).alias("p"))
             .select("doc_id", "held_out", "p.*"))
