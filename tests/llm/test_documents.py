@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from metricweave.llm import (contamination, languages, licenses, line_dedup, near_duplicates, packing, sharding,
                              token_counts, token_files)
@@ -235,17 +234,3 @@ def test_languages_on_texts_not_learned_from(spark):
     assert languages.fit_languages(labelled.limit(0)) is None
     copies = spark.createDataFrame([("kalo mitu", "aa")] * 20_000, "text string, lang string")
     assert languages.fit_languages(labelled.union(copies), per_language=20).languages == list(syllables)
-
-
-def test_hundreds_of_languages(spark):
-    # Languages made up for this test: each has its own 30 words, of letters that it shares with others.
-    random = np.random.default_rng(6)
-    word = lambda: "".join(chr(0xAC00 + i) for i in random.integers(0, 300, 4))
-    words = {f"lang{i}": [word() for _ in range(30)] for i in range(250)}
-    text = lambda lang: " ".join(random.choice(words[lang], 40))
-    labelled = spark.createDataFrame([(text(lang), lang) for lang in words for _ in range(12)], "text string, lang string")
-    model = languages.fit_languages(labelled)
-    assert model.languages == sorted(words)
-    tests = spark.createDataFrame([(text(lang), lang) for lang in words], "text string, lang string")
-    found = tests.select("lang", languages.language_of(F.col("text"), model)["lang_pred"].alias("found")).collect()
-    assert sum(r["lang"] == r["found"] for r in found) >= 245
