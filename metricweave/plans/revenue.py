@@ -284,14 +284,14 @@ def _segment_values(users: DataFrame) -> DataFrame:
     )
 
 
-def _attach_segments(df: DataFrame, seg_values: DataFrame) -> DataFrame:
+def _attach_segments(df: DataFrame, seg_values: DataFrame, how: str = "left") -> DataFrame:
     """Repeats each row once per segment; users missing from the payer list
-    get NULL segment values."""
+    get NULL segment values, or are left out by an ``inner`` join."""
     both = F.array(
         F.struct(F.lit("language").alias("segment"), F.col("language_value").alias("segment_value")),
         F.struct(F.lit("age").alias("segment"), F.col("age_value").alias("segment_value")),
     )
-    return (df.join(seg_values, "user_id", "left")
+    return (df.join(seg_values, "user_id", how)
             .withColumn("s", F.explode(both))
             .drop("language_value", "age_value")
             .select("*", "s.segment", "s.segment_value").drop("s"))
@@ -318,17 +318,18 @@ def segment_metrics_from_neighbours(nb: DataFrame, users: DataFrame,
                                     ages: Sequence[int] | None = None) -> DataFrame:
     """``segment_metrics`` from ``with_neighbours`` rows (one per user and paying month)."""
     seg_users = _segment_values(users)
-    bounds = None
+    bounds, how = None, "left"
     if languages is not None or ages is not None:
         bounds = month_bounds(nb)  # of all payers, also those that the filters leave out
-        kept = seg_users
+        # An inner join stays above the monthly sums.  A semi join would be moved below them and
+        # bring all payments of one user into one task.
+        how = "inner"
         if languages is not None:
-            kept = kept.where(F.col("language_value").isin([v.strip().lower() for v in languages]))
+            seg_users = seg_users.where(F.col("language_value").isin([v.strip().lower() for v in languages]))
         if ages is not None:
-            kept = kept.where(F.col("age_value").isin([str(int(a)) for a in ages]))
-        nb = nb.join(kept.select("user_id"), "user_id", "left_semi")
+            seg_users = seg_users.where(F.col("age_value").isin([str(int(a)) for a in ages]))
     keys = ["segment", "segment_value"]
-    out = monthly_moves(_attach_segments(nb, seg_users), keys, bounds).select(
+    out = monthly_moves(_attach_segments(nb, seg_users, how), keys, bounds).select(
         *keys, "month", "mrr", "paid_users", _arppu(F.col("mrr"), F.col("paid_users")).alias("arppu"),
         F.col("new_users").alias("new_paid_users"), "churned_users", _churn_rates()[0])
     return out if months is None else out.where(F.col("month").isin(list(months)))

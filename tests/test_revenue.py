@@ -209,6 +209,21 @@ def test_funnel_steps_match_brute_force(spark, steps, hours):
         assert [sum(r >= i for r in reached) for i in range(1, len(steps) + 1)] == want, seconds
 
 
+def test_payers_are_chosen_after_the_monthly_sums(spark):
+    """Otherwise all payments of one user would meet in one task."""
+    d = data_dir("sf0.001")
+    found = revenue.segment_metrics(read_table(spark, d, "game_payments"), read_table(spark, d, "game_paid_users"), languages=["en"])
+    lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sums = next(i for i, line in enumerate(lines) if "Aggregate [user_id" in line and "sum(" in line)
+    below = []
+    for line in lines[sums + 1:]:
+        if depth(line) <= depth(lines[sums]):
+            break
+        below.append(line)
+    assert below and not any("Join" in line for line in below)
+
+
 def test_filtered_segments_keep_only_chosen_values(spark):
     rows = revenue.young_payer_metrics_job(spark, data_dir("sf0.01")).collect()
     assert {r["segment_value"] for r in rows if r["segment"] == "language"} == {"en", "uk", "de"}
