@@ -27,6 +27,7 @@ FEATURES = 2_048
 TEXTS_PER_LANGUAGE = 500  # labelled texts to learn from, about so many of each language
 MOST_LANGUAGES = 200  # the most frequent ones; bounds the sample
 AMBIGUOUS_BELOW = 0.6  # score
+TEXTS_AT_ONCE = 256  # classified together; 16 KB of features each
 UNDETERMINED = "und"
 
 
@@ -117,6 +118,23 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     return LanguageModel(languages, code, weights, reliability / reliability.sum())
 
 
+def classify(texts: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
+    """lang_pred, score and ambiguous of each text.  Only the features of
+    ``TEXTS_AT_ONCE`` texts are in memory together."""
+    found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
+    if model is None:
+        return found
+    names, texts = np.array(model.languages, dtype=object), texts.tolist()
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        features = {i: x for i, text in enumerate(texts[at:at + TEXTS_AT_ONCE], at) if text is not None and (x := ngram_features(text)) is not None}
+        if features:
+            rows, shares = list(features), model.scores(np.array(list(features.values())))
+            found.loc[rows, "lang_pred"] = names[shares.argmax(axis=1)]
+            found.loc[rows, "score"] = shares.max(axis=1)
+            found.loc[rows, "ambiguous"] = shares.max(axis=1) < AMBIGUOUS_BELOW
+    return found
+
+
 def language_of(text: Column, model: LanguageModel | None) -> Column:
     """Struct of lang_pred (``und`` for null texts and texts without letters), score
     (0 to 1) and ambiguous."""
@@ -124,16 +142,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
-            features = [None if text is None or model is None else ngram_features(text) for text in texts]
-            rows = [i for i, x in enumerate(features) if x is not None]
-            if rows:
-                shares = model.scores(np.array([features[i] for i in rows]))
-                best = shares.argmax(axis=1)
-                found.loc[rows, "lang_pred"] = np.array(model.languages, dtype=object)[best]
-                found.loc[rows, "score"] = shares.max(axis=1)
-                found.loc[rows, "ambiguous"] = shares.max(axis=1) < AMBIGUOUS_BELOW
-            yield found
+            yield classify(texts, model)
 
     return predict(text)
 

@@ -1,9 +1,11 @@
 """Corpus operators against brute force, on small tables with odd rows."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -234,3 +236,15 @@ def test_languages_on_texts_not_learned_from(spark):
     assert languages.fit_languages(labelled.limit(0)) is None
     copies = spark.createDataFrame([("kalo mitu", "aa")] * 20_000, "text string, lang string")
     assert languages.fit_languages(labelled.union(copies), per_language=20).languages == list(syllables)
+
+
+def test_languages_need_little_memory_for_many_texts():
+    model = languages.LanguageModel(["aa", "bb"], np.array([[1.0], [-1.0]]), np.ones((languages.FEATURES + 1, 1)), np.ones(1))
+    texts = pd.Series(["some words", None, "12"] * 2000)
+    languages.classify(texts[:3], model)
+    tracemalloc.start()
+    found = languages.classify(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["lang_pred"].tolist() == ["aa", "und", "und"] * 2000
+    assert peak < 16 * 2 ** 20  # features of all texts at once take 32 MB, and their matrix as much
