@@ -103,6 +103,14 @@ def _word_ids(docs: DataFrame, vocabulary: dict[bytes, int], longest: int) -> Da
     return docs.select(F.xxhash64("text"), "text").mapInArrow(numbered, "text_hash long, words binary")
 
 
+def _row_sums(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row of ``places`` the sum of those rows of ``table``."""
+    ones, out = np.ones(places.shape[1], table.dtype), np.empty((len(places), table.shape[1]), table.dtype)
+    for at in range(0, len(places), 64):
+        out[at:at + 64] = ones @ table.take(places[at:at + 64], axis=0)
+    return out
+
+
 @dataclass
 class Steps:
     """Some texts' words in rows of ``STEP``, one text after the other.
@@ -124,12 +132,11 @@ class Steps:
 
     def sums(self, table: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The sum over each row's words of their rows in ``table``."""
-        words = self.words[rows]
-        return np.concatenate([table[words[at:at + 256]].sum(axis=1) for at in range(0, max(1, len(words)), 256)])
+        return _row_sums(table, self.words[rows])
 
     def norms(self, weights: np.ndarray) -> np.ndarray:
         """The length of each passage: a row and the next one."""
-        squares = self.sums(weights ** 2)
+        squares = self.sums(weights[:, None] ** 2)[:, 0]
         return np.sqrt(squares[:-1] + squares[1:])
 
     def add_gram(self, basis: np.ndarray, weights: np.ndarray, total: np.ndarray) -> None:
@@ -142,20 +149,25 @@ class Steps:
         sums[:] = 0
         sums[:-1] += image
         sums[1:] += image
+        # Each word's rows are added in eights, the last of them filled up with an empty row.
         rows, columns = np.nonzero(self.words >= 0)
         words = self.words[rows, columns]
-        order = np.argsort(words, kind="stable")
-        words = words[order]
-        begin = np.flatnonzero(np.diff(words, prepend=-1))
-        if len(begin):
-            total[words[begin]] += np.add.reduceat(sums[rows[order]], begin, axis=0)
-
-
-def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Rows whose last column holds word ids, about ``WORDS_AT_ONCE`` words at a time."""
+        times = np.bincount(words, minlength=len(total))
+        eights = -(-times // 8)
+        begin = np.cumsum(eights) - eights
+        places = np.full(eights.sum() * 8, len(sums))
+        places[np.arange(len(words)) + np.repeat(8 * begin - np.cumsum(times) + times, times)] = rows[np.argsort(words, kind="stable")]
+        used = np.flatnonzero(times)
+        if len(used):
+            parts = _row_sums(np.vstack([sums, np.zeros_like(sums[:1])]), places.reshape(-1, 8))
+            total[used] += np.add.reduceat(parts, begin[used], axis=0)
+
+
+def _some_texts(batches: Iterator[pa.RecordBatch], at_once: int = WORDS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows whose last column holds word ids, about ``at_once`` words at a time."""
     for batch in batches:
         texts = [np.frombuffer(words, np.int32) for words in batch.columns[-1].to_pylist()]
-        share = np.cumsum([len(text) for text in texts]) // WORDS_AT_ONCE
+        share = np.cumsum([len(text) for text in texts]) // at_once
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
             if len(part):
                 yield batch.slice(part[0], len(part)), texts[part[0]:part[-1] + 1]
@@ -171,7 +183,7 @@ def _added_up(texts: DataFrame, zeros: np.ndarray, add: Callable[[Steps, np.ndar
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, kind)
-        for _, some in _some_texts(batches):
+        for _, some in _some_texts(batches, 8 * WORDS_AT_ONCE):
             add(Steps.of(some), total)
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total.tobytes()])],
                                          names=["part", "total"])

@@ -224,6 +224,20 @@ def test_passages_multiply_like_a_matrix():
     np.testing.assert_allclose(total * weights[:-1, None], matrix.T @ matrix @ basis, atol=1e-4)
 
 
+def test_passages_with_words_of_any_frequency():
+    rng = np.random.default_rng(5)
+    # Words that occur once, 8, 9 and 300 times among others; word 4 never does.
+    words = rng.permutation(np.repeat([0, 1, 2, 3, -1], [1, 8, 9, 300, 400])).astype(np.int32)
+    basis, weights = rng.standard_normal((5, 3)).astype(np.float32), np.array([1, 2, 1, 0.5, 1, 0], np.float32)
+    steps, total = contamination.Steps.of([words]), np.ones((5, 3), np.float32)
+    counts = np.stack([(steps.words == word).sum(axis=1) for word in range(5)], axis=1)
+    passages = (counts[:-1] + counts[1:]) * weights[:-1]
+    lengths = np.sqrt((counts[:-1] + counts[1:]) @ weights[:-1] ** 2)
+    matrix = passages / np.where(lengths > 0, lengths, 1)[:, None]
+    steps.add_gram(contamination._by_word(basis, weights), weights, total)
+    np.testing.assert_allclose((total - 1) * weights[:-1, None], matrix.T @ matrix @ basis, rtol=1e-3, atol=1e-3)
+
+
 def test_languages_on_texts_not_learned_from(spark):
     rng = np.random.default_rng(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "ich"], "cc": ["eau", "oi", "que", "men"]}
